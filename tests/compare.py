@@ -1,0 +1,60 @@
+"""Comparing a job's result with that of its SQL definition."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tallyhouse.definitions import sql_definition
+from tallyhouse.sources.layouts import FEEDS
+from tallyhouse.sources.tables import SCHEMAS, table_path
+
+
+def connect(data_dir: str, feed_filter: str = "true") -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for each input table; the feeds keep the rows that meet ``feed_filter``."""
+    connection = duckdb.connect()
+    feeds = {feed.table for feed in FEEDS}
+    for table in SCHEMAS:
+        path = Path(table_path(data_dir, table))
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS FROM '{files}' WHERE {feed_filter if table in feeds else 'true'}")
+    return connection
+
+
+def defined_result(job: str, data_dir: str, feed_filter: str = "true") -> pa.Table:
+    return connect(data_dir, feed_filter).sql(sql_definition(job)).to_arrow_table()
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Equal columns, types and rows, in any row order. Only doubles may differ, and only slightly."""
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name in actual.column_names:
+        unequal = np.flatnonzero(~_agree(actual[name], expected[name]))
+        if len(unequal):
+            got, wanted = (table.take(unequal[:1]).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs in {len(unequal)} rows, first in {got} instead of {wanted}")
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type)) for field in table.schema]
+
+
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _agree(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(left.is_null(), right.is_null()).to_numpy()
+    if pa.types.is_floating(left.type):
+        return both_null | np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9)
+    return both_null | pc.equal(left, right).fill_null(False).to_numpy()
