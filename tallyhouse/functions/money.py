@@ -16,6 +16,9 @@ CENT = Decimal("0.01")
 # Below this many cents, a share worked out in doubles is off by less than a ten-thousandth of a cent.
 _SAFE_CENTS = 1e11
 
+# Below this, an amount's cents fit into a 64-bit integer.
+_FITS_IN_CENTS = Decimal(9 * 10**16)
+
 
 def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
@@ -38,6 +41,7 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
+    """A single amount as an integer. Totals may be too large for this."""
     return (as_column(amount) * 100).cast("bigint")
 
 
@@ -45,6 +49,12 @@ def from_cents(cents: ColumnOrName) -> Column:
     return as_column(cents).cast("bigint") * CENT
 
 
+def whole_multiples(amount: Column, unit: Decimal) -> Column:
+    """How often ``unit`` fits into ``amount``. Decimal division is slow, so it is kept for huge amounts."""
+    in_cents = F.call_function("div", to_cents(amount), F.lit(int(unit / CENT)))
+    return F.when(F.abs(amount) < _FITS_IN_CENTS, in_cents).otherwise(F.call_function("div", amount, F.lit(unit)))
+
+
 def share_and_remainder(amount: Column, part: Column, whole: Column) -> tuple[Column, Column]:
     """``amount * part / whole`` cut off at whole cents, and what that leaves of ``amount * part``.
 

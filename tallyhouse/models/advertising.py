@@ -38,9 +38,9 @@ def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
     """Least squares from each brand's covariances; the coefficients are null unless they are unique."""
     timeline = stack([sales.withColumnRenamed("amount", "sales"), spend.withColumnRenamed("amount", "booked")])
-    lags = {"spend": 0, "prior_spend": -1}
+    this_month, last_month = (over_time("short_brand").rangeBetween(lag, lag) for lag in (0, -1))
     observations = timeline.withColumns(
-        {name: or_zero(F.max("booked").over(over_time("short_brand").rangeBetween(lag, lag))) for name, lag in lags.items()}
+        {"spend": or_zero(F.max("booked").over(this_month)), "prior_spend": or_zero(F.max("booked").over(last_month))}
     ).where(F.isnotnull("sales"))
 
     # Shifting to the brand's minimum in decimals keeps large, nearly constant series exact.
@@ -64,7 +64,8 @@ def fit_response(sales: DataFrame, spend: DataFrame) -> DataFrame:
 def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra contribution that each kind of advertising earns per brand, and a better budget split."""
     books = read_books(spark, data_dir)
-    return marketing_mix(with_brand(books.statements, books.products), with_accounts(books.extracts.spend, books.accounts))
+    spend = with_accounts(books.extracts.spend, books.accounts)
+    return marketing_mix(with_brand(books.statements, books.products), spend)
 
 
 def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
         )
     )
     brands = sales.groupBy("short_brand").agg(
-        F.count("*").cast("int").alias("months"), ratio(F.sum("gross_profit"), F.sum("costed_sales")).alias("profit_rate")
+        F.count("*").cast("int").alias("months"),
+        ratio(F.sum("gross_profit"), F.sum("costed_sales")).alias("profit_rate"),
     )
 
     advertising = spend.where(F.col(LINE_LEVEL) == AP_SPEND.label).withColumn("channel", F.coalesce(*reversed(LEVELS)))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import add_up
+from tallyhouse.functions.columns import add_up, named
 
 _SEED_POINTS = 1_024
 _SEED_TRIALS = 20
@@ -40,7 +40,7 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     def distance(centre: np.ndarray) -> Column:
         return add_up((F.col(name) - float(value)) ** 2 for name, value in zip(features, centre))
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(n).alias("cluster")) for n, centre in enumerate(centres)]
+    options = [F.struct(*named(distance=distance(centre), cluster=F.lit(n))) for n, centre in enumerate(centres)]
     return F.least(*options)["cluster"]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import lines
-from tallyhouse.functions.columns import add_up, all_filled
+from tallyhouse.functions.columns import add_up, all_filled, named
 from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.functions.periods import Period
 from tallyhouse.models import HOLDOUT_START
@@ -59,7 +59,7 @@ def cost_estimates(line_totals: DataFrame, start: Period) -> DataFrame:
     rated = lookup(lookup(costs.where(~is_learned), own, ["sku_code", "line"]), materialize(overall), ["line"])
     baseline = F.col("gross_sales") * or_zero("overall_rate")
     estimate = F.coalesce(F.col("gross_sales") * F.col("own_rate"), baseline)
-    return rated.select(*SKU_MONTH, "line", "gross_sales", "actual", baseline.alias("baseline"), estimate.alias("estimate"))
+    return rated.select(*SKU_MONTH, "line", "gross_sales", "actual", *named(baseline=baseline, estimate=estimate))
 
 
 def pnl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,17 @@ GROUP_LIMIT_SETTING = "spark.tallyhouse.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 100_000
 
 _SLICE = "_slice"
+_TIE_BREAK = "_tie_break"
 
 Order = Sequence[ColumnOrName]
 Aggregate = Callable[[ColumnOrName], Column]
+Combine = Callable[[Column, Column], Column]
 
 
 class Groups:
     """Adds columns computed over the rows with equal ``keys``; null is a key like any other.
 
-    Every ``order`` must tell all rows of a group apart.
+    Rows that tie in an ``order`` each take a place of their own, in no particular sequence.
     """
 
     def __init__(self, keys: Sequence[str]):
@@ -41,7 +43,7 @@ class Groups:
 
     def running_sum(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
         """Sum each value up to and including the row. Summing the constant 1 numbers the rows."""
-        return self._running(rows, order, values, F.sum, _plus)
+        return self._running(rows, order, values, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
     def running_max(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
         """Take the greatest non-null value up to and including the row."""
@@ -52,21 +54,20 @@ class Groups:
         ordered = Window.partitionBy(*self.keys).orderBy(*order)
         return rows.withColumns({name: F.lag(value).over(ordered) for name, value in values.items()})
 
-    def median(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Give every row the exact median of a column without nulls; the lower one for an even count."""
+    def median(self, rows: DataFrame, column: str, name: str, min_rows: int = 1) -> DataFrame:
+        """Give every row the exact median of a column without nulls; the lower one for an even count.
+
+        Groups of fewer than ``min_rows`` rows get null.
+        """
         ordered = Window.partitionBy(*self.keys).orderBy(column)
         group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        in_upper_half = F.row_number().over(ordered) >= F.count("*").over(group) / 2
+        size = F.count("*").over(group)
+        in_upper_half = (size >= min_rows) & (F.row_number().over(ordered) >= size / 2)
         marked = rows.withColumn(name, F.when(in_upper_half, F.col(column)))
         return marked.withColumn(name, F.min(name).over(group))
 
     def _running(
-        self,
-        rows: DataFrame,
-        order: Order,
-        values: Mapping[str, Column],
-        aggregate: Aggregate,
-        combine: Callable[[Column, Column], Column],
+        self, rows: DataFrame, order: Order, values: Mapping[str, Column], aggregate: Aggregate, combine: Combine
     ) -> DataFrame:
         so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
@@ -79,11 +80,11 @@ class _SlicedGroups(Groups):
         super().__init__(keys)
         self._slices = Groups([*keys, _SLICE])
 
-    def aggregate(self, rows, **aggregates):
+    def aggregate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return lookup(rows, rows.groupBy(*self.keys).agg(*named(**aggregates)), self.keys, match_nulls=True)
 
-    def previous(self, rows, order, **values):
-        packed = F.struct(*named(**values))
+    def previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        order, packed = [*order, _TIE_BREAK], F.struct(*named(**values))
         numbered = self._slices.running_sum(self._cut(rows, order), order, _position=F.lit(1))
         ends = numbered.groupBy(*self._slices.keys).agg(F.max_by(packed, "_position").alias("_last"))
         carried = super().previous(ends, [_SLICE], _carried=F.col("_last")).drop("_last")
@@ -96,14 +97,18 @@ class _SlicedGroups(Groups):
             .drop(_SLICE, "_position", "_inner", "_carried")
         )
 
-    def median(self, rows, column, name):
-        counts = self.running_sum(rows.groupBy(*self.keys, column).count(), [column], _up_to=F.col("count"))
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
-        upper_half = lookup(counts, sizes, self.keys, match_nulls=True).where(F.col("_up_to") * 2 >= F.col("_size"))
+    def median(self, rows: DataFrame, column: str, name: str, min_rows: int = 1) -> DataFrame:
+        counts = rows.groupBy(*self.keys, column).count().withColumn(_TIE_BREAK, F.lit(0))
+        counts = self.running_sum(counts, [column], _up_to=F.col("count"))
+        sizes = counts.groupBy(*self.keys).agg(F.sum("count").alias("_size")).where(F.col("_size") >= min_rows)
+        upper_half = lookup(counts, sizes, self.keys, match_nulls=True).where(F.col("_up_to") >= F.col("_size") / 2)
         medians = materialize(upper_half.groupBy(*self.keys).agg(F.min(column).alias(name)))
         return lookup(rows, medians, self.keys, match_nulls=True)
 
-    def _running(self, rows, order, values, aggregate, combine):
+    def _running(
+        self, rows: DataFrame, order: Order, values: Mapping[str, Column], aggregate: Aggregate, combine: Combine
+    ) -> DataFrame:
+        order = [*order, _TIE_BREAK]
         sliced = self._cut(rows, order)
         carries = {name: f"_{name}_carried" for name in values}
         earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -125,9 +130,19 @@ class _SlicedGroups(Groups):
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Apply ``compute`` to all groups, each in the way that suits its size.
+
+    ``compute`` must keep all columns until its last use of the groups. ``rows`` is read more than
+    once, so materialize it first if it is costly.
+    """
+    ordinary, crowded = split_crowded(rows, keys)
+    result = compute(ordinary, Groups(keys))
+    if crowded is None:
+        return result
+    # Stored ids let even copies of one row be cut into slices, the same way on every retry.
+    crowded = materialize(crowded.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+    return result.unionByName(compute(crowded, _SlicedGroups(keys)).drop(_TIE_BREAK))
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -142,23 +157,6 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     )
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Apply ``compute`` to all groups, each in the way that suits its size.
-
-    ``rows`` is read more than once, so materialize it first if it is costly.
-    """
-    ordinary, crowded = split_crowded(rows, keys)
-    result = compute(ordinary, Groups(keys))
-    return result if crowded is None else result.unionByName(compute(crowded, _SlicedGroups(keys)))
-
-
-def number_copies(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for the numbers ``first`` to ``last``, spreading long runs over tasks."""
-    step = group_limit(rows.sparkSession)
-    chunks = rows.where(first <= last).withColumn("_from", F.explode(F.sequence(first, last, F.lit(step))))
-    numbers = F.sequence("_from", F.least(F.col("_from") + (step - 1), last))
-    return chunks.repartition(*chunks.columns).withColumn(name, F.explode(numbers)).drop("_from")
-
-
-def _plus(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))

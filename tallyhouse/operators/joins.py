@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -17,14 +16,15 @@ def lookup(
 
     No broadcast is forced: Spark broadcasts ``table`` while its size is under the session's
     threshold. Beyond that both sides are shuffled, and adaptive execution splits the partitions
-    of hot keys over many tasks. It does so only for a join that has a shuffle of its own on each
-    side, and would skip a ``table`` that was just grouped by the same keys. Null-safe equality
-    partitions by other expressions than a grouping does, which guarantees that shuffle.
+    of hot keys over many tasks. It does so only if each side has a shuffle of its own, and so
+    would skip a side that was just grouped or joined by the same keys. To rule that out, the join
+    also matches on a hash of the keys, with a seed that differs from one lookup to the next.
 
     Null keys match each other only with ``match_nulls``.
     """
-    if not match_nulls:
-        table = table.where(all_filled(*keys))
     theirs = {key: f"_{key}_looked_up" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    equals = "<=>" if match_nulls else "="
+    seed = zlib.crc32(" ".join([how, *table.columns]).encode())
+    conditions = [f"{key} {equals} {other}" for key, other in theirs.items()]
+    conditions.append(f"hash({seed}, {', '.join(theirs)}) = hash({seed}, {', '.join(theirs.values())})")
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how).drop(*theirs.values())

@@ -22,7 +22,8 @@ def is_sale() -> Column:
 
 def with_sku_numbers(postings: DataFrame) -> DataFrame:
     """Replace every spelling of a product code by its SKU."""
-    return postings.withColumn("sku_code", sku_number())
+    # As a plain column, the pattern would be copied into every later filter and matched again there.
+    return postings.withColumn("sku_code", F.explode(F.array(sku_number())))
 
 
 def with_sales_account(postings: DataFrame, code: str) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import lines
 from tallyhouse.functions.columns import add_up, all_filled, choose
-from tallyhouse.functions.money import AMOUNT, TOTAL, or_zero
+from tallyhouse.functions.money import AMOUNT
 from tallyhouse.lines import Formula, Line
 from tallyhouse.operators.dimensions import require_lines
 from tallyhouse.operators.ledger import SKU_MONTH, append_entries, is_sale
+from tallyhouse.operators.pivot import pivot_totals
 from tallyhouse.operators.star import with_line
 
 
@@ -25,16 +26,13 @@ def with_posted_line(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_line(postings, accounts).withColumn("line", line)
 
 
-def posted_totals(ledger: DataFrame, accounts: DataFrame, wanted: Sequence[Line] = lines.POSTED) -> DataFrame:
-    """One row per SKU-month with a column per wanted line, from a single aggregation.
+def posted_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per SKU-month with a column per posted line, from a single aggregation.
 
     A column is null if the line has no rows, and 0 if all its rows have null amounts.
     """
-    rows = with_line(ledger, accounts).where(all_filled(*SKU_MONTH) & F.col("line").isin(lines.labels(wanted)))
-    line, amount = F.col("line"), or_zero("amount")
-    return rows.groupBy(*SKU_MONTH).agg(
-        *(F.sum(F.when(line == label, amount)).cast(TOTAL).alias(column) for label, column in wanted)
-    )
+    rows = with_line(ledger, accounts).where(all_filled(*SKU_MONTH) & F.col("line").isin(lines.labels(lines.POSTED)))
+    return pivot_totals(rows, SKU_MONTH, {column: F.col("line") == label for label, column in lines.POSTED})
 
 
 def derive(formulas: Sequence[Formula]) -> dict[Line, Column]:

@@ -70,7 +70,8 @@ def product_versions(products: DataFrame, revisions: DataFrame) -> DataFrame:
     The state in ``products`` has always held, so its version has no start.
     """
     state = F.struct(*PRODUCT_ATTRIBUTES)
-    edits = product_states(revisions).groupBy("sku_code", "changed_at").agg(F.max_by(state, "revision_id").alias("state"))
+    instants = product_states(revisions).groupBy("sku_code", "changed_at")
+    edits = instants.agg(F.max_by(state, "revision_id").alias("state"))
     return per_group(stack([edits, products.select("sku_code", state.alias("state"))]), ["sku_code"], _versions)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, count_and_total
-from tallyhouse.operators.groups import Groups, number_copies, per_group
+from tallyhouse.operators.groups import per_group
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.books import read_postings
 from tallyhouse.sources.layouts import FEEDS
@@ -63,19 +63,22 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reversal_pairs(postings: DataFrame) -> DataFrame:
-    """Pair the n-th positive with the n-th negative row of each posting, in order of arrival."""
+    """Pair the n-th positive with the n-th negative row of each posting, in order of arrival.
+
+    Negative rows are few, so only the postings that have one are sorted.
+    """
     signed = _comparable(postings).withColumns({"is_credit": F.col("amount") < 0, "amount": F.abs("amount")})
     credited = signed.where("is_credit").select(*_POSTING).distinct()
-    candidates = lookup(signed, credited, _POSTING, "left_semi", match_nulls=True)
-    arrivals = materialize(candidates.groupBy(*_POSTING, "is_credit", *_ARRIVAL).count())
-
-    runs = per_group(arrivals, _POSTING, _pair_number_runs)
-    rows = number_copies(runs, F.col("first_pair"), F.col("last_pair"), "pair_no")
-    return rows.groupBy(*_POSTING, "pair_no").agg(
+    candidates = materialize(lookup(signed, credited, _POSTING, "left_semi", match_nulls=True))
+    numbered = per_group(
+        candidates, [*_POSTING, "is_credit"], lambda rows, sides: sides.running_sum(rows, _ARRIVAL, pair_no=F.lit(1))
+    )
+    pairs = numbered.groupBy(*_POSTING, "pair_no").agg(
         F.max(_of_debit("delivery_id")).alias("positive_delivery_id"),
         F.max(_of_credit("delivery_id")).alias("negative_delivery_id"),
         F.datediff(F.max(_of_credit("arrived_at")), F.max(_of_debit("arrived_at"))).alias("days_apart"),
     )
+    return pairs.where(F.isnotnull("days_apart"))
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +101,3 @@ def _of_debit(column: str) -> Column:
 
 def _of_credit(column: str) -> Column:
     return F.when(F.col("is_credit"), F.col(column))
-
-
-def _pair_number_runs(arrivals: DataFrame, postings: Groups) -> DataFrame:
-    """The range of pair numbers that the ``count`` equal rows of each arrival take."""
-    debits, credits = _of_debit("count"), _of_credit("count")
-    counted = postings.running_sum(arrivals, [*_ARRIVAL, "is_credit"], debits=debits, credits=credits)
-    counted = postings.aggregate(counted, all_debits=F.sum(debits), all_credits=F.sum(credits))
-    so_far = F.when(F.col("is_credit"), F.col("credits")).otherwise(F.col("debits"))
-    return counted.where(F.isnotnull("all_debits")).select(
-        *_POSTING,
-        *_ARRIVAL,
-        "is_credit",
-        (so_far - F.col("count") + 1).alias("first_pair"),
-        F.least(so_far, "all_debits", "all_credits").alias("last_pair"),
-    )

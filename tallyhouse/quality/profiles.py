@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import AMOUNT, from_cents, or_zero, to_cents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ledger import with_sku_numbers
@@ -65,12 +66,10 @@ def heavy_hitter_skus(spark: SparkSession, data_dir: str, one_in: int = 500) ->
 
 def _cells(rows: DataFrame, feed: Layout) -> DataFrame:
     """One row per value of the feed, held in ``number`` or in ``text``."""
+    dated = rows.withColumn("arrival_month", F.trunc(F.col("arrived_at").cast("date"), "month"))
+    return dated.select("source", "arrival_month", F.inline(F.array(*map(_cell, feed.columns))))
 
-    def cell(name: str):
-        number, text = (F.lit(None), F.col(name)) if COLUMN_TYPES[name] == "string" else (F.col(name), F.lit(None))
-        return F.struct(F.lit(name).alias("column_name"), number.cast(AMOUNT).alias("number"), text.cast("string").alias("text"))
 
-    month = F.trunc(F.col("arrived_at").cast("date"), "month").alias("arrival_month")
-    return rows.select("source", month, *feed.columns).select(
-        "source", "arrival_month", F.inline(F.array(*map(cell, feed.columns)))
-    )
+def _cell(name: str) -> Column:
+    number, text = (F.lit(None), F.col(name)) if COLUMN_TYPES[name] == "string" else (F.col(name), F.lit(None))
+    return F.struct(*named(column_name=F.lit(name), number=number.cast(AMOUNT), text=text.cast("string")))

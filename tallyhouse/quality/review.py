@@ -8,30 +8,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled
-from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.groups import Groups, number_copies, per_group
+from tallyhouse.functions.money import TOTAL, from_cents, to_cents, total
+from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.plans.books import read_postings
 from tallyhouse.plans.profit import extract_ledger
+from tallyhouse.sources.tables import stack
 from tallyhouse.storage.scratch import materialize
 
 MIN_POSTINGS_FOR_OUTLIERS = 8
 
-_AUDIT_ORDER = ("delivery_id", "year", "month", "gl_code_sap", "sku_code", "amount")
+# The order in which the postings of one delivery are accumulated.
+_AUDIT_ORDER = ("year", "month", "gl_code_sap", "sku_code", "amount")
 
 
 def outliers(postings: DataFrame, deviations: int) -> DataFrame:
     """Postings more than ``deviations`` median deviations from the exact median of their feed and SKU."""
 
     def measure(rows: DataFrame, products: Groups) -> DataFrame:
-        rows = products.median(rows, "amount", "median_amount")
-        rows = rows.withColumn("deviation", F.abs(F.col("amount") - F.col("median_amount")))
-        return products.aggregate(products.median(rows, "deviation", "median_deviation"), postings=F.count("*"))
+        rows = products.median(rows, "amount", "median_amount", min_rows=MIN_POSTINGS_FOR_OUTLIERS)
+        rows = rows.withColumn("deviation", F.abs(to_cents("amount") - to_cents("median_amount")))
+        return products.median(rows.where(F.isnotnull("median_amount")), "deviation", "usual_deviation")
 
     columns = ["source", "sku_code", "delivery_id", "year", "month", "amount"]
-    measured = per_group(postings.where(all_filled("sku_code", "amount")).select(columns), columns[:2], measure)
-    usual = F.col("median_deviation")
-    is_outlier = (F.col("postings") >= MIN_POSTINGS_FOR_OUTLIERS) & (usual > 0) & (F.col("deviation") > usual * deviations)
-    return measured.where(is_outlier).select(*columns, "median_amount", usual.cast(TOTAL))
+    rows = postings.where(all_filled("sku_code", "amount")).select(columns)
+    usual = F.col("usual_deviation")
+    return (
+        per_group(rows, ["source", "sku_code"], measure)
+        .where((usual > 0) & (F.col("deviation") > F.try_multiply(usual, F.lit(deviations))))
+        .select(*columns, "median_amount", from_cents(usual).cast(TOTAL).alias("median_deviation"))
+    )
 
 
 def posting_outliers(spark: SparkSession, data_dir: str, deviations: int = 20) -> DataFrame:
@@ -39,35 +44,42 @@ def posting_outliers(spark: SparkSession, data_dir: str, deviations: int = 20) -
     return outliers(read_postings(spark, data_dir), deviations)
 
 
-def monetary_unit_sample(postings: DataFrame, start: Decimal, interval: Decimal) -> DataFrame:
-    """The postings in which a feed's running total reaches ``start`` or a further ``interval``."""
-    if not 0 < start <= interval:
+def monetary_unit_sample(postings: DataFrame, first_point: Decimal, interval: Decimal) -> DataFrame:
+    """The postings in which a feed's running total reaches ``first_point`` or a further ``interval``.
+
+    The total runs over whole deliveries first. Each delivery then starts from an opening row that
+    holds everything before it, so the postings themselves are sorted only within their delivery.
+    """
+    if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval")
-    size = F.abs("amount")
+    delivery, size, running_total = ["source", "delivery_id"], F.col("size"), F.col("running_total")
 
-    def points_up_to(running_total: Column) -> Column:
-        return F.call_function("div", running_total + (interval - start), F.lit(interval))
+    def open_deliveries(deliveries: DataFrame, feeds: Groups) -> DataFrame:
+        accumulated = feeds.running_sum(deliveries, ["delivery_id"], running_total=size)
+        return accumulated.select(*delivery, (running_total - size).alias("size"), F.lit(False).alias("is_posting"))
 
-    def accumulate(runs: DataFrame, feeds: Groups) -> DataFrame:
-        return feeds.running_sum(runs, _AUDIT_ORDER, run_end=size * F.col("count"))
+    def accumulate(rows: DataFrame, deliveries: Groups) -> DataFrame:
+        return deliveries.running_sum(rows, ["is_posting", *_AUDIT_ORDER], running_total=size)
 
-    # Equal rows can't be told apart by any order, so they are accumulated as one run.
-    runs = postings.where(F.col("amount") != 0).groupBy("source", *_AUDIT_ORDER).count()
-    runs = per_group(materialize(runs), ["source"], accumulate)
-    run_start = F.col("run_end") - size * F.col("count")
-    hit_runs = runs.where(points_up_to(F.col("run_end")) > points_up_to(run_start))
+    def points_up_to(amount: Column) -> Column:
+        return F.call_function("div", amount + (interval - first_point), F.lit(interval))
 
-    running_total = (run_start + size * F.col("copy_no")).cast(TOTAL)
-    hits = points_up_to(running_total) - points_up_to(running_total - size)
+    rows = postings.where(F.col("amount") != 0).select(*delivery, *_AUDIT_ORDER, F.abs("amount").alias("size"))
+    deliveries = materialize(rows.groupBy(*delivery).agg(total("size").alias("size")))
+    opened = stack([per_group(deliveries, ["source"], open_deliveries), rows.withColumn("is_posting", F.lit(True))])
     return (
-        number_copies(hit_runs, F.lit(1), F.col("count"), "copy_no")
-        .select("source", running_total.alias("running_total"), *_AUDIT_ORDER, hits.alias("hits"))
-        .where(F.col("hits") > 0)
+        per_group(opened, delivery, accumulate)
+        .withColumn("hits", points_up_to(running_total) - points_up_to(running_total - size))
+        .where(F.col("is_posting") & (F.col("hits") > 0))
+        .select("source", "running_total", "delivery_id", *_AUDIT_ORDER, "hits")
     )
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, start: Decimal = Decimal("12500.00"), interval: Decimal = Decimal("50000.00")
+    spark: SparkSession,
+    data_dir: str,
+    first_point: Decimal = Decimal("12500.00"),
+    interval: Decimal = Decimal("50000.00"),
 ) -> DataFrame:
     """A repeatable monetary-unit sample of postings, in which larger amounts are likelier picks."""
-    return monetary_unit_sample(extract_ledger(spark, data_dir), start, interval)
+    return monetary_unit_sample(extract_ledger(spark, data_dir), first_point, interval)

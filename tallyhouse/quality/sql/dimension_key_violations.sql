@@ -1,6 +1,7 @@
 WITH keyed AS (
     SELECT 'product_master' AS table_name, row_no, sku_code AS raw_key,
-           TRY_CAST(regexp_extract(sku_code, '[0-9]+') AS INT)::VARCHAR AS dimension_key, [short_brand, portfolio_type] AS attributes
+           TRY_CAST(regexp_extract(sku_code, '[0-9]+') AS INT)::VARCHAR AS dimension_key,
+           [short_brand, portfolio_type] AS attributes
     FROM product_master
     UNION ALL
     SELECT 'pl_structure', row_no, gl_code_sap,

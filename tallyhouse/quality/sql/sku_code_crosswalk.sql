@@ -1,6 +1,7 @@
 -- uses: extract_ledger, dim_products
 WITH spelt AS (
-    SELECT sku_code AS raw_sku_code, TRY_CAST(regexp_extract(sku_code, '[0-9]+') AS INT) AS sku, count(source) AS ledger_rows
+    SELECT sku_code AS raw_sku_code, TRY_CAST(regexp_extract(sku_code, '[0-9]+') AS INT) AS sku,
+           count(source) AS ledger_rows
     FROM (SELECT sku_code, source FROM extract_ledger UNION ALL SELECT sku_code, NULL FROM product_master)
     GROUP BY ALL
 )

@@ -103,11 +103,11 @@ def workbook_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(rows.groupBy("workbook_id", posting).count())
 
     readable = saves.select(*SAVE_COLUMNS).join(counts.select("workbook_id").distinct(), "workbook_id")
-    sides = per_group(readable, FILE, _version_pairs).select(
-        "pair", F.stack(F.lit(2), "pair.workbook_id", F.lit(1), "pair.previous_workbook_id", F.lit(-1))
-    )
+    pairs = per_group(readable, FILE, _version_pairs)
+    signs = F.create_map("pair.workbook_id", F.lit(1), "pair.previous_workbook_id", F.lit(-1))
+    sides = pairs.select("pair", F.explode(signs).alias("workbook_id", "sign"))
     return (
-        lookup(counts.where(F.isnotnull("posting")), sides.toDF("pair", "workbook_id", "sign"), ["workbook_id"], "inner")
+        lookup(counts.where(F.isnotnull("posting")), sides, ["workbook_id"], "inner")
         .groupBy("pair", "posting")
         .agg(F.sum(F.col("sign") * F.col("count")).alias("copies_change"))
         .where(F.col("copies_change") != 0)

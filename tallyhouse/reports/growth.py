@@ -36,7 +36,7 @@ def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def contribution_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's change in yearly contribution, split into new SKUs, lost SKUs and each line of the rest."""
     books = read_books(spark, data_dir)
-    complete = books.statements.withColumnRenamed(lines.CONTRIBUTION.column, "contribution").dropna(subset="contribution")
+    complete = books.statements.dropna().withColumnRenamed(lines.CONTRIBUTION.column, "contribution")
     sales, *costs = lines.columns(lines.POSTED)
     skus = beside_prior_year(complete, ["sku_code"], [sales, *costs, "contribution"])
 

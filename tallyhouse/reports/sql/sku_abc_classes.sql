@@ -16,4 +16,5 @@ WITH yearly AS (
     FROM ranked
 )
 SELECT classed.*, earlier.abc_class AS prior_class
-FROM classed LEFT JOIN classed earlier ON earlier.sku_code = classed.sku_code AND earlier.year = classed.year::BIGINT - 1
+FROM classed
+LEFT JOIN classed earlier ON earlier.sku_code = classed.sku_code AND earlier.year = classed.year::BIGINT - 1

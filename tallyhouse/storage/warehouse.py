@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,19 +69,19 @@ class Warehouse:
         """Replace the partitions that the given rows fall into, and leave the others unwritten."""
         self._write_all(contents, "dynamic")
 
-    def empty_periods(self, table: Table, periods: Iterable[Period]) -> None:
+    def empty_periods(self, table: Table, periods: Collection[Period]) -> None:
         """Replace the given periods by nothing, which :meth:`replace_partitions` can't express."""
-        periods = set(periods)
         if not periods:
             return
-        stored = {Period(spec["year"], spec["month"]) for spec in self.partitions(table)}
-        blanks = ", ".join(["NULL"] * (len(table.columns) - len(PERIOD)))
-        for period in periods & stored:
-            year, month = ("NULL" if part is None else part for part in period)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} WITH (partitionOverwriteMode = 'static') "
-                f"PARTITION (year = {year}, month = {month}) SELECT {blanks} WHERE false"
-            )
+        nothing = self.read(table).drop(*table.partition_by).limit(0)
+
+        def empty(partition: dict[str, int | None]) -> None:
+            folder = "/".join(_spelt(partition, null=_NULL_PARTITION))
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION ({', '.join(_spelt(partition, 'NULL'))})")
+
+        stale = [stored for stored in self.partitions(table) if (stored["year"], stored["month"]) in periods]
+        side_by_side(self.spark, empty, stale)
 
     def publish(self, view: View) -> None:
         self.create(*view.tables.values())
@@ -134,3 +134,7 @@ def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Wa
     if warehouse is None:
         return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
     return Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse
+
+
+def _spelt(partition: Mapping[str, int | None], null: str) -> list[str]:
+    return [f"{name}={null if value is None else value}" for name, value in partition.items()]

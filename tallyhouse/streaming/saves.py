@@ -32,12 +32,9 @@ from tallyhouse.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
-SAVE_LOG = Table(
-    "inbox",
-    "saves",
-    {"workbook_id": "bigint", "folder": "string", "file_name": "string", "modified_at": schema.TIMESTAMP, **schema.BATCH},
-    ("batch_id",),
-)
+_SAVE = {"workbook_id": "bigint", "folder": "string", "file_name": "string", "modified_at": schema.TIMESTAMP}
+
+SAVE_LOG = Table("inbox", "saves", {**_SAVE, **schema.BATCH}, ("batch_id",))
 ROW_LOG = Table(
     "inbox",
     "sheet_rows",

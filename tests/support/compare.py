@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -58,3 +59,8 @@ def _agree(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_floating(left.type):
         return both_null | np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9)
     return both_null | pc.equal(left, right).fill_null(False).to_numpy()
+
+
+def rows_of(rows: DataFrame, *columns: str) -> Counter:
+    """The given columns, or all of them, as a multiset of tuples."""
+    return Counter(zip(*rows.select(*columns or rows.columns).toArrow().to_pydict().values()))
