@@ -69,6 +69,11 @@ def charted_lines(formulas: Iterable[Formula] = CONVENTIONAL) -> list[Line]:
     return [GROSS_SALES, *(formula.line for formula in formulas if formula.line != NSV)]
 
 
+def lines_down_to(last: Line) -> tuple[Line, ...]:
+    """The statement from its top down to and including ``last``."""
+    return STATEMENT[: STATEMENT.index(last) + 1]
+
+
 def labels(lines: Iterable[Line]) -> list[str]:
     return [line.label for line in lines]
 

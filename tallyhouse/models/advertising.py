@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
-from tallyhouse.lines import AP_SPEND
+from tallyhouse.lines import AP_SPEND, GROSS_PROFIT
 from tallyhouse.models import solvers
 from tallyhouse.models.baseline import fit_baselines
 from tallyhouse.operators.dimensions import LINE_LEVEL
@@ -65,14 +65,14 @@ def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra contribution that each kind of advertising earns per brand, and a better budget split."""
     books = read_books(spark, data_dir)
     spend = with_accounts(books.extracts.spend, books.accounts)
-    return marketing_mix(with_brand(books.statements, books.products), spend)
+    return marketing_mix(with_brand(books.statements_down_to(GROSS_PROFIT), books.products), spend)
 
 
 def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
     """One row per brand with a year of sales and per channel, the finest level of its A&P accounts.
 
     Demand is the brand's like-for-like month factor, so that a launch is not credited to the
-    spend that came with it. Extra sales earn the brand's gross profit rate, less the spend itself.
+    spend that came with it. Extra sales earn the brand's median gross profit rate, less the spend.
     ``explained`` is the share of demand's swings beyond trend and season that spend accounts for;
     where it is small, the split between channels is weak evidence.
     """
@@ -82,13 +82,11 @@ def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
         cells.groupBy("short_brand", "period").agg(
             F.sum("sales").alias("sales"),
             F.max("month_factor").alias("demand"),
-            F.sum("gross_profit").alias("gross_profit"),
-            total(where=F.isnotnull("gross_profit")).alias("costed_sales"),
+            ratio(F.sum("gross_profit"), total(where=F.isnotnull("gross_profit"))).alias("profit_rate"),
         )
     )
     brands = sales.groupBy("short_brand").agg(
-        F.count("*").cast("int").alias("months"),
-        ratio(F.sum("gross_profit"), F.sum("costed_sales")).alias("profit_rate"),
+        F.count("*").cast("int").alias("months"), F.median("profit_rate").alias("profit_rate")
     )
 
     advertising = spend.where(F.col(LINE_LEVEL) == AP_SPEND.label).withColumn("channel", F.coalesce(*reversed(LEVELS)))

@@ -31,7 +31,7 @@ _RATES = [f"{cost}_rate" for cost in _COSTS]
 
 def sku_cost_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Group products into segments of similar cost structure, numbered from the cheapest."""
-    return cost_segments(read_books(spark, data_dir).line_totals, segments)
+    return cost_segments(read_books(spark, data_dir).statements_down_to(lines.GROSS_PROFIT), segments)
 
 
 def cost_segments(line_totals: DataFrame, segments: int) -> DataFrame:
@@ -42,7 +42,7 @@ def cost_segments(line_totals: DataFrame, segments: int) -> DataFrame:
 
 def estimate_missing_costs(spark: SparkSession, data_dir: str, start: Period = HOLDOUT_START) -> DataFrame:
     """Estimate cost lines that were never posted, and test the estimates on those from ``start`` on."""
-    return cost_estimates(read_books(spark, data_dir).line_totals, start)
+    return cost_estimates(read_books(spark, data_dir).statements_down_to(lines.GROSS_PROFIT), start)
 
 
 def cost_estimates(line_totals: DataFrame, start: Period) -> DataFrame:
@@ -65,7 +65,7 @@ def cost_estimates(line_totals: DataFrame, start: Period) -> DataFrame:
 def pnl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each product month's mix of costs is for its portfolio, to direct review."""
     books = read_books(spark, data_dir)
-    return anomaly_scores(with_products(books.line_totals, books.products))
+    return anomaly_scores(with_products(books.statements_down_to(lines.GROSS_PROFIT), books.products))
 
 
 def anomaly_scores(line_totals: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ _MAX_SWEEPS = 1_000_000
 # in multiples of a channel's mean, at which half of its full effect is reached.
 _RETENTIONS = (0.0, 0.25, 0.5, 0.75)
 _HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-# Before seeing the data, a channel's effect is expected within this of the brand's common effect.
-_CHANNEL_SPREAD = 0.3
+# Before seeing the data, a brand's common effect on log demand is expected within this of none,
+# and each channel's effect within this of the common one.
+_EFFECT_SPREAD = 0.3
 # A proposal scales no channel's budget beyond these multiples, as the data says nothing there.
 _BUDGET_STEPS = np.linspace(0.5, 1.5, 21)
 
@@ -98,8 +99,8 @@ def _without_spikes(series: np.ndarray, detrend: np.ndarray) -> np.ndarray:
 def _channel_effects(exposure: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative effects, shrunk towards one that is common to all channels, and their squared error."""
     pooled = exposure.sum(axis=1)
-    common = max(pooled @ demand, 0.0) / (pooled @ pooled + demand.var() + 1e-9)
-    penalty = (demand - common * pooled).var() / _CHANNEL_SPREAD**2 + 1e-9
+    common = max(pooled @ demand, 0.0) / (pooled @ pooled + demand.var() / _EFFECT_SPREAD**2 + 1e-9)
+    penalty = (demand - common * pooled).var() / _EFFECT_SPREAD**2 + 1e-9
     gram = exposure.T @ exposure + penalty * np.eye(exposure.shape[1])
     moment = exposure.T @ demand + penalty * common
     active = np.ones(len(moment), dtype=bool)

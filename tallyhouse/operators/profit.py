@@ -26,13 +26,13 @@ def with_posted_line(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_line(postings, accounts).withColumn("line", line)
 
 
-def posted_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per SKU-month with a column per posted line, from a single aggregation.
+def posted_totals(ledger: DataFrame, accounts: DataFrame, wanted: Sequence[Line] = lines.POSTED) -> DataFrame:
+    """One row per SKU-month with a column per wanted line, from a single aggregation.
 
     A column is null if the line has no rows, and 0 if all its rows have null amounts.
     """
-    rows = with_line(ledger, accounts).where(all_filled(*SKU_MONTH) & F.col("line").isin(lines.labels(lines.POSTED)))
-    return pivot_totals(rows, SKU_MONTH, {column: F.col("line") == label for label, column in lines.POSTED})
+    rows = with_line(ledger, accounts).where(all_filled(*SKU_MONTH) & F.col("line").isin(lines.labels(wanted)))
+    return pivot_totals(rows, SKU_MONTH, {column: F.col("line") == label for label, column in wanted})
 
 
 def derive(formulas: Sequence[Formula]) -> dict[Line, Column]:

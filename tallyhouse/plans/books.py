@@ -12,6 +12,7 @@ from tallyhouse import lines
 from tallyhouse.functions.money import count_and_total
 from tallyhouse.lines import Formula, Line
 from tallyhouse.operators import allocation, dimensions, profit, star
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ledger import SKU_MONTH, append_entries, is_sale, with_sales_account, with_sku_numbers
 from tallyhouse.sources import layouts
 from tallyhouse.sources.tables import Extracts, read_extracts, read_feeds, read_sheet, stack
@@ -19,19 +20,22 @@ from tallyhouse.storage.scratch import materialize
 
 
 class Books:
-    """Dimensions, ledger and profit lines of some extracts. Jobs take the stage that they need."""
-
-    def __init__(self, extracts: Extracts, formulas: Sequence[Formula] = lines.CONVENTIONAL):
+    """Dimensions, ledger and profit lines of some extracts. Jobs take the stage that they need.
+
+    ``products`` and ``accounts`` are derived from the extracts, unless they are already stored.
+    """
+
+    def __init__(
+        self,
+        extracts: Extracts,
+        formulas: Sequence[Formula] = lines.CONVENTIONAL,
+        products: DataFrame | None = None,
+        accounts: DataFrame | None = None,
+    ):
         self.extracts = extracts
         self.formulas = formulas
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return dimensions.product_dimension(self.extracts.products)
-
-    @cached_property
-    def accounts(self) -> DataFrame:
-        return dimensions.account_dimension(self.extracts.accounts)
+        self.products = dimensions.product_dimension(extracts.products) if products is None else products
+        self.accounts = dimensions.account_dimension(extracts.accounts) if accounts is None else accounts
 
     @cached_property
     def codes(self) -> Mapping[Line, str]:
@@ -76,6 +80,19 @@ class Books:
         """The posted and the derived lines side by side, per SKU and month."""
         return profit.with_derived(self.line_totals, self.formulas)
 
+    def statements_down_to(self, last: Line) -> DataFrame:
+        """The upper part of :attr:`statements`, for the SKU-months that have a row in it.
+
+        Spend rarely lands above the A&P line, so this allocates for the few brands where it does.
+        """
+        upper = lines.lines_down_to(last)
+        posted = [line for line in lines.POSTED if line in upper]
+        spend = star.with_line(self.extracts.spend, self.accounts).where(F.col("line").isin(lines.labels(posted)))
+        products = lookup(self.products, spend.select("short_brand").distinct(), ["short_brand"], "left_semi")
+        ledger = append_entries(self.booked_postings, allocation.allocate(self.sales, spend, products))
+        formulas = [formula for formula in self.formulas if formula.line in upper]
+        return profit.with_derived(profit.posted_totals(ledger, self.accounts, posted), formulas)
+
     @cached_property
     def fact(self) -> DataFrame:
         return profit.with_derived_entries(self.ledger, self.accounts, self.formulas, self.codes)

@@ -31,7 +31,8 @@ DEFAULT_CUT_OFF = datetime(2023, 10, 1)
 
 def restate_periods(warehouse: Warehouse, periods: set[Period], formulas: Sequence[Formula] = CONVENTIONAL) -> None:
     """Work out ledger and fact of ``periods`` again from staging, leaving other periods unwritten."""
-    books = Books(layers.read_staging(warehouse).where(in_periods(periods)))
+    staged = layers.read_staging(warehouse).where(in_periods(periods))
+    books = Books(staged, formulas, warehouse.read(schema.ODS_PRODUCTS), warehouse.read(schema.ODS_ACCOUNTS))
 
     def restate_entries() -> None:
         warehouse.replace_partitions({schema.ODS_LEDGER: books.ledger})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.periods import quarter
-from tallyhouse.lines import CONTRIBUTION
+from tallyhouse.lines import CONTRIBUTION, GROSS_PROFIT
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.star import with_products
 from tallyhouse.plans.books import read_books, read_sales
@@ -54,7 +54,7 @@ def margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     books = read_books(spark, data_dir)
     cell = ["brand_portfolio_type", "year", "quarter"]
     margins = (
-        with_products(books.statements, books.products)
+        with_products(books.statements_down_to(GROSS_PROFIT), books.products)
         .withColumns({"quarter": quarter(), "margin": ratio("gross_profit", "nsv")})
         .where(all_filled("quarter", "gross_profit") & (F.col("nsv") > 0))
         .select(*cell, "margin", "sku_code", "month", "gross_profit", "nsv")

@@ -9,7 +9,7 @@ from tallyhouse import lines
 from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.money import ratio
 from tallyhouse.functions.periods import quarter
-from tallyhouse.lines import CONTRIBUTION, GROSS_PROFIT, Line
+from tallyhouse.lines import CONTRIBUTION, GROSS_PROFIT, NSV, Line
 from tallyhouse.operators.ledger import BRAND_MONTH
 from tallyhouse.operators.profit import derived_rows
 from tallyhouse.operators.series import in_valid_periods, over_time
@@ -20,7 +20,7 @@ from tallyhouse.plans.books import read_books
 def nsv_by_brand_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales value per brand and quarter, over the SKU-months with sales, duties and discounts."""
     books = read_books(spark, data_dir)
-    months = books.statements.withColumn("quarter", quarter()).where(all_filled("quarter", "nsv"))
+    months = books.statements_down_to(NSV).withColumn("quarter", quarter()).where(all_filled("quarter", "nsv"))
     totals = [F.sum(name).alias(name) for name in ("gross_sales", "duties", "discounts", "nsv")]
     return (
         with_products(months, books.products)

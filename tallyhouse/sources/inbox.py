@@ -2,41 +2,71 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.stamps import stamp
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.sources import layouts
 from tallyhouse.sources.tables import WORKBOOKS, read_table, table_path
 from tallyhouse.storage import files
+from tallyhouse.storage.scratch import materialize
 
 FILE = ("folder", "file_name")
 SAVE_ORDER = ("modified_at", "workbook_id")
 SAVE_COLUMNS = ("workbook_id", *FILE, "modified_at")
 
 
+def has_inbox_table(spark: SparkSession, location: str) -> bool:
+    return files.exists(spark, table_path(location, WORKBOOKS))
+
+
 def read_inbox(spark: SparkSession, location: str) -> DataFrame:
     """One row per saved file: the ``workbooks`` table in ``location``, or else the files below it."""
-    if files.exists(spark, table_path(location, WORKBOOKS)):
+    if has_inbox_table(spark, location):
         return read_table(spark, location, WORKBOOKS)
     return read_folder_tree(spark, location)
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_folder_tree(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
     """The files below ``root`` as inbox rows, numbered by save time and path.
 
+    Saves that ``known`` already has are left out, and the numbers carry on from its highest.
     Spark lists neither empty files nor those whose names start with a dot or an underscore.
     """
+    saved_at = F.col("modificationTime")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(saved_at), stamp(datetime(1970, 1, 1)))
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listing = found.select("path", "modificationTime", F.lit(root).alias("root"))
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return found.join(per_group(listing, ["root"], _number_files), "path").select(
-        "workbook_id",
+    listing = found.select(
+        "path",
+        F.lit(root).alias("root"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc.alias("modified_at"),
-        "content",
     )
+    last_id = 0
+    if known is not None:
+        listing = listing.join(known, [*FILE, "modified_at"], "left_anti")
+        last_id = known.agg(F.max("workbook_id")).first()[0] or 0
+
+    def number(rows: DataFrame, tree: Groups) -> DataFrame:
+        return tree.running_sum(rows, ["modified_at", "path"], place=F.lit(1))
+
+    numbered = materialize(per_group(listing, ["root"], number).withColumn("workbook_id", F.col("place") + last_id))
+    return found.join(numbered, "path").select(*SAVE_COLUMNS, "content")
+
+
+def collect_saves(spark: SparkSession, root: str, data_dir: str) -> None:
+    """Add the files below ``root`` that are new or were saved again to the inbox table in ``data_dir``.
+
+    A file stream ignores a file that is rewritten under its old name; in the table, each save is a row.
+    """
+    known = read_table(spark, data_dir, WORKBOOKS) if has_inbox_table(spark, data_dir) else None
+    saves = read_folder_tree(spark, root, known)
+    if known is None or not saves.isEmpty():
+        saves.write.mode("append").parquet(table_path(data_dir, WORKBOOKS))
 
 
 def is_expected(kinds: tuple[layouts.Layout, ...] = layouts.LAYOUTS) -> Column:
@@ -53,7 +83,3 @@ def current_ids(saves: DataFrame) -> DataFrame:
 def current_saves(saves: DataFrame) -> DataFrame:
     """The saves that count; strays and replaced saves are left out."""
     return saves.join(current_ids(saves), "workbook_id", "left_semi")
-
-
-def _number_files(listing: DataFrame, tree: Groups) -> DataFrame:
-    return tree.running_sum(listing, ["modificationTime", "path"], workbook_id=F.lit(1)).select("path", "workbook_id")

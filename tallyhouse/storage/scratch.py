@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_BLOCK: ContextVar[list[tuple] | None] = ContextVar("working_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only on a single machine may it be unset."""
@@ -23,17 +30,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. One application's paths share a parent, to be expired together."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/tallyhouse-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/tallyhouse-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    """Compute ``rows`` once into a new working table in the shared folder, and read them from there.
 
-    This cuts the lineage, and tells the planner how large the rows really are.
+    This cuts the lineage, and tells the planner how large the rows really are. The table lasts
+    until the enclosing :func:`working_tables` block ends, or else until the application does.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    file_system, table = files.resolve(spark, path)
+    made_in_block = _MADE_IN_BLOCK.get()
+    if made_in_block is None:
+        file_system.deleteOnExit(table)
+    else:
+        made_in_block.append((file_system, table))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block, so that a stream piles up none."""
+    made: list[tuple] = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for file_system, table in made:
+            file_system.delete(table, True)

@@ -11,9 +11,10 @@ from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.tables import SCHEMAS, stack_feeds, table_path
 from tallyhouse.storage import files
 from tallyhouse.storage.parallel import side_by_side
+from tallyhouse.storage.scratch import working_tables
 from tallyhouse.storage.warehouse import Warehouse, open_warehouse
 
-REFRESH_INTERVAL = "1 minute"
+REFRESH_SECONDS = 60
 
 BACKLOG_BATCHES_SETTING = "spark.tallyhouse.backlogBatches"
 DEFAULT_BACKLOG_BATCHES = 3
@@ -40,7 +41,8 @@ class StreamJob:
         path = table_path(self._data_dir, table)
         if files.is_file(self.spark, path):
             path = self._split(table, path)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default, a file is skipped if it was written a week before the newest one seen.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self._files_per_batch(table, path)).parquet(path)
 
     def feeds(self, *feeds: Layout) -> DataFrame:
@@ -50,8 +52,8 @@ class StreamJob:
 
     def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Call ``handle_batch`` with each batch and its id. It must be safe to repeat for an id."""
-        trigger = {"processingTime": REFRESH_INTERVAL} if self._follow else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+        trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"} if self._follow else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(working_tables()(handle_batch)).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
         try:
             query.awaitTermination()

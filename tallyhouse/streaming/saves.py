@@ -7,6 +7,7 @@ that count, so it can be restated without opening a file again.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -22,13 +23,13 @@ from tallyhouse.plans import layers
 from tallyhouse.plans.books import Books
 from tallyhouse.plans.restatement import restate_periods
 from tallyhouse.sources import layouts, workbooks
-from tallyhouse.sources.inbox import current_ids
+from tallyhouse.sources.inbox import collect_saves, current_ids, has_inbox_table
 from tallyhouse.sources.tables import WORKBOOKS, Extracts
 from tallyhouse.storage import schema
 from tallyhouse.storage.schema import Table
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.storage.scratch import materialize, working_tables
+from tallyhouse.storage.warehouse import Warehouse, open_warehouse
+from tallyhouse.streaming.runner import REFRESH_SECONDS, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -59,20 +60,37 @@ def refresh_from_workbooks(
 ) -> DataFrame:
     """Update every layer as workbooks arrive or are saved again, and return the mart.
 
-    After each batch the warehouse equals a full build from all saves seen so far.
+    After each batch the warehouse equals a full build from all saves seen so far. If ``data_dir``
+    is a folder tree of workbooks, its saves are first collected into an inbox table of the warehouse.
     """
-    job = StreamJob(spark, "refresh_from_workbooks", data_dir, warehouse, follow)
+    warehouse = open_warehouse(spark, warehouse)
 
     def merge(saves: DataFrame, batch_id: int) -> None:
         try:
-            merge_saves(job.warehouse, saves, batch_id, load_time, formulas)
+            merge_saves(warehouse, saves, batch_id, load_time, formulas)
         except MissingLineError as reason:
             logger.warning("Batch %d is staged, and waits for a complete chart. %s", batch_id, reason)
 
-    job.run(job.table(WORKBOOKS), merge)
-    _require_chart(job.warehouse, formulas)
-    job.warehouse.publish(schema.MART)
-    return job.warehouse.read(schema.MART)
+    def stream(inbox_dir: str, keep_running: bool) -> None:
+        job = StreamJob(spark, "refresh_from_workbooks", inbox_dir, warehouse, keep_running)
+        job.run(job.table(WORKBOOKS), merge)
+
+    def collect_and_drain() -> None:
+        collect_saves(spark, data_dir, f"{warehouse.location}/inbox")
+        stream(f"{warehouse.location}/inbox", keep_running=False)
+
+    if has_inbox_table(spark, data_dir):
+        stream(data_dir, keep_running=follow)
+    else:
+        collect_and_drain()
+        while follow:
+            time.sleep(REFRESH_SECONDS)
+            with working_tables():
+                collect_and_drain()
+
+    _require_chart(warehouse, formulas)
+    warehouse.publish(schema.MART)
+    return warehouse.read(schema.MART)
 
 
 def merge_saves(

@@ -19,9 +19,9 @@ BRANDS = [
     'a,"b"\\',
     "two\nlines\r\nor\rthree",
     "café",
-    "café",
-    "\U0001f48a" * 255,
-    "￮" * 256,
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{PILL}" * 255,
+    "\N{HALFWIDTH WHITE CIRCLE}" * 256,
     "null",
     None,
 ]

@@ -13,7 +13,8 @@ from tallyhouse.storage import schema
 from tests.support.awkward import BRANDS
 from tests.support.compare import assert_same_rows
 
-TEXTS = [*BRANDS, " ", '"', '""', "\\", '\\"', "#comment", "\r", "\r\n", "\n\n", "\t", "\\N", ",", "﻿a", "a\0b"]
+TEXTS = [*BRANDS, " ", '"', '""', "\\", '\\"', "#comment", "\r", "\r\n", "\n\n"]
+TEXTS += ["\t", "\\N", ",", "\N{BOM}a", "a\0b"]
 
 
 def test_csv_keeps_every_text_and_replaces_the_last_export(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order, the stops and the repeats."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -13,12 +14,16 @@ from tallyhouse.plans.loads import build_warehouse
 from tallyhouse.sources.layouts import ACCOUNTS, COGS, FEEDS, PRODUCTS, SALES
 from tallyhouse.sources.tables import REVISIONS
 from tallyhouse.storage import schema
+from tallyhouse.storage.files import exists
+from tallyhouse.storage.parallel import side_by_side
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.runner import BACKLOG_BATCHES_SETTING, StreamJob
-from tallyhouse.streaming.saves import refresh_from_workbooks
+from tallyhouse.streaming.saves import SAVE_LOG, refresh_from_workbooks
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.example import SAVED_AT, example_saves, save
-from tests.support.tables import add_files, sale, write_tables
+from tests.support.tables import CHART, add_files, sale, write_tables
+from tests.support.xlsx import filled_in
 
 STREAMS = [
     "incremental_refresh",
@@ -111,3 +116,30 @@ def test_workbooks_saved_again_restate_the_mart(spark, tmp_path, warehouse, reop
 
     add_files(tmp_path, workbooks=[save(13, PRODUCTS, [("101", "Beta", "Tail"), ("999", "Alpha", None)])])
     assert_same_rows(refresh_from_workbooks(spark, data_dir, current), build_warehouse(spark, data_dir))
+
+
+def test_a_file_rewritten_in_its_folder_replaces_its_rows(spark, tmp_path, warehouse, configure):
+    configure({BACKLOG_BATCHES_SETTING: 1})
+    unit = tmp_path / "units" / "north"
+    unit.mkdir(parents=True)
+    (unit / ACCOUNTS.source).write_bytes(filled_in(ACCOUNTS, CHART))
+    # Both saves fall on 01:30 of the night in which the session's time zone leaves summer time.
+    for saved_at, amount in [(1_699_162_200, 5), (1_699_165_800, 7), (1_699_165_800, 7)]:
+        (unit / SALES.source).write_bytes(filled_in(SALES, [(amount, 2023, 1, "1")]))
+        os.utime(unit / SALES.source, (saved_at, saved_at))
+        assert rows_of(refresh_from_workbooks(spark, str(tmp_path / "units"), warehouse), "amount") == {(amount,): 1}
+    saves = warehouse.read(SAVE_LOG).where("file_name = 'Sales.xlsx'")
+    assert rows_of(saves, "modified_at") == Counter((datetime(2023, 11, 5, hour, 30),) for hour in (5, 6))
+
+
+def test_a_batch_has_adaptive_execution_and_leaves_no_working_tables(spark, small_dir, warehouse):
+    adaptive, files = [], []
+
+    def handle(rows, _):
+        adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        files.extend(*side_by_side(spark, lambda batch: materialize(batch).inputFiles(), [rows]))
+
+    job = StreamJob(spark, "probe", small_dir, warehouse, follow=False)
+    job.run(job.table(SALES.table), handle)
+    assert set(adaptive) == {"true"}
+    assert files and not any(exists(spark, path) for path in files)

@@ -94,7 +94,7 @@ def test_each_file_loses_its_own_footer(spark, tmp_path):
 def test_each_row_is_either_staged_or_rejected(spark, tmp_path, warehouse):
     no_amounts = ["12,50", "+1", "1e3", ".5", "1\n", "١", " "]
     rows = [
-        (" -0.005 ", " 2023", 13, "\U0001f48a" * 255),
+        (" -0.005 ", " 2023", 13, "\N{PILL}" * 255),
         ("9999999999999999.994", "-2147483648", "007", " 1 "),
         ("9999999999999999.995", "2147483648", 6.5, "x" * 256),
         *((amount, 2023, 1, "1") for amount in (*no_amounts, True)),
