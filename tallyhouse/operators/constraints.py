@@ -23,7 +23,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def require_key(rows: DataFrame, key: str) -> None:
     """Raise :class:`ConstraintError` unless ``key`` is filled and unique."""
-    offender = null_keys(rows, key).select(key).union(repeated_keys(rows, key).select(key)).first()
+    offender = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()
     if offender is not None:
         problem = "is null" if offender[key] is None else f"repeats {offender[key]!r}"
         raise ConstraintError(f"{key} must be filled and unique, but {problem}")

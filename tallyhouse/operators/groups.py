@@ -7,6 +7,7 @@ tasks work on at once. Both ways give the same result, so a computation is writt
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,8 +77,9 @@ class Groups:
 class _SlicedGroups(Groups):
     """Works within slices of each group, then carries one summary per slice into the later ones."""
 
-    def __init__(self, keys: Sequence[str]):
+    def __init__(self, keys: Sequence[str], slice_count: int):
         super().__init__(keys)
+        self._slice_count = slice_count
         self._slices = Groups([*keys, _SLICE])
 
     def aggregate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -85,22 +87,17 @@ class _SlicedGroups(Groups):
 
     def previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
         order, packed = [*order, _TIE_BREAK], F.struct(*named(**values))
-        numbered = self._slices.running_sum(self._cut(rows, order), order, _position=F.lit(1))
+        sliced = self._one_task_per_slice(self._cut(rows, order))
+        numbered = self._slices.running_sum(sliced, order, _position=F.lit(1))
         ends = numbered.groupBy(*self._slices.keys).agg(F.max_by(packed, "_position").alias("_last"))
-        carried = super().previous(ends, [_SLICE], _carried=F.col("_last")).drop("_last")
-
-        inner = self._slices.previous(numbered, order, _inner=packed)
+        inner = self._carry_into(self._slices.previous(sliced, order, _inner=packed), ends, _carried=F.last("_last"))
         before = F.coalesce("_inner", "_carried")
-        return (
-            lookup(inner, carried, self._slices.keys, match_nulls=True)
-            .withColumns({name: before[name] for name in values})
-            .drop(_SLICE, "_position", "_inner", "_carried")
-        )
+        return inner.withColumns({name: before[name] for name in values}).drop("_inner", "_carried")
 
     def median(self, rows: DataFrame, column: str, name: str, min_rows: int = 1) -> DataFrame:
         counts = rows.groupBy(*self.keys, column).count().withColumn(_TIE_BREAK, F.lit(0))
         counts = self.running_sum(counts, [column], _up_to=F.col("count"))
-        sizes = counts.groupBy(*self.keys).agg(F.sum("count").alias("_size")).where(F.col("_size") >= min_rows)
+        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size")).where(F.col("_size") >= min_rows)
         upper_half = lookup(counts, sizes, self.keys, match_nulls=True).where(F.col("_up_to") >= F.col("_size") / 2)
         medians = materialize(upper_half.groupBy(*self.keys).agg(F.min(column).alias(name)))
         return lookup(rows, medians, self.keys, match_nulls=True)
@@ -108,27 +105,36 @@ class _SlicedGroups(Groups):
     def _running(
         self, rows: DataFrame, order: Order, values: Mapping[str, Column], aggregate: Aggregate, combine: Combine
     ) -> DataFrame:
-        order = [*order, _TIE_BREAK]
+        order, carries = [*order, _TIE_BREAK], {name: f"_{name}_carried" for name in values}
         sliced = self._cut(rows, order)
-        carries = {name: f"_{name}_carried" for name in values}
-        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            sliced.groupBy(*self._slices.keys)
-            .agg(*(aggregate(value).alias(carries[name]) for name, value in values.items()))
-            .withColumns({carry: aggregate(carry).over(earlier) for carry in carries.values()})
-        )
-        inner = self._slices._running(sliced, order, values, aggregate, combine)
+        sums = sliced.groupBy(*self._slices.keys).agg(*(aggregate(values[name]).alias(name) for name in values))
+        inner = self._slices._running(self._one_task_per_slice(sliced), order, values, aggregate, combine)
         return (
-            lookup(inner, carried, self._slices.keys, match_nulls=True)
+            self._carry_into(inner, sums, **{carry: aggregate(name) for name, carry in carries.items()})
             .withColumns({name: combine(F.col(name), F.col(carry)) for name, carry in carries.items()})
-            .drop(_SLICE, *carries.values())
+            .drop(*carries.values())
         )
 
     def _cut(self, rows: DataFrame, order: Order) -> DataFrame:
         # Range bounds are sampled anew in each execution, so the slices are written down once.
-        ranged = rows.repartitionByRange(*self.keys, *order)
+        ranged = rows.repartitionByRange(self._slice_count, *self.keys, *order)
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
+    def _one_task_per_slice(self, sliced: DataFrame) -> DataFrame:
+        return sliced.repartitionById(self._slice_count, F.col(_SLICE))
+
+    def _carry_into(self, sliced: DataFrame, summaries: DataFrame, **carries: Column) -> DataFrame:
+        """Give each row the ``carries``, aggregated over the summaries of its group's earlier slices."""
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            summaries.withColumns({name: carry.over(earlier) for name, carry in carries.items()})
+            .withColumn("_continues", F.count("*").over(earlier) > 0)
+            .where("_continues")
+            .select(*self._slices.keys, *carries)
+        )
+        # Only the first group of a slice can continue an earlier one, so this has a row per slice at most.
+        return lookup(sliced, F.broadcast(carried), self._slices.keys, match_nulls=True).drop(_SLICE)
+
 
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Apply ``compute`` to all groups, each in the way that suits its size.
@@ -142,7 +148,10 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame
         return result
     # Stored ids let even copies of one row be cut into slices, the same way on every retry.
     crowded = materialize(crowded.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
-    return result.unionByName(compute(crowded, _SlicedGroups(keys)).drop(_TIE_BREAK))
+    spark = rows.sparkSession
+    most_slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    groups = _SlicedGroups(keys, min(math.ceil(crowded.count() / group_limit(spark)), most_slices))
+    return result.unionByName(compute(crowded, groups).drop(_TIE_BREAK))
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

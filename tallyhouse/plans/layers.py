@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -19,7 +18,7 @@ from tallyhouse.sources.inbox import current_saves
 from tallyhouse.sources.tables import Extracts
 from tallyhouse.storage import schema
 from tallyhouse.storage.schema import Table
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, working_tables
 from tallyhouse.storage.warehouse import Warehouse
 
 # The batch under which a full load is staged.
@@ -86,8 +85,12 @@ def star_dimensions(products: DataFrame, accounts: DataFrame) -> Contents:
 
 def stage_workbooks(warehouse: Warehouse, saves: DataFrame) -> None:
     """Replace staging by the current workbooks, which are unpacked once for all its tables."""
-    typed = materialize(workbooks.typed_rows(current_saves(saves)))
-    warehouse.replace(staging_layer(workbooks.as_extracts(workbooks.accepted_rows(typed))) | workbook_quarantine(typed))
+    with working_tables():
+        stage_typed_rows(warehouse, materialize(workbooks.typed_rows(current_saves(saves))))
+
+
+def stage_typed_rows(warehouse: Warehouse, typed: DataFrame) -> None:
+    warehouse.replace(staging_layer(workbooks.as_extracts(typed)) | workbook_quarantine(typed))
 
 
 def read_staging(warehouse: Warehouse) -> Extracts:
@@ -130,13 +133,13 @@ def build(
         lambda: store_star(warehouse, formulas),
     ]
     stored = _stored_layers(warehouse, run_id) if run_id else 0
-    run_id = run_id or uuid.uuid4().hex
     if not stored:
+        # From here on, the layers no longer belong to any earlier run.
         _record_progress(warehouse, run_id, 0)
-    for step in steps[stored:]:
+    for layer_no, step in enumerate(steps[stored:], start=stored + 1):
         step()
-        stored += 1
-        _record_progress(warehouse, run_id, stored)
+        if run_id:
+            _record_progress(warehouse, run_id, layer_no)
     warehouse.publish(schema.MART)
 
 
@@ -152,7 +155,7 @@ def _stored_layers(warehouse: Warehouse, run_id: str) -> int:
     return progress.stored_layers if progress else 0
 
 
-def _record_progress(warehouse: Warehouse, run_id: str, stored_layers: int) -> None:
+def _record_progress(warehouse: Warehouse, run_id: str | None, stored_layers: int) -> None:
     progress = warehouse.spark.sql("SELECT ? AS run_id, ? AS stored_layers", [run_id, stored_layers])
     warehouse.replace({BUILD_PROGRESS: progress})
 

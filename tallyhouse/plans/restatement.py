@@ -31,6 +31,8 @@ DEFAULT_CUT_OFF = datetime(2023, 10, 1)
 
 def restate_periods(warehouse: Warehouse, periods: set[Period], formulas: Sequence[Formula] = CONVENTIONAL) -> None:
     """Work out ledger and fact of ``periods`` again from staging, leaving other periods unwritten."""
+    if not periods:
+        return
     staged = layers.read_staging(warehouse).where(in_periods(periods))
     books = Books(staged, formulas, warehouse.read(schema.ODS_PRODUCTS), warehouse.read(schema.ODS_ACCOUNTS))
 
@@ -61,8 +63,7 @@ def merge_batch(
     warehouse.replace_partitions(layers.staged_feeds(postings, spend, batch_id))
     staged = warehouse.partitions(schema.STAGED_POSTINGS) + warehouse.partitions(schema.STAGED_SPEND)
     touched = {Period(spec["year"], spec["month"]) for spec in staged if spec["batch_id"] == batch_id}
-    if touched:
-        restate_periods(warehouse, touched, formulas)
+    restate_periods(warehouse, touched, formulas)
     return touched
 
 

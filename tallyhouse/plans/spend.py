@@ -61,7 +61,7 @@ def reallocate_after_product_changes(
     """
     warehouse = open_warehouse(spark, warehouse)
     sales, spend, products = read_allocation_inputs(spark, data_dir)
-    ALLOCATIONS.start(warehouse, allocation.allocate(sales, spend, products))
+    ALLOCATIONS.update(warehouse, 0, allocation.allocate(sales, spend, products))
 
     revised = materialize(apply_revisions(unrevised(products), read_table(spark, data_dir, REVISIONS)))
     brands = materialize(moved_brands(products, revised))

@@ -74,10 +74,14 @@ def is_expected(kinds: tuple[layouts.Layout, ...] = layouts.LAYOUTS) -> Column:
     return F.col("file_name").isin(layouts.sources(kinds))
 
 
+def latest_id(among: Column | bool = True) -> Column:
+    """Aggregate: the ``workbook_id`` of the last save that meets the condition ``among``."""
+    return F.max(F.when(F.lit(among), F.struct(*SAVE_ORDER)))["workbook_id"]
+
+
 def current_ids(saves: DataFrame) -> DataFrame:
     """The ``workbook_id`` of each expected file's latest save. No content is read for this."""
-    latest = F.max(F.struct(*SAVE_ORDER))["workbook_id"].alias("workbook_id")
-    return saves.where(is_expected()).groupBy(*FILE).agg(latest).select("workbook_id")
+    return saves.where(is_expected()).groupBy(*FILE).agg(latest_id().alias("workbook_id")).select("workbook_id")
 
 
 def current_saves(saves: DataFrame) -> DataFrame:

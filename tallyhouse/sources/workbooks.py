@@ -18,6 +18,7 @@ from tallyhouse.lines import SALES_PLACEHOLDER
 from tallyhouse.sources import layouts, xlsx
 from tallyhouse.sources.layouts import COLUMN_TYPES, LAYOUTS, Layout
 from tallyhouse.sources.tables import Extracts
+from tallyhouse.storage.files import count_input_files
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -32,7 +33,8 @@ def sheet_blocks(saves: DataFrame) -> DataFrame:
     ``last_row``, or the ``error`` that made the file unreadable.
     """
     cores = saves.sparkSession.sparkContext.defaultParallelism
-    if len(saves.inputFiles()) < cores:
+    if count_input_files(saves) < cores:
+        # Unpacking is slow per byte, so even an inbox that fits into one task is worth spreading.
         saves = saves.repartition(cores, "workbook_id")
     others = saves.drop("content")
     schema = StructType([*others.schema, StructField("block", from_arrow_type(xlsx.BLOCK))])
@@ -99,8 +101,9 @@ def unreadable_files(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("role") == "unreadable").select("workbook_id", "source", F.col("error").alias("reason"))
 
 
-def as_extracts(accepted: DataFrame) -> Extracts:
+def as_extracts(typed: DataFrame) -> Extracts:
     """Sort the accepted rows of all kinds of workbook into the four inputs of the books."""
+    accepted = accepted_rows(typed)
 
     def rows_of(*kinds: Layout) -> DataFrame:
         return accepted.where(F.col("source").isin(layouts.sources(kinds))).select(*ROW_ORIGIN, *kinds[0].columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,3 +26,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` is read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())

@@ -17,8 +17,9 @@ from tallyhouse.storage.warehouse import Warehouse
 class KeyedTable:
     """A change table: each update is one partition, and a key's rows are those of its latest update.
 
-    Updates are numbered from 0 without gaps, so writing one again after a failure only overwrites
-    it. Every ``snapshot_every`` updates the whole table is written, and reads start from there.
+    Updates are numbered without gaps from 0, which begins afresh. Writing the latest again after a
+    failure only overwrites it. Every ``snapshot_every`` updates the whole table is written, and
+    reads start from there.
     """
 
     def __init__(
@@ -42,10 +43,6 @@ class KeyedTable:
             updates = lookup(updates, latest, latest.columns, "left_semi", match_nulls=True)
         return updates.where(~F.col("removed")).select(*self.columns)
 
-    def start(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Begin afresh, with ``rows`` as update 0."""
-        warehouse.replace({self.table: rows.withColumns({"removed": F.lit(False), "update_no": F.lit(0)})})
-
     def update(self, warehouse: Warehouse, update_no: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Other keys in ``cleared`` lose all their rows."""
         changes = rows.select(*self.columns).withColumn("removed", F.lit(False))
@@ -56,4 +53,5 @@ class KeyedTable:
             before = self.read(warehouse, update_no - 1).withColumn("removed", F.lit(False))
             untouched = lookup(before, changes.select(*self.keys).distinct(), self.keys, "left_anti", match_nulls=True)
             changes = materialize(stack([untouched, changes]))
-        warehouse.replace_partitions({self.table: changes.withColumn("update_no", F.lit(update_no))})
+        write = warehouse.replace_partitions if update_no > 0 else warehouse.replace
+        write({self.table: changes.withColumn("update_no", F.lit(update_no))})

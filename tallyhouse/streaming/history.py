@@ -33,7 +33,8 @@ def stream_product_history(
     """
     job = StreamJob(spark, "product_history", data_dir, warehouse, follow)
     products = materialize(read_products(spark, data_dir))
-    LIVE_HISTORY.update(job.warehouse, 0, first_versions(products))
+    if not job.warehouse.partitions(LIVE_HISTORY.table):
+        LIVE_HISTORY.update(job.warehouse, 0, first_versions(products))
 
     def merge(revisions: DataFrame, batch_id: int) -> None:
         quarantine_revisions(job.warehouse, revisions, batch_id)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stamps import DEFAULT_LOAD_TIME
-from tallyhouse.lines import CONVENTIONAL, Formula, charted_lines
-from tallyhouse.operators.dimensions import require_lines
+from tallyhouse.lines import CONVENTIONAL, Formula
 from tallyhouse.plans import layers
-from tallyhouse.plans.books import read_books
 from tallyhouse.plans.restatement import merge_batch
-from tallyhouse.sources.layouts import BRAND_SPEND, FEEDS
+from tallyhouse.sources.layouts import ACCOUNTS, BRAND_SPEND, FEEDS, PRODUCTS
+from tallyhouse.sources.tables import Extracts, read_sheet
 from tallyhouse.storage import schema
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
@@ -31,20 +30,19 @@ def incremental_refresh(
     """Stage each batch of postings and restate the months it touches; return the stored fact.
 
     No row is too late: after every batch the fact equals a full load of all rows seen so far.
-    Products and accounts are read once, at the start.
+    The first batch builds the warehouse afresh, and its products and accounts apply from then on.
     """
     job = StreamJob(spark, "incremental_refresh", data_dir, warehouse, follow)
-    books = read_books(spark, data_dir)
-    require_lines(books.codes, charted_lines(formulas))
-    ods = layers.ods_products(books.extracts.products, load_time) | layers.ods_accounts(books.extracts.accounts)
-    star = layers.star_dimensions(ods[schema.ODS_PRODUCTS], books.accounts)
-    job.warehouse.replace(layers.staged_sheets(books.extracts) | ods | star)
-    job.warehouse.publish(schema.MART)
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         is_spend = F.col("source") == BRAND_SPEND.source
-        staged_as = layers.FULL_LOAD + 1 + batch_id
-        merge_batch(job.warehouse, rows.where(~is_spend), rows.where(is_spend), staged_as, formulas)
+        postings, spend = rows.where(~is_spend), rows.where(is_spend)
+        if batch_id == layers.FULL_LOAD:
+            products, accounts = (read_sheet(spark, data_dir, sheet) for sheet in (PRODUCTS, ACCOUNTS))
+            layers.build(job.warehouse, Extracts(postings, spend, products, accounts), load_time, formulas)
+        else:
+            merge_batch(job.warehouse, postings, spend, batch_id, formulas)
+            job.warehouse.publish(schema.MART)
 
     job.run(job.feeds(*FEEDS), merge)
     return job.warehouse.read(schema.FACT)

@@ -67,7 +67,7 @@ class StreamJob:
     def _files_per_batch(self, table: str, path: str) -> int:
         if self._follow:
             return MAX_FILES_PER_BATCH
-        arrived = len(self.spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+        arrived = files.count_input_files(self.spark.read.schema(SCHEMAS[table]).parquet(path))
         return min(max(math.ceil(arrived / self._backlog_batches), 1), MAX_FILES_PER_BATCH)
 
     def _split(self, table: str, path: str) -> str:

@@ -23,7 +23,7 @@ from tallyhouse.plans import layers
 from tallyhouse.plans.books import Books
 from tallyhouse.plans.restatement import restate_periods
 from tallyhouse.sources import layouts, workbooks
-from tallyhouse.sources.inbox import collect_saves, current_ids, has_inbox_table
+from tallyhouse.sources.inbox import FILE, collect_saves, has_inbox_table, is_expected, latest_id
 from tallyhouse.sources.tables import WORKBOOKS, Extracts
 from tallyhouse.storage import schema
 from tallyhouse.storage.schema import Table
@@ -88,7 +88,7 @@ def refresh_from_workbooks(
             with working_tables():
                 collect_and_drain()
 
-    _require_chart(warehouse, formulas)
+    require_lines(Books(layers.read_staging(warehouse)).codes, charted_lines(formulas))
     warehouse.publish(schema.MART)
     return warehouse.read(schema.MART)
 
@@ -106,36 +106,25 @@ def merge_saves(
     """
     current, changed = _log_saves(warehouse, saves, batch_id)
     scope = workbooks.accepted_rows(changed).select("source", *PERIOD).distinct().collect()
-    feeds = layouts.sources(layouts.FEEDS)
-    periods = {Period(row.year, row.month) for row in scope if row.source in feeds}
-    master_data_changed = any(row.source not in feeds for row in scope)
-
-    extracts = workbooks.as_extracts(workbooks.accepted_rows(current))
-    sheets = layers.staged_sheets(extracts) if master_data_changed else {}
-    warehouse.replace(layers.workbook_quarantine(current) | sheets)
-    without_postings = _restage_periods(warehouse, extracts, periods)
-
-    _require_chart(warehouse, formulas)
-    if master_data_changed:
+    if any(row.source not in layouts.sources(layouts.FEEDS) for row in scope):
+        layers.stage_typed_rows(warehouse, current)
         layers.store_ods(warehouse, load_time)
         layers.store_star(warehouse, formulas)
-    elif periods:
-        restate_periods(warehouse, periods, formulas)
-        warehouse.empty_periods(schema.ODS_LEDGER, without_postings)
-        warehouse.empty_periods(schema.FACT, without_postings)
-    warehouse.publish(schema.MART)
+        warehouse.publish(schema.MART)
+    else:
+        warehouse.replace(layers.workbook_quarantine(current))
+        _restate(warehouse, workbooks.as_extracts(current), {Period(row.year, row.month) for row in scope}, formulas)
 
 
 def _log_saves(warehouse: Warehouse, saves: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Log the batch; return the rows of all current saves, and of those that began or ceased to be."""
     batch = F.lit(batch_id)
     warehouse.replace_partitions({SAVE_LOG: saves.withColumn("batch_id", batch)})
-    logged = warehouse.read(SAVE_LOG)
-    now = current_ids(logged).withColumn("is_current", F.lit(True))
-    before = current_ids(logged.where(F.col("batch_id") < batch)).withColumn("was_current", F.lit(True))
-    standing = materialize(now.join(before, "workbook_id", "full").fillna(False))
-    current = standing.where("is_current")
-    changed = standing.where(F.col("is_current") != F.col("was_current"))
+    files = warehouse.read(SAVE_LOG).where(is_expected()).groupBy(*FILE)
+    files = materialize(files.agg(latest_id().alias("now"), latest_id(F.col("batch_id") < batch).alias("before")))
+    current = files.select(F.col("now").alias("workbook_id"))
+    resaved = files.where(~F.col("now").eqNullSafe(F.col("before")))
+    changed = resaved.select(F.explode(F.array("now", "before")).alias("workbook_id"))
 
     unpacked = workbooks.typed_rows(saves.join(current, "workbook_id", "left_semi"))
     warehouse.replace_partitions({ROW_LOG: unpacked.withColumn("batch_id", batch)})
@@ -143,16 +132,12 @@ def _log_saves(warehouse: Warehouse, saves: DataFrame, batch_id: int) -> tuple[D
     return rows.join(current, "workbook_id", "left_semi"), rows.join(changed, "workbook_id", "left_semi")
 
 
-def _restage_periods(warehouse: Warehouse, extracts: Extracts, periods: set[Period]) -> set[Period]:
-    """Replace the staged feeds of ``periods``; return those that are left without postings."""
+def _restate(warehouse: Warehouse, extracts: Extracts, periods: set[Period], formulas: Sequence[Formula]) -> None:
+    """Replace ``periods`` in every layer. Unlike a late delivery, a new save can leave one empty."""
     touched = extracts.where(in_periods(periods))
-    staged = layers.staged_feeds(touched.postings, touched.spend)
-    warehouse.replace_partitions(staged)
-    emptied = {table: periods - periods_of(rows) for table, rows in staged.items()}
-    for table in staged:
-        warehouse.empty_periods(table, emptied[table])
-    return emptied[schema.STAGED_POSTINGS]
-
-
-def _require_chart(warehouse: Warehouse, formulas: Sequence[Formula]) -> None:
-    require_lines(Books(layers.read_staging(warehouse)).codes, charted_lines(formulas))
+    warehouse.replace_partitions(layers.staged_feeds(touched.postings, touched.spend))
+    warehouse.empty_periods(schema.STAGED_SPEND, periods - periods_of(touched.spend))
+    without_postings = periods - periods_of(touched.postings)
+    for table in (schema.STAGED_POSTINGS, schema.ODS_LEDGER, schema.FACT):
+        warehouse.empty_periods(table, without_postings)
+    restate_periods(warehouse, periods, formulas)

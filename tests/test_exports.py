@@ -28,7 +28,7 @@ def test_csv_keeps_every_text_and_replaces_the_last_export(spark, tmp_path):
 
 
 def test_a_second_database_export_leaves_the_same_rows(spark, awkward_dir, warehouse):
-    database = Database(open_database(spark, None).url, connections=3)
+    database = Database(open_database(spark, None).url, writers=3)
     for _ in range(2):
         export_star_to_database(spark, awkward_dir, database, warehouse)
     for table in schema.STAR:

@@ -51,7 +51,7 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, at_scale):
     numbered = per_group(copies, ["key"], lambda rows, groups: groups.running_sum(rows, ["value"], place=F.lit(1)))
     places, tasks = zip(*numbered.select("place", F.spark_partition_id()).collect())
     assert sorted(places) == list(range(1, 4001))
-    assert max(Counter(tasks).values()) < 2400
+    assert max(Counter(tasks).values()) < 800
 
 
 @pytest.mark.parametrize(("match_nulls", "found"), [(False, None), (True, "for null")])
