@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from decimal import Decimal
 
 from tallyhouse import lines
@@ -39,7 +39,7 @@ _OPTIONS = {
     "database": {"metavar": "URL", "help": "the JDBC address to export to"},
     "follow": {"action": "store_true", "help": "keep running, and look for new files each minute"},
     "run_id": {"help": "names this build; give the name of one that stopped to resume it"},
-    "load_time": {"type": datetime.fromisoformat, "help": "from when products are valid"},
+    "load_time": {"type": datetime.fromisoformat, "help": "from when products are valid; by default now, in UTC"},
     "cut_off": {"type": datetime.fromisoformat, "help": "deliveries from this moment on are the late ones"},
     "formulas": {"type": preset, "help": " or ".join(lines.PRESETS)},
     "line": {"type": posted_line, "help": "the label of a posted line"},
@@ -56,6 +56,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job of the profit-and-loss warehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -76,6 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, output = JOBS[options.pop("job")], options.pop("output")
+    if "load_time" in inspect.signature(job).parameters:
+        options.setdefault("load_time", datetime.now(timezone.utc).replace(tzinfo=None))
     spark = create_session(options.pop("master"), dict(options.pop("conf")))
     result = job(spark, **options)
     if output:

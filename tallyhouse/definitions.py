@@ -29,6 +29,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_definition(job: str) -> bool:
+    """Whether SQL states the job's result; it can't for workbooks, sketches and models."""
     return _RESULTS.get(job, job) in _files()
 
 

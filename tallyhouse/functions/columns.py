@@ -22,6 +22,7 @@ def all_filled(*names: str) -> Column:
 
 
 def add_up(terms: Iterable[Column]) -> Column:
+    """The sum of the expressions within each row; null if any of them is."""
     return reduce(operator.add, terms)
 
 

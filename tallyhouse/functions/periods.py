@@ -48,14 +48,17 @@ def period_number(year: ColumnOrName = "year", month: ColumnOrName = "month") ->
 
 
 def year_of(number: ColumnOrName) -> Column:
+    """The year of a :func:`period_number`."""
     return F.floor(as_column(number) / 12).cast("int")
 
 
 def month_of(number: ColumnOrName) -> Column:
+    """The month, 1 to 12, of a :func:`period_number`."""
     return (as_column(number) % 12 + 1).cast("int")
 
 
 def first_day_of(number: ColumnOrName) -> Column:
+    """The date on which a :func:`period_number` starts."""
     return F.make_date(year_of(number), month_of(number), F.lit(1))
 
 

@@ -14,7 +14,8 @@ VALID_FROM, VALID_TO = "st_date_portfolio", "end_date_portfolio"
 # The end stamp of a version that is still in force.
 OPEN_END = datetime(9999, 1, 1, 1, 1, 24)
 
-# The start stamp of jobs that are given no load time. It is fixed so that reruns agree.
+# The start stamp of jobs that are called without a load time. It is fixed so that reruns agree;
+# the command line passes the current time instead.
 DEFAULT_LOAD_TIME = datetime(2024, 8, 1)
 
 

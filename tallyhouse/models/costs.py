@@ -35,6 +35,7 @@ def sku_cost_segments(spark: SparkSession, data_dir: str, segments: int = 4) ->
 
 
 def cost_segments(line_totals: DataFrame, segments: int) -> DataFrame:
+    """Each SKU's five rates over its fully costed months, limited to 0 to 1, and their k-means cluster."""
     rates = [F.greatest(F.lit(0.0), F.least(F.lit(1.0), ratio(F.sum(cost), F.sum("gross_sales")))) for cost in _COSTS]
     skus = materialize(_fully_costed(line_totals).groupBy("sku_code").agg(*rates).toDF("sku_code", *_RATES))
     return skus.withColumn("segment", cluster_numbers(skus, _RATES, segments))

@@ -66,7 +66,8 @@ def forecast(monthly: DataFrame, products: DataFrame, start: Period) -> DataFram
     variance = _weighted_mean(x * x) - _weighted_mean(x) ** 2
     slope = covariance / (variance + F.try_divide(F.lit(_TREND_PENALTY), F.sum("weight")))
     is_recent = x.between(1 - HORIZON, 0)
-    fits = points.groupBy("sku_code", "sine", "cosine").agg(
+    fits = points.groupBy("sku_code").agg(
+        *(F.max(name).alias(name) for name in ("sine", "cosine")),
         slope.alias("slope"),
         (_weighted_mean(y) - slope * _weighted_mean(x)).alias("level"),
         F.bool_or(is_recent).alias("is_selling"),

@@ -41,7 +41,9 @@ def match_spend(sales: DataFrame, spend: DataFrame, products: DataFrame) -> Data
 def allocate(sales: DataFrame, spend: DataFrame, products: DataFrame) -> DataFrame:
     """One ledger entry per spend row and sale of its brand-month, each rounded to cents.
 
-    Months whose sales net to 0 give none; see :func:`unallocated`.
+    Because each entry is rounded, their totals can't be had from totals of sales; a brand-month
+    has few spend rows, so the entries grow with the sales. Months whose sales net to 0 give none;
+    see :func:`unallocated`.
     """
     matched = match_spend(sales, spend, products).where(F.col("brand_total") != 0)
     amount = prorate("amount", "sales", "brand_total").try_cast(AMOUNT)

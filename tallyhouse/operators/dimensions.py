@@ -45,6 +45,7 @@ def with_validity(products: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def with_text_stamps(products: DataFrame) -> DataFrame:
+    """Turn the validity stamps into text, as jobs return them."""
     return products.withColumns({name: stamp_text(name) for name in (VALID_FROM, VALID_TO)})
 
 
@@ -64,6 +65,7 @@ def first_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def with_first_of_line(accounts: DataFrame) -> DataFrame:
+    """Mark the accounts of :func:`first_accounts`."""
     firsts = first_accounts(accounts).select("gl_code_sap", F.lit(True).alias("first_of_line"))
     return accounts.join(firsts, "gl_code_sap", "left").fillna({"first_of_line": False})
 

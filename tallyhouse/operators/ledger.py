@@ -17,6 +17,7 @@ BRAND_MONTH = ("short_brand", *PERIOD)
 
 
 def is_sale() -> Column:
+    """True for rows of the sales feed. Only these attract spend, whatever account other rows are on."""
     return F.col("source") == layouts.SALES.source
 
 

@@ -14,6 +14,7 @@ from tallyhouse.operators.star import with_brand
 
 
 def over_time(*keys: str) -> WindowSpec:
+    """A window over each key's months, in order."""
     return Window.partitionBy(*keys).orderBy("period")
 
 
@@ -28,6 +29,7 @@ def monthly_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def monthly_brand_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per brand and valid period. SKUs are totalled before they are looked up."""
     return monthly_totals(with_brand(monthly_totals(sales, ["sku_code"]), products), ["short_brand"])
 
 

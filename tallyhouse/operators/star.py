@@ -11,6 +11,7 @@ from tallyhouse.sources.layouts import LEVELS
 
 
 def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add every attribute of the row's product."""
     return lookup(rows, products, ["sku_code"])
 
 
@@ -20,6 +21,7 @@ def with_brand(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the three levels of the row's account."""
     return lookup(rows, accounts.select("gl_code_sap", *LEVELS), ["gl_code_sap"])
 
 
@@ -29,8 +31,10 @@ def with_line(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add ``half_year`` and ``quarter``."""
     return lookup(rows, calendar_dimension(rows.sparkSession), ["month"])
 
 
 def with_dimensions(rows: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the attributes of all three dimensions, in the column order of the mart."""
     return with_calendar(with_accounts(with_products(rows, products), accounts))

@@ -111,6 +111,7 @@ class Books:
 
 
 def read_books(spark: SparkSession, data_dir: str, formulas: Sequence[Formula] = lines.CONVENTIONAL) -> Books:
+    """The books of the typed tables in ``data_dir``."""
     return Books(read_extracts(spark, data_dir), formulas)
 
 
@@ -120,16 +121,20 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales feed with SKUs."""
     return with_sku_numbers(read_feeds(spark, data_dir, layouts.SALES))
 
 
 def read_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand spend feed."""
     return read_feeds(spark, data_dir, layouts.BRAND_SPEND)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension, without stamps."""
     return dimensions.product_dimension(read_sheet(spark, data_dir, layouts.PRODUCTS))
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account dimension."""
     return dimensions.account_dimension(read_sheet(spark, data_dir, layouts.ACCOUNTS))

@@ -26,23 +26,24 @@ FULL_LOAD = 0
 
 BUILD_PROGRESS = Table("control", "build_progress", {"run_id": "string", "stored_layers": "int"})
 
+# The rows that some tables should hold, to be written together.
 Contents = dict[Table, DataFrame]
 
 
 def staged_feeds(postings: DataFrame, spend: DataFrame, batch_id: int = FULL_LOAD) -> Contents:
+    """One batch of the two staging tables that have periods."""
     feeds = {schema.STAGED_POSTINGS: postings, schema.STAGED_SPEND: spend}
     return {table: _with_origin(rows).withColumn("batch_id", F.lit(batch_id)) for table, rows in feeds.items()}
 
 
-def staged_sheets(extracts: Extracts) -> Contents:
-    return {schema.STAGED_PRODUCTS: extracts.products, schema.STAGED_ACCOUNTS: extracts.accounts}
-
-
 def staging_layer(extracts: Extracts) -> Contents:
-    return staged_feeds(extracts.postings, extracts.spend) | staged_sheets(extracts)
+    """The four extracts as they were delivered."""
+    sheets = {schema.STAGED_PRODUCTS: extracts.products, schema.STAGED_ACCOUNTS: extracts.accounts}
+    return staged_feeds(extracts.postings, extracts.spend) | sheets
 
 
 def workbook_quarantine(typed: DataFrame) -> Contents:
+    """The cells and files that are kept out of staging."""
     return {
         schema.REJECTED_CELLS: workbooks.rejected_cells(typed),
         schema.UNREADABLE_FILES: workbooks.unreadable_files(typed),
@@ -50,6 +51,7 @@ def workbook_quarantine(typed: DataFrame) -> Contents:
 
 
 def ods_products(sheet: DataFrame, load_time: datetime) -> Contents:
+    """The product sheet, divided into the dimension and its quarantine."""
     return {
         schema.ODS_PRODUCTS: dimensions.with_validity(dimensions.product_dimension(sheet), load_time),
         schema.REJECTED_PRODUCTS: dimensions.rejected_products(sheet),
@@ -57,29 +59,27 @@ def ods_products(sheet: DataFrame, load_time: datetime) -> Contents:
 
 
 def ods_accounts(sheet: DataFrame) -> Contents:
+    """The chart of accounts, divided into the dimension and its quarantine."""
     return {
         schema.ODS_ACCOUNTS: dimensions.with_first_of_line(dimensions.account_dimension(sheet)),
         schema.REJECTED_ACCOUNTS: dimensions.rejected_accounts(sheet),
     }
 
 
-def ods_entries(books: Books) -> Contents:
-    return {schema.ODS_LEDGER: books.ledger, schema.UNALLOCATED_SPEND: _with_origin(books.unallocated)}
-
-
 def ods_layer(extracts: Extracts, load_time: datetime) -> Contents:
-    return ods_entries(Books(extracts)) | ods_products(extracts.products, load_time) | ods_accounts(extracts.accounts)
+    """The clean ledger, the spend that is missing from it, and the master data."""
+    books = Books(extracts)
+    entries = {schema.ODS_LEDGER: books.ledger, schema.UNALLOCATED_SPEND: _with_origin(books.unallocated)}
+    return entries | ods_products(extracts.products, load_time) | ods_accounts(extracts.accounts)
 
 
 def star_layer(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> Contents:
-    return {schema.FACT: fact} | star_dimensions(products, accounts)
-
-
-def star_dimensions(products: DataFrame, accounts: DataFrame) -> Contents:
+    """The fact and its three dimensions."""
     return {
+        schema.FACT: fact,
         schema.DIM_PRODUCTS: products,
         schema.DIM_ACCOUNTS: accounts,
-        schema.DIM_CALENDAR: dimensions.calendar_dimension(products.sparkSession),
+        schema.DIM_CALENDAR: dimensions.calendar_dimension(fact.sparkSession),
     }
 
 
@@ -90,10 +90,12 @@ def stage_workbooks(warehouse: Warehouse, saves: DataFrame) -> None:
 
 
 def stage_typed_rows(warehouse: Warehouse, typed: DataFrame) -> None:
+    """Replace staging and its quarantine by workbook rows that are already unpacked."""
     warehouse.replace(staging_layer(workbooks.as_extracts(typed)) | workbook_quarantine(typed))
 
 
 def read_staging(warehouse: Warehouse) -> Extracts:
+    """The stored extracts, of all batches together."""
     return Extracts(
         postings=warehouse.read(schema.STAGED_POSTINGS),
         spend=warehouse.read(schema.STAGED_SPEND),

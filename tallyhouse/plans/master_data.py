@@ -50,6 +50,7 @@ def dim_accounts(spark: SparkSession, data_dir: str, warehouse: Warehouse | str
 
 
 def quarantine_revisions(warehouse: Warehouse, revisions: DataFrame, batch_id: int = layers.FULL_LOAD) -> None:
+    """Set aside a batch's revisions that name no SKU."""
     rejected = rejected_revisions(revisions).withColumn("batch_id", F.lit(batch_id))
     warehouse.replace_partitions({schema.REJECTED_REVISIONS: rejected})
 

@@ -39,11 +39,11 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_deliveries(feeds: DataFrame) -> DataFrame:
     """Deliveries with the same rows as an earlier one of their feed.
 
-    A delivery is summed up by its row count, its total and three sums of 64-bit row hashes. Sums
+    A delivery is summed up by its row count, its total and two sums of 64-bit row hashes. Sums
     ignore order and combine before the shuffle, so only one short row per delivery is moved.
     """
     content = [name for name in feeds.columns if name not in ("source", *_ARRIVAL)]
-    sums = [F.sum(_row_hash(content, seed).cast("decimal(20,0)")) for seed in range(3)]
+    sums = [F.sum(_row_hash(content, seed).cast("decimal(20,0)")) for seed in range(2)]
     deliveries = feeds.groupBy("source", "delivery_id").agg(
         *count_and_total(), F.concat_ws(" ", *sums).alias("fingerprint"), F.min("arrived_at").alias("arrived_at")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled
-from tallyhouse.functions.money import TOTAL, from_cents, to_cents, total
+from tallyhouse.functions.money import TOTAL, from_cents, to_cents, total, whole_multiples
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.plans.books import read_postings
 from tallyhouse.plans.profit import extract_ledger
@@ -62,7 +62,7 @@ def monetary_unit_sample(postings: DataFrame, first_point: Decimal, interval: De
         return deliveries.running_sum(rows, ["is_posting", *_AUDIT_ORDER], running_total=size)
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + (interval - first_point), F.lit(interval))
+        return whole_multiples(amount + (interval - first_point), interval)
 
     rows = postings.where(F.col("amount") != 0).select(*delivery, *_AUDIT_ORDER, F.abs("amount").alias("size"))
     deliveries = materialize(rows.groupBy(*delivery).agg(total("size").alias("size")))

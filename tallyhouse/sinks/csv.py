@@ -28,6 +28,7 @@ def write_csv(rows: DataFrame, path: str, folder_by: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_csv` wrote. A line that doesn't fit ``schema`` is an error."""
     # Empty fields are null in any case. Naming a text that never occurs keeps "" from being null too.
     reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     return reader.csv(path).select(*schema.names)

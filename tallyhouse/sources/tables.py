@@ -52,6 +52,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table under its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
@@ -80,10 +81,12 @@ def stack_feeds(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: Layout) -> DataFrame:
+    """The rows of the given feeds, unchanged but for their tags."""
     return stack_feeds({feed: read_table(spark, data_dir, feed.table) for feed in feeds})
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
+    """All eight sheet tables."""
     return Extracts(
         postings=read_feeds(spark, data_dir, *layouts.LEDGER_FEEDS),
         spend=read_feeds(spark, data_dir, layouts.BRAND_SPEND),

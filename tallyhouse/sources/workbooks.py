@@ -88,6 +88,7 @@ def is_accepted() -> Column:
 
 
 def accepted_rows(typed: DataFrame) -> DataFrame:
+    """The data rows without defects."""
     return typed.where(is_accepted()).select(*ROW_ORIGIN, *COLUMN_TYPES)
 
 
@@ -98,6 +99,7 @@ def rejected_cells(typed: DataFrame) -> DataFrame:
 
 
 def unreadable_files(typed: DataFrame) -> DataFrame:
+    """One row per file that is no readable workbook, with the error."""
     return typed.where(F.col("role") == "unreadable").select("workbook_id", "source", F.col("error").alias("reason"))
 
 
@@ -117,6 +119,7 @@ def as_extracts(typed: DataFrame) -> Extracts:
 
 
 def cell_values(cells: str) -> Column:
+    """The values of a row's non-empty cells, as an array."""
     return F.map_values(cells)["value"]
 
 

@@ -33,6 +33,7 @@ class Warehouse:
         self._created: set[Table | str] = set()
 
     def name(self, relation: Table | View) -> str:
+        """The qualified name in the catalog, for use in SQL."""
         return f"`{self.prefix}{relation.layer}`.`{relation.name}`"
 
     def path(self, table: Table) -> str:
@@ -47,6 +48,7 @@ class Warehouse:
                 self._created.add(table)
 
     def read(self, relation: Table | View) -> DataFrame:
+        """The stored rows, with columns in their declared order. A table never written is empty."""
         if isinstance(relation, View):
             return self.spark.table(self.name(relation))
         self.create(relation)
@@ -84,6 +86,7 @@ class Warehouse:
         side_by_side(self.spark, empty, stale)
 
     def publish(self, view: View) -> None:
+        """Create or replace a view. It holds no rows, so it follows later loads of its tables."""
         self.create(*view.tables.values())
         self._create_layer(view.layer)
         query = view.query.format(**{alias: self.name(table) for alias, table in view.tables.items()})
@@ -133,7 +136,7 @@ def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Wa
     """The given warehouse, the one at the given location, or else a new one in the shared folder."""
     if warehouse is None:
         return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
-    return Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse
+    return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, str(warehouse))
 
 
 def _spelt(partition: Mapping[str, int | None], null: str) -> list[str]:
