@@ -52,6 +52,7 @@ def fit_marketing_mix(sales: pa.Table, spend: pa.Table) -> pa.Table:
     budget = np.bincount(channel, amounts)
     age = months[:, None] - spend["period"].to_numpy()[None, :]
     by_channel = np.eye(len(channels))[channel] * amounts[:, None]
+    lingering = {share: np.where(age >= 0, share ** np.maximum(age, 0), 0) @ by_channel for share in _RETENTIONS}
 
     angle = months % 12 * np.pi / 6
     basis = np.column_stack([np.ones(len(months)), months - months.mean(), np.sin(angle), np.cos(angle)])
@@ -60,8 +61,7 @@ def fit_marketing_mix(sales: pa.Table, spend: pa.Table) -> pa.Table:
 
     def exposure(retention: float, half_saturation: float, scale: float = 1.0) -> np.ndarray:
         """Months by channels; weighted by budget, so that equal effects mean equal returns."""
-        lingering = np.where(age >= 0, retention ** np.maximum(age, 0), 0) @ by_channel
-        pressure = scale * lingering * (1 - retention) * len(months) / budget
+        pressure = scale * lingering[retention] * (1 - retention) * len(months) / budget
         return pressure / (pressure + half_saturation) * budget / budget.sum()
 
     shapes = list(itertools.product(_RETENTIONS, _HALF_SATURATIONS))
