@@ -34,6 +34,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyhouse-{purpose}-{uuid.uuid4().hex}"
 
 
+def working_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that is removed when the enclosing :func:`working_tables` block, or the application, ends."""
+    parent = scratch_path(spark, purpose)
+    file_system, folder = files.resolve(spark, parent)
+    file_system.mkdirs(folder)
+    made_in_block = _MADE_IN_BLOCK.get()
+    if made_in_block is None:
+        file_system.deleteOnExit(folder)
+    else:
+        made_in_block.append((file_system, folder))
+    return f"{parent}/{purpose}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new working table in the shared folder, and read them from there.
 
@@ -41,14 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     until the enclosing :func:`working_tables` block ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = working_path(spark, "rows")
     rows.write.mode("errorifexists").parquet(path)
-    file_system, table = files.resolve(spark, path)
-    made_in_block = _MADE_IN_BLOCK.get()
-    if made_in_block is None:
-        file_system.deleteOnExit(table)
-    else:
-        made_in_block.append((file_system, table))
     return spark.read.schema(rows.schema).parquet(path)
 
 
