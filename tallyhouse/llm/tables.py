@@ -28,8 +28,9 @@ def fingerprint(*values: ColumnOrName) -> Column:
 
     Results are keyed by content rather than by id, so ids may be null or repeat.
     """
-    digests = [F.unhex(F.md5(utf8(as_column(value).cast("string")))) for value in values]
-    return digests[0] if len(digests) == 1 else F.unhex(F.md5(F.concat(*digests)))
+    if len(values) > 1:
+        return fingerprint(F.concat(*map(fingerprint, values)))
+    return F.substring(F.unhex(F.sha2(utf8(as_column(values[0]).cast("string")), 256)), 1, 16)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -57,13 +58,13 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def extend(docs: DataFrame, result: Column, outputs: Outputs | None = None) -> DataFrame:
     """Add the fields of the struct ``result`` to ``docs``, or else the columns that ``outputs`` makes of it."""
-    name = _spare_name(docs, "_result")
+    name = spare_name(docs, "_result")
     return _unpack(docs.withColumn(name, result), name, outputs)
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame, outputs: Outputs | None = None) -> DataFrame:
     """Like :func:`extend`, with the one row of ``results`` whose ``key`` column matches; null if there is none."""
-    key_name, name = _spare_name(docs, "_key"), _spare_name(docs, "_result")
+    key_name, name = spare_name(docs, "_key"), spare_name(docs, "_result")
     packed = results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(name))
     return _unpack(lookup(docs.withColumn(key_name, key), packed, [key_name]).drop(key_name), name, outputs)
 
@@ -75,9 +76,12 @@ def without_lines(text: ColumnOrName, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    # The outer transform only gives the lines a name, so that the text is split once and not once a line.
-    shortened = F.transform(F.array(F.split(text, "\n")), others)[0]
-    return F.when(numbers.isNull(), as_column(text)).otherwise(shortened)
+    return F.when(numbers.isNull(), as_column(text)).otherwise(once(F.split(text, "\n"), others))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once even if ``use`` names it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _unpack(rows: DataFrame, name: str, outputs: Outputs | None) -> DataFrame:
@@ -86,7 +90,8 @@ def _unpack(rows: DataFrame, name: str, outputs: Outputs | None) -> DataFrame:
     return rows.withColumns(dict(columns)).drop(name)
 
 
-def _spare_name(docs: DataFrame, name: str) -> str:
+def spare_name(docs: DataFrame, name: str) -> str:
+    """A name for a working column that is not part of any column's name."""
     while any(name in column.lower() for column in docs.columns):
         name += "_"
     return name
