@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import per_batch
 from tallyhouse.llm.bpe import Tokenizer, decoded_text, encode_texts
+from tallyhouse.llm.capture_index import index_captures
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.lattice import PieceVocabulary
 from tallyhouse.llm.likelihood import fit_model, score_texts
+from tallyhouse.llm.line_dedup import drop_repeated_lines
+from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.quality import MEASURES, apply_quality_rules
+from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.style_tree import extract_main_text
+from tallyhouse.llm.tables import utf8
+from tallyhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from tallyhouse.sources.tables import table_path
+from tallyhouse.storage.scratch import working_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -47,6 +55,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *MEASURES, "base_failed", "kept", "n_lines_removed", "depleted")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of them that is kept."""
+    docs = find_near_duplicates(read_corpus_table(spark, data_dir))
+    return docs.selectExpr("doc_id", "class_id", "class_size", "doc_id <=> class_id AS kept")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the archives back, and give each record its place in the index of captures."""
+    folder = working_path(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(index_captures(read_archives(spark, folder, payloads=False)))
+    stored_as = ["payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return records.select("page_id", *stored_as, "url_key", "captured_at", "capture_number")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    size = F.length(utf8("text")).cast("bigint")
+    removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and its longest match in words."""
     docs = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -73,5 +109,16 @@ def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    return drop_repeated_lines(read_corpus_table(spark, data_dir)).select("doc_id", "text", "n_lines_removed")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the template of its site."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def _digest_ids(id_lists: pa.ListArray) -> list[list[str]]:
     return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]]
