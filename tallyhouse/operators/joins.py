@@ -26,5 +26,8 @@ def lookup(
     equals = "<=>" if match_nulls else "="
     seed = zlib.crc32(" ".join([how, *table.columns]).encode())
     conditions = [f"{key} {equals} {other}" for key, other in theirs.items()]
-    conditions.append(f"hash({seed}, {', '.join(theirs)}) = hash({seed}, {', '.join(theirs.values())})")
+    # Equal values of different types hash differently. "if" gives both keys one type, and is then optimised away.
+    ours = ", ".join(f"if(true, {key}, {other})" for key, other in theirs.items())
+    others = ", ".join(f"if(true, {other}, {key})" for key, other in theirs.items())
+    conditions.append(f"hash({seed}, {ours}) = hash({seed}, {others})")
     return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how).drop(*theirs.values())

@@ -75,3 +75,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 def test_a_key_must_be_filled_and_unique(spark, keys, problem):
     with pytest.raises(ConstraintError, match=problem):
         require_key(spark.createDataFrame(pa.table({"key": keys})), "key")
+
+
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("bigint", "int"), ("decimal(9,1)", "decimal(30,2)")])
+def test_lookup_matches_keys_of_different_types(spark, at_scale, kinds):
+    rows, table = (spark.range(100).select(F.col("id").cast(kind)) for kind in kinds)
+    assert lookup(rows, table, ["id"], "inner").count() == 100
