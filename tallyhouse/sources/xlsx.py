@@ -10,7 +10,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -34,17 +33,6 @@ BLOCK = pa.struct(
     ]
 )
 
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 # Characters that XML can't hold are saved as _xHHHH_. Surrogates are no characters and stay as they are.
 _ESCAPED = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -82,7 +70,10 @@ def read_first_sheet(content: bytes) -> Sheet:
 def _blocks(content: bytes) -> Iterator[dict]:
     try:
         sheet = read_first_sheet(content)
-    except _DAMAGE as damage:
+    except MemoryError:
+        raise
+    except Exception as damage:
+        # Each decompressor and parser has errors of its own, and all of them mean the same here.
         yield {"block_no": 0, "error": ascii(damage), "rows": []}
         return
     rows = list(sheet.items())

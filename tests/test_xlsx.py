@@ -1,5 +1,7 @@
 """Unpacking the file format. The damaged files here are made up for the tests."""
 
+import io
+import zipfile
 from collections import Counter
 
 import pytest
@@ -57,11 +59,25 @@ def test_stored_forms(stored, expected):
     assert read_first_sheet(workbook([[stored]])) == ({1: {1: expected}} if expected else {})
 
 
+def broken_lzma(content: bytes) -> bytes:
+    """The file packed with LZMA, and the start of every part's stream overwritten."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name))
+    damaged = bytearray(packed.getvalue())
+    for part in target.infolist():
+        stream = part.header_offset + 30 + len(part.filename) + 9
+        damaged[stream : stream + 8] = b"\xff" * 8
+    return bytes(damaged)
+
+
 def test_damaged_files_give_no_cells_and_long_sheets_give_all(spark, tmp_path):
     numbers = range(1, 17 * BLOCK_ROWS)
     sound = workbook([[number] for number in numbers])
     breaks = [Raw("n", "<v>"), Raw("s", "<v>99</v>"), Raw("n", "<v>x</v>"), Raw("n", "<v>1E+999999</v>")]
-    damaged = [b"", b"plain text", sound[:-40], *(workbook([["fine so far"], [cell]]) for cell in breaks)]
+    damaged = [b"", b"plain text", sound[:-40], broken_lzma(sound)]
+    damaged += [workbook([["fine so far"], [cell]]) for cell in breaks]
     saves = [save(workbook_id, SALES, content) for workbook_id, content in enumerate([sound, *damaged, workbook([])])]
     cells = rows_of(xlsx_scan(spark, write_tables(tmp_path, workbooks=saves)))
     assert cells == Counter((0, number, 1, "number", str(number)) for number in numbers)
