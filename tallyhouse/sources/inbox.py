@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stamps import stamp
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.sources import layouts
-from tallyhouse.sources.tables import WORKBOOKS, read_table, table_path
+from tallyhouse.sources.tables import WORKBOOKS, read_table, stack, table_path
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import materialize
 
@@ -18,6 +20,10 @@ FILE = ("folder", "file_name")
 SAVE_ORDER = ("modified_at", "workbook_id")
 SAVE_COLUMNS = ("workbook_id", *FILE, "modified_at")
 
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
+_HIDDEN_FROM_SPARK = r"^[._]|\._COPYING_$"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def has_inbox_table(spark: SparkSession, location: str) -> bool:
     return files.exists(spark, table_path(location, WORKBOOKS))
@@ -34,17 +40,17 @@ def read_folder_tree(spark: SparkSession, root: str, known: DataFrame | None = N
     """The files below ``root`` as inbox rows, numbered by save time and path.
 
     Saves that ``known`` already has are left out, and the numbers carry on from its highest.
-    Spark lists neither empty files nor those whose names start with a dot or an underscore.
+    Only the others are opened, by tasks. A file whose own name starts with a dot or an underscore
+    can't be an expected workbook, and is given as empty.
     """
-    saved_at = F.col("modificationTime")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(saved_at), stamp(datetime(1970, 1, 1)))
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listing = found.select(
+    listed = pa.Table.from_pylist([file._asdict() for file in files.list_tree(spark, root)], _LISTING)
+    listing = spark.createDataFrame(listed).select(
         "path",
+        "size",
         F.lit(root).alias("root"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        in_utc.alias("modified_at"),
+        F.timestamp_add("MILLISECOND", "modified_millis", stamp(datetime(1970, 1, 1))).alias("modified_at"),
     )
     last_id = 0
     if known is not None:
@@ -55,7 +61,13 @@ def read_folder_tree(spark: SparkSession, root: str, known: DataFrame | None = N
         return tree.running_sum(rows, ["modified_at", "path"], place=F.lit(1))
 
     numbered = materialize(per_group(listing, ["root"], number).withColumn("workbook_id", F.col("place") + last_id))
-    return found.join(numbered, "path").select(*SAVE_COLUMNS, "content")
+    is_opened = (F.col("size") > 0) & ~F.col("file_name").rlike(_HIDDEN_FROM_SPARK)
+    saves = [numbered.where(~is_opened).withColumn("content", F.lit(b""))]
+    # Files that are named one by one are read even if a folder above them has a hidden name.
+    if opened := numbered.where(is_opened).select("path").collect():
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in opened]
+        saves.append(spark.read.format("binaryFile").load(paths).join(numbered, "path"))
+    return stack(saves).select(*SAVE_COLUMNS, "content")
 
 
 def collect_saves(spark: SparkSession, root: str, data_dir: str) -> None:

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Listed(NamedTuple):
+    path: str
+    size: int
+    modified_millis: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +38,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_tree(spark: SparkSession, root: str) -> Iterator[Listed]:
+    """Every file below ``root``. Spark's own listing omits empty ones, and names that start with ``_`` or ``.``."""
+    file_system, location = resolve(spark, root)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            yield from list_tree(spark, path)
+        else:
+            yield Listed(path, status.getLen(), status.getModificationTime())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def count_input_files(rows: DataFrame) -> int:
     """How many files ``rows`` is read from, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())

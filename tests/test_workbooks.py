@@ -13,9 +13,9 @@ from tallyhouse.quality import workbooks
 from tallyhouse.sources.layouts import ACCOUNTS, BRAND_SPEND, COGS, COLUMN_TYPES, FEEDS, LAYOUTS, PRODUCTS, SALES
 from tallyhouse.storage import schema
 from tests.support.compare import assert_same_rows, defined_result, rows_of
-from tests.support.example import SAVED_AT, example_saves, save
+from tests.support.example import SAVED_AT, SHEETS, example_saves, save
 from tests.support.tables import ARRIVAL, CHART, read_tables, write_tables
-from tests.support.xlsx import workbook
+from tests.support.xlsx import filled_in, workbook
 
 HEADERS = list(SALES.headers)
 LATER = SAVED_AT + timedelta(hours=1)
@@ -179,9 +179,29 @@ def test_preview_takes_the_first_rows_of_each_table(spark, tmp_path):
 
 
 def test_single_extracts(spark, tmp_path):
-    data_dir = inbox(tmp_path, *example_saves(), save(9, ACCOUNTS, [("0001", "Discounts", None, None)], "other"))
-    assert ("201", "Beta", "Core") in rows_of(steps.extract_products(spark, data_dir), *PRODUCTS.columns)
-    assert ("7000", 60, 2023, 2, "Beta") in rows_of(steps.extract_brand_spend(spark, data_dir), *BRAND_SPEND.columns)
-    assert steps.extract_pl_structure(spark, data_dir).count() == len(CHART) + 1
-    assert steps.drop_null_accounts(spark, data_dir).count() == len(CHART)
-    assert ("Discounts", "4200") in rows_of(steps.lookup_account(spark, data_dir))
+    other_account = ("0001", "Discounts", None, None)
+    data_dir = inbox(tmp_path, *example_saves(), save(9, ACCOUNTS, [other_account], "other"))
+
+    def as_staged(layout) -> list[tuple]:
+        workbook_id = list(SHEETS).index(layout)
+        rows = [(first and str(first), *rest) for first, *rest in SHEETS[layout]]
+        return [(workbook_id, row_no, layout.source, *row) for row_no, row in enumerate(rows, start=2)]
+
+    chart = [*as_staged(ACCOUNTS), (9, 2, ACCOUNTS.source, *other_account)]
+    assert rows_of(steps.extract_products(spark, data_dir)) == Counter(as_staged(PRODUCTS))
+    assert rows_of(steps.extract_brand_spend(spark, data_dir)) == Counter(as_staged(BRAND_SPEND))
+    assert rows_of(steps.extract_pl_structure(spark, data_dir)) == Counter(chart)
+    assert rows_of(steps.drop_null_accounts(spark, data_dir)) == Counter(row for row in chart if row[3])
+    firsts = {line: code for code, line, *_ in reversed(CHART) if code}
+    assert rows_of(steps.lookup_account(spark, data_dir)) == Counter(firsts.items())
+
+
+def test_every_file_of_a_folder_tree_is_staged_or_quarantined(spark, tmp_path, warehouse):
+    units = ["North", "_South", ".east/a=1", "West [2] {é} 50%"]
+    for amount, unit in enumerate(units):
+        (tmp_path / "units" / unit).mkdir(parents=True)
+        (tmp_path / "units" / unit / SALES.source).write_bytes(filled_in(SALES, [(amount, 2023, 1, "1")]))
+    (tmp_path / "units" / "North" / COGS.source).touch()
+    (tmp_path / "units" / "North" / ".~lock.Sales.xlsx#").write_text("in use")
+    assert rows_of(load_staging(spark, str(tmp_path / "units"), warehouse), "amount") == Counter(zip(range(4)))
+    assert rows_of(warehouse.read(schema.UNREADABLE_FILES), "source") == {(COGS.source,): 1}
