@@ -88,14 +88,18 @@ class Books:
         upper = lines.lines_down_to(last)
         posted = [line for line in lines.POSTED if line in upper]
         spend = star.with_line(self.extracts.spend, self.accounts).where(F.col("line").isin(lines.labels(posted)))
-        products = lookup(self.products, spend.select("short_brand").distinct(), ["short_brand"], "left_semi")
-        ledger = append_entries(self.booked_postings, allocation.allocate(self.sales, spend, products))
+        ledger = self.booked_postings
+        if not spend.isEmpty():
+            products = lookup(self.products, spend.select("short_brand").distinct(), ["short_brand"], "left_semi")
+            ledger = append_entries(ledger, allocation.allocate(self.sales, spend, materialize(products)))
         formulas = [formula for formula in self.formulas if formula.line in upper]
         return profit.with_derived(profit.posted_totals(ledger, self.accounts, posted), formulas)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return profit.with_derived_entries(self.ledger, self.accounts, self.formulas, self.codes)
+        """The ledger and the lines derived from it. Both read one stored ledger, so spend is allocated once."""
+        dimensions.require_lines(self.codes, lines.charted_lines(self.formulas))
+        return profit.with_derived_entries(materialize(self.ledger), self.accounts, self.formulas, self.codes)
 
     @cached_property
     def balances(self) -> DataFrame:
