@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
+from tallyhouse.functions.periods import is_valid_period
 from tallyhouse.lines import AP_SPEND, GROSS_PROFIT
 from tallyhouse.models import solvers
 from tallyhouse.models.baseline import fit_baselines
 from tallyhouse.operators.dimensions import LINE_LEVEL
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import in_valid_periods, monthly_brand_sales, monthly_totals, over_time
 from tallyhouse.operators.star import with_accounts, with_brand
 from tallyhouse.plans.books import read_books, read_products, read_sales, read_spend
@@ -25,8 +27,9 @@ MIN_MONTHS = 12
 # Two spends count as collinear if one explains all but this share of the other's variance.
 _COLLINEAR = 1e-13
 
-_MIX_SCHEMA = """short_brand string, channel string, retention double, half_saturation double, explained double,
-    extra_sales double, proposed_spend double, proposed_extra_sales double"""
+_MIX_SCHEMA = """short_brand string, channel string, status string, retention double, half_saturation double,
+    explained double, held_out_error double, held_out_error_without_spend double,
+    extra_sales double, spend_change double, proposed_extra_sales double"""
 
 
 def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +72,17 @@ def marketing_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
-    """One row per brand with a year of sales and per channel, the finest level of its A&P accounts.
+    """One row per advertised brand and channel, the finest level of its A&P accounts, with all its ``spend``.
 
     Demand is the brand's like-for-like month factor, so that a launch is not credited to the
     spend that came with it. Extra sales earn the brand's median gross profit rate, less the spend.
-    ``explained`` is the share of demand's swings beyond trend and season that spend accounts for;
-    where it is small, the split between channels is weak evidence.
+    ``explained`` is the share of demand's swings beyond trend and season that spend accounts for. The
+    held-out errors are root mean squares of log demand, in months that the fit has not seen.
+
+    Only the ``status`` ``reallocated`` proposes another split. With ``channels_alike`` spend works but
+    no channel is shown to work better, and with ``no_evidence`` it is not shown to work. Brands with
+    ``no_sales`` or ``too_few_months``, and channels with ``no_net_spend`` in valid periods, are not
+    fitted. Contributions are null for those, and where no month of a brand has a gross profit.
     """
     monthly = in_valid_periods(statements).withColumnRenamed("gross_sales", "amount")
     cells = fit_baselines(monthly.select("short_brand", "sku_code", "period", "amount", "gross_profit"))
@@ -90,18 +98,27 @@ def marketing_mix(statements: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
     advertising = spend.where(F.col(LINE_LEVEL) == AP_SPEND.label).withColumn("channel", F.coalesce(*reversed(LEVELS)))
-    bookings = monthly_totals(advertising, ["short_brand", "channel"]).where(F.col("amount") > 0)
-    bookings = materialize(bookings.join(brands.where(F.col("months") >= MIN_MONTHS), "short_brand"))
+    channel = ["short_brand", "channel"]
+    budgets = advertising.groupBy(*channel).agg(total().alias("spend"), total(where=is_valid_period()).alias("dated"))
+    obstacle = (
+        F.when(F.isnull("months"), "no_sales")
+        .when(F.col("months") < MIN_MONTHS, "too_few_months")
+        .when(F.col("dated") <= 0, "no_net_spend")
+    )
+    budgets = materialize(budgets.join(brands, "short_brand", "left").withColumn("obstacle", obstacle))
+    fittable = budgets.where(F.isnull("obstacle"))
 
-    advertised = sales.join(bookings, "short_brand", "left_semi").groupBy("short_brand")
-    booked = bookings.withColumn("spend", F.col("amount").cast("double")).groupBy("short_brand")
-    fits = advertised.cogroup(booked).applyInArrow(solvers.fit_marketing_mix, _MIX_SCHEMA)
+    advertised = sales.join(fittable, "short_brand", "left_semi").groupBy("short_brand")
+    booked = lookup(monthly_totals(advertising, channel), fittable.select(*channel), channel, "left_semi")
+    booked = booked.withColumn("spend", F.col("amount").cast("double")).groupBy("short_brand")
+    mix = budgets.join(advertised.cogroup(booked).applyInArrow(solvers.fit_marketing_mix, _MIX_SCHEMA), channel, "left")
 
-    budgets = bookings.groupBy("short_brand", "channel", "months", "profit_rate").agg(total().alias("spend"))
-    profit_rate = F.col("profit_rate")
-    return budgets.join(fits, ["short_brand", "channel"]).withColumns(
+    profit_rate, proposed_spend = F.col("profit_rate"), F.col("spend") + or_zero("spend_change")
+    return mix.withColumns(
         {
+            "status": F.coalesce("obstacle", "status"),
+            "proposed_spend": proposed_spend,
             "extra_contribution": F.col("extra_sales") * profit_rate - F.col("spend"),
-            "proposed_extra_contribution": F.col("proposed_extra_sales") * profit_rate - F.col("proposed_spend"),
+            "proposed_extra_contribution": F.col("proposed_extra_sales") * profit_rate - proposed_spend,
         }
-    )
+    ).drop("dated", "obstacle", "spend_change")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.models import solvers
 from tallyhouse.operators.groups import split_crowded
@@ -13,11 +12,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import monthly_totals
 from tallyhouse.operators.star import with_brand
 from tallyhouse.plans.books import read_products, read_sales
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, stored
 
 cloudpickle.register_pickle_by_value(solvers)
 
-_MAX_DISTRIBUTED_SWEEPS = 1_000
+_FACTORS = "short_brand string, factors array<double>"
 
 
 def like_for_like_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,45 +30,43 @@ def like_for_like_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_baselines(monthly: DataFrame) -> DataFrame:
     """Fit the positive SKU-months so that ``expected`` has the totals of each SKU and each brand-month.
 
-    Brands are independent. One of ordinary size is fitted within a task; crowded ones are fitted
-    by the same iteration, run as Spark aggregations.
+    Brands are independent, and a brand's SKUs that sold in the same months count only by their sum, a
+    *pattern*. Every brand takes the same steps to the same tolerance: within one task if it has few
+    patterns, and otherwise with the sums of each step added up by Spark.
     """
     selling = monthly.where(F.isnotnull("short_brand") & (F.col("amount") > 0))
     cells = materialize(selling.withColumn("sales", F.col("amount").cast("double")))
-    ordinary, crowded = split_crowded(cells, ["short_brand"])
-    schema = StructType(list(cells.schema)).add("sku_level", "double").add("month_factor", "double")
-    fitted = ordinary.groupBy("short_brand").applyInArrow(solvers.fit_baseline, schema)
+    sales = F.sum("amount").cast("double").alias("sales")
+    skus = cells.groupBy("short_brand", "sku_code")
+    skus = skus.agg(F.sum("amount").alias("amount"), F.sort_array(F.collect_list("period")).alias("periods"))
+    patterns = materialize(skus.groupBy("short_brand", "periods").agg(sales))
+    series = F.sort_array(F.collect_list(F.struct("period", "sales")))
+    brands = cells.groupBy("short_brand", "period").agg(sales).groupBy("short_brand")
+    brands = materialize(brands.agg(series["period"].alias("months"), series["sales"].alias("month_sales")))
+
+    level_start = brands.withColumn("factors", F.array_repeat(F.lit(1.0), F.size("months")))
+    ordinary, crowded = split_crowded(patterns, ["short_brand"])
+    fitted = lookup(ordinary, level_start, ["short_brand"]).groupBy("short_brand")
+    fitted = fitted.applyInArrow(solvers.fit_month_factors, _FACTORS)
     if crowded is not None:
-        fitted = fitted.unionByName(_fit_across_tasks(crowded))
-    return fitted.withColumn("expected", F.col("sku_level") * F.col("month_factor"))
+        fitted = fitted.unionByName(_fit_across_tasks(crowded, level_start))
 
+    factors = fitted.join(brands, "short_brand").select("short_brand", F.inline(F.arrays_zip("months", "factors")))
+    cells = lookup(cells, materialize(factors.toDF("short_brand", "period", "month_factor")), ["short_brand", "period"])
+    sku = Window.partitionBy("sku_code")
+    cells = cells.withColumn("sku_level", F.sum("sales").over(sku) / F.sum("month_factor").over(sku))
+    return cells.withColumn("expected", F.col("sku_level") * F.col("month_factor"))
 
-def _fit_across_tasks(cells: DataFrame) -> DataFrame:
-    """Each sweep reads one row per SKU and rewrites one row per brand, holding its monthly factors."""
-    skus = cells.groupBy("short_brand", "sku_code")
-    skus = materialize(skus.agg(F.sum("sales").alias("sku_sales"), F.collect_list("period").alias("periods")))
-    months = materialize(cells.groupBy("short_brand", "period").agg(F.sum("sales").alias("month_sales")))
-    brands = materialize(months.groupBy("short_brand").agg(_by_period(F.lit(1.0))))
 
-    exposure = F.aggregate("periods", F.lit(0.0), lambda so_far, period: so_far + F.element_at("factors", period))
-    level = F.col("sku_sales") / exposure
-    factor = F.element_at("factors", F.col("period"))
-    fitting_factor = F.col("month_sales") / F.col("levels")
-    for _ in range(_MAX_DISTRIBUTED_SWEEPS):
-        levelled = lookup(skus, brands, ["short_brand"]).withColumn("sku_level", level)
-        spread = levelled.withColumn("period", F.explode("periods")).withColumn("month_factor", factor)
-        refitted = materialize(
-            spread.groupBy("short_brand", "period", "month_factor")
-            .agg(F.sum("sku_level").alias("levels"))
-            .join(months, ["short_brand", "period"])
-            .groupBy("short_brand")
-            .agg(_by_period(fitting_factor), F.max(F.abs(F.col("month_factor") / fitting_factor - 1)).alias("miss"))
-        )
-        if refitted.where(F.col("miss") > solvers.BASELINE_TOLERANCE).isEmpty():
-            return cells.join(spread.select("sku_code", "period", "sku_level", "month_factor"), ["sku_code", "period"])
-        brands = refitted.drop("miss")
+@stored
+def _fit_across_tasks(patterns: DataFrame, brands: DataFrame) -> DataFrame:
+    for _ in range(solvers.MAX_NEWTON_STEPS):
+        parts = lookup(patterns, brands, ["short_brand"])
+        parts = parts.mapInArrow(solvers.partial_overlaps, "short_brand string, cell bigint, part double")
+        summed = parts.groupBy("short_brand", "cell").agg(F.sum("part").alias("total")).groupBy("short_brand")
+        summed = summed.agg(F.collect_list(F.struct("cell", "total")).alias("cells")).join(brands, "short_brand")
+        stepped = summed.groupBy("short_brand").applyInArrow(solvers.step_month_factors, f"{_FACTORS}, settled boolean")
+        brands = materialize(brands.drop("factors", "settled").join(stepped, "short_brand"))
+        if brands.where("NOT settled").isEmpty():
+            return brands.select("short_brand", "factors")
     raise ArithmeticError("The baseline of a crowded brand does not converge")
-
-
-def _by_period(factor: Column) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("period", factor))).alias("factors")

@@ -2,72 +2,109 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import add_up, named
+from tallyhouse.storage.scratch import materialize, working_tables
 
-_SEED_POINTS = 1_024
-_SEED_TRIALS = 20
-_MAX_PASSES = 100
+logger = logging.getLogger(__name__)
+
+MAX_PASSES = 300
+
+_SEEDING_PASSES = 5
+_SEEDS_PER_CLUSTER_AND_PASS = 2
+_TRIALS = 20
 _SETTLED = 1e-5
 
 
-def cluster_numbers(points: DataFrame, features: Sequence[str], clusters: int) -> Column:
+@working_tables()
+def cluster_numbers(points: DataFrame, features: Sequence[str], clusters: int, max_passes: int = MAX_PASSES) -> Column:
     """Fit centres to all ``points``, whose features lie in 0 to 1, and return each one's cluster.
 
-    Every pass is one aggregation over the points, so materialize them first.
+    Every pass is one aggregation over the points. Centres that still move after ``max_passes`` are
+    used as they are, with a warning.
     """
+    points = materialize(points.groupBy(*features).count())
     centres = _starting_centres(points, features, clusters)
     if len(centres) < 2:
         return F.lit(0)
-    # Decimal sums, unlike those of doubles, are the same in any order.
-    means = [F.avg(F.col(name).cast("decimal(11,10)")).cast("double") for name in features]
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for cluster, *mean in points.groupBy(_nearest(features, centres)).agg(*means).collect():
-            moved[cluster] = mean
+    for _ in range(max_passes):
+        moved, _ = _means(points, features, centres)
         if np.abs(moved - centres).max() < _SETTLED:
             break
         centres = moved
-    return _nearest(features, centres)
+    else:
+        logger.warning("The %d clusters have not settled after %d passes", clusters, max_passes)
+    return _nearest(features, centres[np.argsort(centres.sum(axis=1))])
+
+
+def _gaps(features: Sequence[str], centres: np.ndarray) -> Column:
+    """The squared distance to each centre."""
+    squares = (" + ".join(f"pow({name} - {x:.17e}, 2)" for name, x in zip(features, centre)) for centre in centres)
+    return F.expr(f"array({', '.join(squares)})")
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return add_up((F.col(name) - float(value)) ** 2 for name, value in zip(features, centre))
+    gaps = _gaps(features, centres)
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
+
+
+def _weighted_sum(value: Column) -> Column:
+    """Decimal sums, unlike those of doubles, are the same in any order."""
+    return F.sum(value.cast("decimal(15,10)") * F.col("count")).cast("double")
 
-    options = [F.struct(*named(distance=distance(centre), cluster=F.lit(n))) for n, centre in enumerate(centres)]
-    return F.least(*options)["cluster"]
+
+def _means(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points nearest to each centre."""
+    means, sizes = centres.copy(), np.zeros(len(centres))
+    sums = [_weighted_sum(F.col(name)) for name in features]
+    for cluster, size, *total in points.groupBy(_nearest(features, centres)).agg(F.sum("count"), *sums).collect():
+        means[cluster], sizes[cluster] = np.array(total) / size, size
+    return means, sizes
 
 
 def _starting_centres(points: DataFrame, features: Sequence[str], clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a fixed number of points, picked by hash."""
-    picked = points.select(*features).distinct().orderBy(F.xxhash64(*features), *features).limit(_SEED_POINTS)
-    seeds = np.array(picked.collect())
+    """Reduce the seeds in several trials, each seed weighing as much as its points, and take the best on all points."""
+    seeds = _draw_seeds(points, features, clusters)
     if len(seeds) <= clusters:
         return seeds
+    means, sizes = _means(points, features, seeds)
     random = np.random.default_rng(0)
-    trials = (_trial(seeds, clusters, random) for _ in range(_SEED_TRIALS))
-    best = min(trials, key=lambda centres: _distances(seeds, centres).min(axis=1).sum())
-    return best[np.argsort(best.sum(axis=1))]
-
-
-def _trial(seeds: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres = seeds[[random.integers(len(seeds))]]
-    while len(centres) < clusters:
-        gaps = _distances(seeds, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
-    for _ in range(_MAX_PASSES):
-        nearest = _distances(seeds, centres).argmin(axis=1)
-        before = centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = seeds[nearest == cluster].mean(axis=0)
-        if np.array_equal(before, centres):
-            break
+    trials = [np.unique(_trial(means, sizes, clusters, random), axis=0) for _ in range(_TRIALS)]
+    trials = list({centres.tobytes(): centres for centres in trials}.values())
+    costs = points.agg(*(_weighted_sum(F.array_min(_gaps(features, centres))) for centres in trials)).first()
+    return trials[np.argmin(tuple(costs))]
+
+
+def _draw_seeds(points: DataFrame, features: Sequence[str], clusters: int) -> np.ndarray:
+    """Scalable k-means++ (Bahmani et al., 2012): each pass draws points by their distance to the seeds so far.
+
+    The draw is a race in which each point's time comes from its hash, so a far point wins however rare.
+    """
+    seeds = np.empty((0, len(features)))
+    for pass_no in range(_SEEDING_PASSES):
+        weight = F.col("count") * (F.array_min(_gaps(features, seeds)) if len(seeds) else 1)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(pass_no), *features), 11) + 1) / 2**53
+        racing = points.where(weight > 0).select((-F.log(uniform) / weight).alias("time"), *features)
+        winners = racing.orderBy(*racing.columns).limit(_SEEDS_PER_CLUSTER_AND_PASS * clusters).collect()
+        seeds = np.vstack([seeds, *(winner[1:] for winner in winners)])
+    return seeds
+
+
+def _trial(seeds: np.ndarray, sizes: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    centres, weights = seeds[:0], sizes
+    while len(centres) < clusters and weights.any():
+        centres = np.vstack([centres, random.choice(seeds, p=weights / weights.sum())])
+        weights = sizes * _distances(seeds, centres).min(axis=1)
+    cost = np.inf
+    while (lower := sizes @ _distances(seeds, centres).min(axis=1)) < cost:
+        cost, nearest = lower, _distances(seeds, centres).argmin(axis=1)
+        for cluster in np.unique(nearest[sizes > 0]):
+            centres[cluster] = np.average(seeds, axis=0, weights=sizes * (nearest == cluster))
     return centres
 
 

@@ -34,7 +34,6 @@ _MEMORY = 0.8  # The weight of a month relative to the one after it.
 _TREND_PENALTY = 15.0
 _TREND_DAMPING = 0.7
 
-_TRAINING_ORIGINS = 18
 _RISK_FEATURES = ("silent_months", "last_month_change", "quarter_change", "half_year_change", "is_new")
 
 
@@ -88,10 +87,9 @@ def forecast(monthly: DataFrame, products: DataFrame, start: Period) -> DataFram
 
 
 def stop_risk(monthly: DataFrame, products: DataFrame, start: Period) -> DataFrame:
-    """A logistic regression, trained on how products looked at earlier origins and whether they stopped."""
+    """A logistic regression, trained on how products looked at every earlier origin and whether they stopped."""
     today = start.number - 1
-    earlier = [today - HORIZON - back for back in range(_TRAINING_ORIGINS)]
-    outlooks = materialize(_outlooks(_without_season(monthly, products, start), [today, *earlier]))
+    outlooks = materialize(_outlooks(_without_season(monthly, products, start), today))
     risk = _fit_risk(outlooks.where(F.col("origin") < today))
     return outlooks.where(F.col("origin") == today).select("sku_code", "stopped", risk.alias("risk"))
 
@@ -134,10 +132,12 @@ def _weighted_mean(value: Column) -> Column:
     return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
 
 
-def _outlooks(history: DataFrame, origins: list[int]) -> DataFrame:
-    """For each origin, the SKUs that sold in the quarter up to it: their features and their fate."""
-    age = F.col("origin") - F.col("period")
-    seen = history.withColumn("origin", F.explode(F.lit(origins))).where(age.between(-HORIZON, 11))
+def _outlooks(history: DataFrame, today: int) -> DataFrame:
+    """The features and fate of the SKUs that sold in the quarter up to ``today``, or to an origin of known outcome."""
+    origin, period = F.col("origin"), F.col("period")
+    age = origin - period
+    seen = history.withColumn("origin", F.explode(F.sequence(period - HORIZON, period + 11)))
+    seen = seen.where((origin == today) | (origin <= today - HORIZON))
 
     def mean_level(newest: int, oldest: int) -> Column:
         return F.avg(F.when(age.between(newest, oldest), F.col("level")))

@@ -6,13 +6,19 @@ The module is sent to executors along with the task, so it imports nothing else
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The baseline is fitted until every brand-month's expected sales are this close to the real ones.
 BASELINE_TOLERANCE = 1e-3
-_MAX_SWEEPS = 1_000_000
+MAX_NEWTON_STEPS = 1_000
+_PATTERNS_AT_ONCE = 2_048
+# Only ratios of month factors matter; this slight pull towards no change settles their scale.
+_RIDGE = 1e-12
 
 # Candidates for the share of pressure that lasts into the next month, and for the pressure,
 # in multiples of a channel's mean, at which half of its full effect is reached.
@@ -23,70 +29,166 @@ _HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 _EFFECT_SPREAD = 0.3
 # A proposal scales no channel's budget beyond these multiples, as the data says nothing there.
 _BUDGET_STEPS = np.linspace(0.5, 1.5, 21)
+# Every fifth month is held out in turn, and a richer model must cut the squared error there by this share.
+_FOLDS = 5
+_MIN_GAIN = 0.05
+
+
+def fit_month_factors(patterns: pa.Table) -> pa.Table:
+    """A brand's ``factors``, from all its patterns at once."""
+    brand = patterns.slice(0, 1).to_pylist()[0]
+    for _ in range(MAX_NEWTON_STEPS):
+        brand["factors"], settled = _newton_step(brand, _overlaps(brand, patterns))
+        if settled:
+            return pa.table({name: [brand[name]] for name in ("short_brand", "factors")})
+    raise ArithmeticError(f"The baseline of {brand['short_brand']} does not converge")
+
+
+def partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first half of a step for brands that are spread over tasks: what some patterns add to each ``cell``."""
+    for batch in batches:
+        for name in batch["short_brand"].unique():
+            patterns = pa.table(batch.filter(pc.equal(batch["short_brand"], name)))
+            overlaps = _overlaps(patterns.slice(0, 1).to_pylist()[0], patterns).ravel()
+            cells = np.flatnonzero(overlaps)
+            yield pa.record_batch({"short_brand": pa.repeat(name, len(cells)), "cell": cells, "part": overlaps[cells]})
+
+
+def step_month_factors(summed: pa.Table) -> pa.Table:
+    """The second half: a brand's next ``factors``, from its one row with the ``cells`` added up."""
+    (brand,) = summed.to_pylist()
+    overlaps = np.zeros((len(brand["months"]),) * 2)
+    for cell in brand["cells"]:
+        overlaps.flat[cell["cell"]] = cell["total"]
+    factors, settled = _newton_step(brand, overlaps)
+    return pa.table({"short_brand": [brand["short_brand"]], "factors": [factors], "settled": [settled]})
+
+
+def _overlaps(brand: Mapping, patterns: pa.Table) -> np.ndarray:
+    """Months by months: each pattern's sales times the shares that the factors give to the two months."""
+    factors = np.array(brand["factors"])
+    overlaps = np.zeros((len(factors), len(factors)))
+    for some in patterns.to_batches(_PATTERNS_AT_ONCE):
+        months = np.searchsorted(brand["months"], some["periods"].flatten())
+        shares = np.zeros((len(some), len(factors)))
+        shares[np.repeat(np.arange(len(some)), some["periods"].value_lengths()), months] = factors[months]
+        shares /= shares.sum(axis=1, keepdims=True)
+        overlaps += shares.T * some["sales"].to_numpy() @ shares
+    return overlaps
+
+
+def _newton_step(brand: Mapping, overlaps: np.ndarray) -> tuple[list[float], bool]:
+    """Better factors, or the same ones and True if they already give every month its sales.
+
+    This is Newton's method on the logarithms of the factors. The step is shortened by the most that it
+    would part two months of one product, which makes sure that it gains (Bach, "Self-concordant
+    analysis for logistic regression", 2010).
+    """
+    expected, actual = overlaps.sum(axis=1), np.array(brand["month_sales"])
+    if np.abs(expected / actual - 1).max() <= BASELINE_TOLERANCE:
+        return brand["factors"], True
+    between = overlaps - np.diag(overlaps.diagonal())
+    scale = 1 / np.sqrt(expected)
+    curvature = (np.diag(between.sum(axis=1)) - between) * np.outer(scale, scale) + _RIDGE * np.eye(len(scale))
+    step = scale * np.linalg.solve(curvature, scale * (actual - expected))
+    parting = max(np.abs(step[:, None] - step)[between > 0].max(initial=0), _RIDGE)
+    return (brand["factors"] * np.exp((step - step.mean()) * np.log1p(parting) / parting)).tolist(), False
+
 
+class _Mix(NamedTuple):
+    """A retention and half saturation, each channel's effect under them, and the squared error that is left."""
 
-def fit_baseline(cells: pa.Table) -> pa.Table:
-    """Append ``sku_level`` and ``month_factor`` by iterative proportional fitting."""
-    sales = cells["sales"].to_numpy()
-    sku = np.unique(cells["sku_code"].to_numpy(), return_inverse=True)[1]
-    month = np.unique(cells["period"].to_numpy(), return_inverse=True)[1]
-    sku_sales, month_sales = np.bincount(sku, sales), np.bincount(month, sales)
-    factor = np.ones(len(month_sales))
-    for _ in range(_MAX_SWEEPS):
-        level = sku_sales / np.bincount(sku, factor[month])
-        fitting_factor = month_sales / np.bincount(month, level[sku])
-        if np.abs(factor / fitting_factor - 1).max() <= BASELINE_TOLERANCE:
-            return cells.append_column("sku_level", [level[sku]]).append_column("month_factor", [factor[month]])
-        factor = fitting_factor / fitting_factor.mean()
-    raise ArithmeticError(f"The baseline of {cells['short_brand'][0]} does not converge")
+    shape: tuple[float, float]
+    effects: np.ndarray
+    error: float
 
 
 def fit_marketing_mix(sales: pa.Table, spend: pa.Table) -> pa.Table:
     """One row per channel of a brand: its effect on sales, and a better share of the same budget.
 
     Log demand is a trend, a yearly wave and a saturating lift from each channel's lingering spend.
+    Every channel's spend must add up to more than 0. Effects count only if they predict held-out months
+    better than no effect does, and the split changes only if they beat one effect for all channels too.
     """
+    sales = sales.sort_by("period")
     months = sales["period"].to_numpy()
     channels, channel = np.unique(spend["channel"].to_numpy(), return_inverse=True)
     amounts = spend["spend"].to_numpy()
-    budget = np.bincount(channel, amounts)
+    budget = np.bincount(channel, amounts).clip(0.01)
     age = months[:, None] - spend["period"].to_numpy()[None, :]
     by_channel = np.eye(len(channels))[channel] * amounts[:, None]
     lingering = {share: np.where(age >= 0, share ** np.maximum(age, 0), 0) @ by_channel for share in _RETENTIONS}
 
-    angle = months % 12 * np.pi / 6
-    basis = np.column_stack([np.ones(len(months)), months - months.mean(), np.sin(angle), np.cos(angle)])
-    detrend = np.eye(len(months)) - basis @ np.linalg.pinv(basis)
-    demand = _without_spikes(np.log(sales["demand"].to_numpy()), detrend)
-
     def exposure(retention: float, half_saturation: float, scale: float = 1.0) -> np.ndarray:
         """Months by channels; weighted by budget, so that equal effects mean equal returns."""
-        pressure = scale * lingering[retention] * (1 - retention) * len(months) / budget
+        pressure = scale * lingering[retention].clip(0) * (1 - retention) * len(months) / budget
         return pressure / (pressure + half_saturation) * budget / budget.sum()
 
-    shapes = list(itertools.product(_RETENTIONS, _HALF_SATURATIONS))
-    fits = [_channel_effects(detrend @ exposure(*shape), demand) for shape in shapes]
-    shape, (effects, error) = min(zip(shapes, fits), key=lambda candidate: candidate[1][1])
+    angle = months % 12 * np.pi / 6
+    basis = np.column_stack([np.ones(len(months)), months - months.mean(), np.sin(angle), np.cos(angle)])
+    demand = _without_spikes(np.log(sales["demand"].to_numpy()), _detrending(basis))
+    exposures = {shape: exposure(*shape) for shape in itertools.product(_RETENTIONS, _HALF_SATURATIONS)}
+    pooled = {shape: each.sum(axis=1, keepdims=True) for shape, each in exposures.items()}
+    by_each, by_all, by_none = (
+        _held_out_errors(options, basis, demand) for options in (exposures, pooled, {(): np.zeros((len(months), 1))})
+    )
+    channels_differ = _is_clearly_better(by_each, by_all) and _is_clearly_better(by_each, by_none)
+    spend_matters = channels_differ or _is_clearly_better(by_all, by_none)
+    shape, effects, error = _best_mix(exposures if channels_differ else pooled, basis, demand)
+    effects = effects * spend_matters
 
-    lift = exposure(*shape) * effects
+    lift = exposures[shape] * effects
     total_lift = lift.sum(axis=1)
     sales_per_lift = sales["sales"].to_numpy() * -np.expm1(-total_lift) / np.maximum(total_lift, 1e-12)
     curves = np.array([sales_per_lift @ (exposure(*shape, scale) * effects) for scale in _BUDGET_STEPS])
-    scales = _best_scales(curves, budget) if effects.any() else np.ones(len(channels))
+    scales = _best_scales(curves, budget) if channels_differ else np.ones(len(channels))
+    of_brand = {
+        "short_brand": spend["short_brand"][0].as_py(),
+        "status": "reallocated" if channels_differ else "channels_alike" if spend_matters else "no_evidence",
+        "retention": shape[0],
+        "half_saturation": shape[1],
+        "explained": 1 - error / (demand @ demand) if demand.any() else 0.0,
+        "held_out_error": np.sqrt((by_each if channels_differ else by_all).mean()),
+        "held_out_error_without_spend": np.sqrt(by_none.mean()),
+    }
     return pa.table(
         {
-            "short_brand": spend["short_brand"][:1].to_pylist() * len(channels),
+            **{name: [value] * len(channels) for name, value in of_brand.items()},
             "channel": channels.tolist(),
-            "retention": np.full(len(channels), shape[0]),
-            "half_saturation": np.full(len(channels), shape[1]),
-            "explained": np.full(len(channels), 1 - error / (demand @ demand) if demand.any() else 0.0),
             "extra_sales": sales_per_lift @ lift,
-            "proposed_spend": scales * budget,
+            "spend_change": (scales - 1) * budget,
             "proposed_extra_sales": [np.interp(scale, _BUDGET_STEPS, curve) for scale, curve in zip(scales, curves.T)],
         }
     )
 
 
+def _detrending(basis: np.ndarray) -> np.ndarray:
+    return np.eye(len(basis)) - basis @ np.linalg.pinv(basis)
+
+
+def _best_mix(exposures: Mapping[tuple, np.ndarray], basis: np.ndarray, demand: np.ndarray) -> _Mix:
+    detrend = _detrending(basis)
+    mixes = (_Mix(shape, *_channel_effects(detrend @ each, detrend @ demand)) for shape, each in exposures.items())
+    return min(mixes, key=lambda mix: mix.error)
+
+
+def _held_out_errors(exposures: Mapping[tuple, np.ndarray], basis: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Each month's squared error under a model, shape included, that was fitted without that month."""
+    errors = np.empty(len(demand))
+    for fold in range(_FOLDS):
+        seen = np.arange(len(demand)) % _FOLDS != fold
+        mix = _best_mix({shape: each[seen] for shape, each in exposures.items()}, basis[seen], demand[seen])
+        rest = demand - exposures[mix.shape] @ mix.effects
+        errors[~seen] = np.square(rest - basis @ np.linalg.pinv(basis[seen]) @ rest[seen])[~seen]
+    return errors
+
+
+def _is_clearly_better(errors: np.ndarray, others: np.ndarray) -> bool:
+    """Whether the gain is worth having, and more than its standard error."""
+    gains = others - errors
+    return bool(gains.mean() > max(_MIN_GAIN * others.mean(), gains.std() / np.sqrt(len(gains))))
+
+
 def _without_spikes(series: np.ndarray, detrend: np.ndarray) -> np.ndarray:
     """What trend and season leave of a series, after drawing in months such as a slipped decimal point."""
     for _ in range(3):

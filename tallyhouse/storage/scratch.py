@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +71,15 @@ def working_tables() -> Iterator[None]:
         _MADE_IN_BLOCK.reset(token)
         for file_system, table in made:
             file_system.delete(table, True)
+
+
+def stored(step: Callable[..., DataFrame], store: Callable = materialize) -> Callable[..., DataFrame]:
+    """Make ``step`` store its result, and then remove the working tables that it made on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with working_tables():
+            return outside.run(store, step(*arguments, **options))
+
+    return run

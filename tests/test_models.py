@@ -12,6 +12,7 @@ from tallyhouse.models import HOLDOUT_START
 from tallyhouse.models.advertising import marketing_mix_attribution, spend_response
 from tallyhouse.models.baseline import like_for_like_baseline
 from tallyhouse.models.classification import classify_unmapped_postings
+from tallyhouse.models.clustering import cluster_numbers
 from tallyhouse.models.costs import estimate_missing_costs, pnl_anomaly_scores, sku_cost_segments
 from tallyhouse.models.demand import discontinuation_risk, sales_forecast
 from tallyhouse.operators.groups import GROUP_LIMIT_SETTING
@@ -110,7 +111,7 @@ def test_risk_ranks_stopping_products_first_without_seeing_the_future(spark, med
     np.testing.assert_allclose(blind.sort_values("sku_code").risk, rows.sort_values("sku_code").risk, atol=1e-9)
 
 
-@pytest.mark.parametrize("group_limit", [100_000, 300])
+@pytest.mark.parametrize("group_limit", [100_000, 15])
 def test_baseline_has_the_totals_of_every_product_and_brand_month(spark, medium_dir, configure, group_limit):
     configure({GROUP_LIMIT_SETTING: group_limit})
     rows = frame(like_for_like_baseline(spark, medium_dir))
@@ -123,6 +124,16 @@ def test_baseline_has_the_totals_of_every_product_and_brand_month(spark, medium_
         np.testing.assert_allclose(groups.expected.sum(), groups.amount.sum(), rtol=0.002)
 
 
+@pytest.mark.parametrize("group_limit", [100_000, 3])
+def test_baseline_of_a_long_chain_of_short_lived_products(spark, tmp_path, configure, group_limit):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    sales = [sale(100 * 3**age, str(sku), *months(36)[sku + age]) for sku in range(35) for age in (0, 1)]
+    products = numbered((str(sku), "Alpha", None) for sku in range(35))
+    rows = frame(like_for_like_baseline(spark, write_tables(tmp_path, product_master=products, sales_feed=sales)))
+    for groups in (rows.groupby("sku_code"), rows.groupby(["year", "month"])):
+        np.testing.assert_allclose(groups.expected.sum(), groups.amount.sum(), rtol=0.002)
+
+
 def test_spend_response_is_least_squares_where_that_is_unique(spark, tmp_path):
     random = np.random.default_rng(3)
     varied, noise = random.integers(0, 900, 15), random.integers(0, 500, 14)
@@ -170,6 +181,7 @@ def test_marketing_mix_finds_the_channel_that_works(spark, tmp_path):
         **cost_feeds([([round(amount / 10, 2)] * 5, "1", *period) for amount, period in zip(sales, periods)]),
     )
     mix = frame(marketing_mix_attribution(spark, data_dir)).set_index("channel")
+    assert set(mix.status) == {"reallocated"} and (mix.held_out_error < 0.3 * mix.held_out_error_without_spend).all()
     assert mix.retention["Media"] == 0.5 and mix.explained["Media"] > 0.9
     assert mix.extra_sales["Media"] == pytest.approx((sales - base).sum(), rel=0.15)
     assert mix.extra_contribution["Media"] > 0 > mix.extra_contribution["Events"]
@@ -178,6 +190,33 @@ def test_marketing_mix_finds_the_channel_that_works(spark, tmp_path):
     assert mix.proposed_extra_contribution.sum() > mix.extra_contribution.sum()
 
 
+def test_marketing_mix_accounts_for_all_spend_and_leaves_noise_alone(spark, tmp_path):
+    random, periods = np.random.default_rng(6), months(36)
+    spend = [cost(code, random.integers(-100, 900), "Noise", *month) for code in ("7000", "7010") for month in periods]
+    spend += [cost("7000", 5, "Noise", None), cost("7000", 9, "Young"), cost("7000", -2, "Young", month=2)]
+    spend += [cost("7000", 4, None), cost("7010", -3, "Refunded")]
+    lives = {"Noise": 36, "Young": 11, "Refunded": 12}
+    data_dir = write_tables(
+        tmp_path,
+        product_master=numbered((str(life), brand, None) for brand, life in lives.items()),
+        sales_feed=[sale(random.integers(900, 1100), str(n), *month) for n in lives.values() for month in periods[:n]],
+        brand_spend_feed=spend,
+    )
+    mix = frame(marketing_mix_attribution(spark, data_dir))
+    statuses = {"Noise": "no_evidence", "Young": "too_few_months", "Refunded": "no_net_spend", None: "no_sales"}
+    assert len(mix) == 5 and dict(zip(mix.short_brand, mix.status)) == statuses
+    assert mix.spend.sum() == sum(row[3] for row in spend) and (mix.proposed_spend == mix.spend).all()
+
+
+def test_a_rare_distant_segment_is_found_and_unsettled_ones_are_reported(spark, caplog):
+    noise = "pmod(hash(id), 1000) / 1e5"
+    points = spark.range(30_000).selectExpr(f"if(id < 9, 0.9, id % 3 / 10) + {noise} AS x", f"{noise} AS y", "id")
+    clustered = points.withColumn("cluster", cluster_numbers(points, ["x", "y"], 4))
+    assert rows_of(clustered, "cluster") == {(0,): 9997, (1,): 9997, (2,): 9997, (3,): 9} and not caplog.text
+    cluster_numbers(points, ["y"], 2, max_passes=0)
+    assert "not settled" in caplog.text
+
+
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, medium_dir, configure):
     segments = sku_cost_segments(spark, medium_dir)
     rows = frame(segments).sort_values("sku_code")
