@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -36,12 +35,6 @@ def is_valid_period() -> Column:
     return F.col("year").between(FIRST_YEAR, LAST_YEAR) & F.col("month").between(1, 12)
 
 
-def in_periods(periods: Iterable[Period]) -> Column:
-    """True for rows of the given periods, null matching null. Prunes tables stored by period."""
-    wanted = ["/".join("null" if part is None else str(part) for part in period) for period in periods]
-    return F.format_string("%s/%s", *PERIOD).isin(wanted)
-
-
 def period_number(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
     """Months since January of year 0, so that neighbouring months differ by 1 across year ends."""
     return as_column(year).cast("bigint") * 12 + as_column(month) - 1

@@ -19,7 +19,7 @@ from tallyhouse.sources.tables import Extracts
 from tallyhouse.storage import schema
 from tallyhouse.storage.schema import Table
 from tallyhouse.storage.scratch import materialize, working_tables
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Parts, Warehouse
 
 # The batch under which a full load is staged.
 FULL_LOAD = 0
@@ -73,16 +73,19 @@ def ods_layer(extracts: Extracts, load_time: datetime) -> Contents:
     return entries | ods_products(extracts.products, load_time) | ods_accounts(extracts.accounts)
 
 
-def star_layer(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> Contents:
-    """The fact and its three dimensions."""
+def star_dimensions(products: DataFrame, accounts: DataFrame) -> Contents:
     return {
-        schema.FACT: fact,
         schema.DIM_PRODUCTS: products,
         schema.DIM_ACCOUNTS: accounts,
-        schema.DIM_CALENDAR: dimensions.calendar_dimension(fact.sparkSession),
+        schema.DIM_CALENDAR: dimensions.calendar_dimension(products.sparkSession),
     }
 
 
+def star_layer(fact: DataFrame, products: DataFrame, accounts: DataFrame) -> Contents:
+    """The fact and its three dimensions."""
+    return {schema.FACT: fact} | star_dimensions(products, accounts)
+
+
 def stage_workbooks(warehouse: Warehouse, saves: DataFrame) -> None:
     """Replace staging by the current workbooks, which are unpacked once for all its tables."""
     with working_tables():
@@ -94,11 +97,11 @@ def stage_typed_rows(warehouse: Warehouse, typed: DataFrame) -> None:
     warehouse.replace(staging_layer(workbooks.as_extracts(typed)) | workbook_quarantine(typed))
 
 
-def read_staging(warehouse: Warehouse) -> Extracts:
-    """The stored extracts, of all batches together."""
+def read_staging(warehouse: Warehouse, periods: Parts = None) -> Extracts:
+    """The stored extracts, of all batches together, with the postings and spend of some or all periods."""
     return Extracts(
-        postings=warehouse.read(schema.STAGED_POSTINGS),
-        spend=warehouse.read(schema.STAGED_SPEND),
+        postings=warehouse.read(schema.STAGED_POSTINGS, periods),
+        spend=warehouse.read(schema.STAGED_SPEND, periods),
         products=warehouse.read(schema.STAGED_PRODUCTS),
         accounts=warehouse.read(schema.STAGED_ACCOUNTS),
     )

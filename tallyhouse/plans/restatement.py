@@ -2,6 +2,7 @@
 
 One late sale changes every allocation of its brand-month, so results can't simply be appended.
 But nothing crosses a month, so it is enough to work the touched months out again from staging.
+Periods are given as the parts of :data:`tallyhouse.storage.schema.BY_PERIOD`, of which there are 1,201 at most.
 """
 
 from __future__ import annotations
@@ -13,56 +14,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.periods import PERIOD, Period, in_periods
+from tallyhouse.functions.periods import PERIOD
 from tallyhouse.functions.stamps import stamp
-from tallyhouse.lines import CONVENTIONAL, Formula
-from tallyhouse.operators.ledger import periods_of
+from tallyhouse.lines import CONVENTIONAL, Formula, charted_lines
+from tallyhouse.operators.dimensions import LINE_LEVEL, require_lines
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.profit import with_derived_entries
 from tallyhouse.plans import layers
 from tallyhouse.plans.books import Books
 from tallyhouse.sources.tables import read_extracts, stack
 from tallyhouse.storage import schema
 from tallyhouse.storage.parallel import side_by_side
+from tallyhouse.storage.schema import Table
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse, open_warehouse
+from tallyhouse.storage.warehouse import Warehouse, open_warehouse, parts_of
 
 DEFAULT_CUT_OFF = datetime(2023, 10, 1)
 
+_RESTATED = (schema.ODS_LEDGER, schema.FACT, schema.UNALLOCATED_SPEND)
 
-def restate_periods(warehouse: Warehouse, periods: set[Period], formulas: Sequence[Formula] = CONVENTIONAL) -> None:
-    """Work out ledger and fact of ``periods`` again from staging, leaving other periods unwritten."""
+
+def restate_periods(
+    warehouse: Warehouse, periods: set[int], formulas: Sequence[Formula] = CONVENTIONAL, master: Books | None = None
+) -> None:
+    """Work out ledger and fact of ``periods`` again from staging, leaving other periods unwritten.
+
+    Products and accounts are those of ``master``, or else the stored ones.
+    """
     if not periods:
         return
-    staged = layers.read_staging(warehouse).where(in_periods(periods))
-    books = Books(staged, formulas, warehouse.read(schema.ODS_PRODUCTS), warehouse.read(schema.ODS_ACCOUNTS))
+    master = master or _stored_books(warehouse, formulas)
+    require_lines(master.codes, charted_lines(formulas))
+    books = Books(layers.read_staging(warehouse, periods), formulas, master.products, master.accounts)
+    books.codes = master.codes
+    emptied = periods - warehouse.stored_parts(schema.STAGED_POSTINGS, periods)
+
+    def replace(table: Table, rows: DataFrame, without_rows: set[int]) -> None:
+        warehouse.replace_partitions({table: rows})
+        warehouse.drop_parts(table, without_rows)
 
     def restate_entries() -> None:
-        warehouse.replace_partitions({schema.ODS_LEDGER: books.ledger})
-        ledger = warehouse.read(schema.ODS_LEDGER).where(in_periods(periods))
-        warehouse.replace_partitions({schema.FACT: with_derived_entries(ledger, books.accounts, formulas, books.codes)})
+        replace(schema.ODS_LEDGER, books.ledger, emptied)
+        ledger = warehouse.read(schema.ODS_LEDGER, periods)
+        replace(schema.FACT, with_derived_entries(ledger, books.accounts, formulas, books.codes), emptied)
 
     def restate_unallocated() -> None:
         waiting = materialize(books.unallocated)
-        warehouse.replace_partitions({schema.UNALLOCATED_SPEND: waiting})
-        warehouse.empty_periods(schema.UNALLOCATED_SPEND, periods - periods_of(waiting))
+        replace(schema.UNALLOCATED_SPEND, waiting, periods.difference(parts_of(schema.UNALLOCATED_SPEND, waiting)))
 
     side_by_side(warehouse.spark, lambda restate: restate(), [restate_entries, restate_unallocated])
 
 
+def all_periods(warehouse: Warehouse) -> set[int]:
+    """The periods that are staged, or that the books still have."""
+    return set().union(*map(warehouse.stored_parts, (*schema.STAGED_FEEDS, *_RESTATED)))
+
+
+def apply_master_data(warehouse: Warehouse, periods: set[int], load_time: datetime, formulas: Sequence[Formula]) -> None:
+    """Take in the staged products and accounts. Restates ``periods``, and those that a change affects.
+
+    The ODS dimensions are written last, so that a repeat after a stop finds the same changes. An
+    incomplete chart is stored too before it is reported; the chart that mends it then restates everything.
+    """
+    staged = layers.read_staging(warehouse)
+    contents = layers.ods_products(staged.products, load_time) | layers.ods_accounts(staged.accounts)
+    dimensions = [schema.ODS_PRODUCTS, schema.ODS_ACCOUNTS]
+    products, accounts = side_by_side(warehouse.spark, lambda table: materialize(contents[table]), dimensions)
+    books = Books(staged, formulas, products, accounts)
+    if all(line in books.codes for line in charted_lines(formulas)):
+        restate_periods(warehouse, periods | _affected_periods(warehouse, books), formulas, books)
+        warehouse.replace(layers.star_dimensions(products, accounts))
+    warehouse.replace(contents | dict(zip(dimensions, (products, accounts))))
+    require_lines(books.codes, charted_lines(formulas))
+
+
 def merge_batch(
     warehouse: Warehouse,
     postings: DataFrame,
     spend: DataFrame,
     batch_id: int,
     formulas: Sequence[Formula] = CONVENTIONAL,
-) -> set[Period]:
+) -> set[int]:
     """Stage new deliveries under ``batch_id``, restate the periods they touch, and return those.
 
     Merging a batch again under the same id changes nothing, so a failed merge is simply repeated.
     """
-    warehouse.replace_partitions(layers.staged_feeds(postings, spend, batch_id))
-    staged = warehouse.partitions(schema.STAGED_POSTINGS) + warehouse.partitions(schema.STAGED_SPEND)
-    touched = {Period(spec["year"], spec["month"]) for spec in staged if spec["batch_id"] == batch_id}
+    feeds = layers.staged_feeds(postings, spend, batch_id)
+    is_own = F.col("batch_id") == batch_id
+
+    def stage_once(table: Table) -> dict[int, int]:
+        periods = parts_of(table, feeds[table])
+        warehouse.append({table: feeds[table]})
+        # Surplus rows are what an earlier attempt at this batch left behind.
+        if warehouse.read(table, periods).where(is_own).count() != sum(periods.values()):
+            warehouse.rewrite(table, lambda stored: stack([stored.where(~is_own), feeds[table]]), periods)
+        return periods
+
+    touched = set().union(*side_by_side(warehouse.spark, stage_once, feeds))
     restate_periods(warehouse, touched, formulas)
     return touched
 
@@ -84,12 +132,36 @@ def merge_late_deliveries(
     layers.build(warehouse, extracts.where(~is_late))
     before = materialize(_account_totals(warehouse, "before"))
     late = extracts.where(is_late)
-    touched = merge_batch(warehouse, late.postings, late.spend, batch_id=layers.FULL_LOAD + 1)
+    merge_batch(warehouse, late.postings, late.spend, batch_id=layers.FULL_LOAD + 1)
 
     both = stack([before, _account_totals(warehouse, "after")]).groupBy(*PERIOD, "gl_code_sap")
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")]
     amounts = [total(name).alias(name) for name in ("amount_before", "amount_after")]
-    return both.agg(*counts, *amounts).withColumn("touched", in_periods(touched))
+    touched = stack([late.postings, late.spend]).select(*PERIOD, F.lit(True).alias("touched")).distinct()
+    return lookup(both.agg(*counts, *amounts), touched, PERIOD, match_nulls=True).fillna({"touched": False})
+
+
+def _stored_books(warehouse: Warehouse, formulas: Sequence[Formula]) -> Books:
+    products, accounts = warehouse.read(schema.ODS_PRODUCTS), warehouse.read(schema.ODS_ACCOUNTS)
+    return Books(layers.read_staging(warehouse), formulas, products, accounts)
+
+
+def _affected_periods(warehouse: Warehouse, new: Books) -> set[int]:
+    """The periods with sales of a SKU that changed its brand, or with rows on an account that changed its line."""
+    old = _stored_books(warehouse, new.formulas)
+    if any(old.codes.get(line) != new.codes[line] for line in charted_lines(new.formulas)):
+        return all_periods(warehouse)
+
+    def using_changed(rows: DataFrame, key: str, attribute: str, *states: DataFrame) -> dict[int, int]:
+        pairs = stack(state.select(key, attribute).dropna() for state in states)
+        changed = materialize(pairs.groupBy(key, attribute).count().where("count = 1").select(key))
+        return {} if changed.isEmpty() else parts_of(schema.FACT, lookup(rows, changed, [key], "left_semi"))
+
+    changes = [
+        (new.sales, "sku_code", "short_brand", old.products, new.products),
+        (stack([new.extracts.postings, new.extracts.spend]), "gl_code_sap", LINE_LEVEL, old.accounts, new.accounts),
+    ]
+    return set().union(*side_by_side(warehouse.spark, lambda change: using_changed(*change), changes))
 
 
 def _account_totals(warehouse: Warehouse, moment: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -18,14 +18,15 @@ class KeyedTable:
     """A change table: each update is one partition, and a key's rows are those of its latest update.
 
     Updates are numbered without gaps from 0, which begins afresh. Writing the latest again after a
-    failure only overwrites it. Every ``snapshot_every`` updates the whole table is written, and
-    reads start from there.
+    failure only overwrites it. Every ``snapshot_every`` updates the whole table is written. Reads start
+    from there, and the update after it, which proves that it is final, removes all older ones.
     """
 
     def __init__(
         self, layer: str, name: str, columns: Mapping[str, str], keys: Sequence[str], snapshot_every: int = 60
     ):
-        self.table = Table(layer, name, {**columns, "removed": "boolean", "update_no": "bigint"}, ("update_no",))
+        numbers = {"snapshot_no": "bigint", "update_no": "bigint"}
+        self.table = Table(layer, name, {**columns, "removed": "boolean", **numbers}, tuple(numbers))
         self.columns = list(columns)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
@@ -33,7 +34,7 @@ class KeyedTable:
     def read(self, warehouse: Warehouse, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows in force after the update ``as_of``, by default the latest; ``only`` limits the keys."""
         if as_of is None:
-            as_of = max((spec["update_no"] for spec in warehouse.partitions(self.table)), default=0)
+            as_of = warehouse.read(self.table).agg(F.max("update_no")).first()[0] or 0
         snapshot = as_of - as_of % self.snapshot_every
         updates = warehouse.read(self.table).where(F.col("update_no").between(snapshot, as_of))
         if only is not None:
@@ -54,4 +55,17 @@ class KeyedTable:
             untouched = lookup(before, changes.select(*self.keys).distinct(), self.keys, "left_anti", match_nulls=True)
             changes = materialize(stack([untouched, changes]))
         write = warehouse.replace_partitions if update_no > 0 else warehouse.replace
-        write({self.table: changes.withColumn("update_no", F.lit(update_no))})
+        numbers = {"snapshot_no": F.lit(update_no // self.snapshot_every), "update_no": F.lit(update_no)}
+        write({self.table: changes.withColumns(numbers)})
+        final_snapshot, since = divmod(update_no - 1, self.snapshot_every)
+        if not since:
+            warehouse.drop_parts(self.table, [final_snapshot - 1])
+
+    def combined(self, warehouse: Warehouse, update_no: int, rows: DataFrame, totals: Sequence[Column]) -> DataFrame:
+        """The ``totals`` of the keys of ``rows``, over these and the stored rows together.
+
+        They build on the update before ``update_no``, so a repeat adds nothing twice.
+        """
+        added = materialize(rows.groupBy(*self.keys).agg(*totals))
+        stored = self.read(warehouse, as_of=update_no - 1, only=added)
+        return materialize(stack([stored, added]).groupBy(*self.keys).agg(*totals))

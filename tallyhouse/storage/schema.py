@@ -8,24 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.functions.periods import PERIOD
+from tallyhouse.functions.periods import FIRST_YEAR, LAST_YEAR
 from tallyhouse.functions.stamps import VALID_FROM, VALID_TO
 from tallyhouse.sources import layouts
 
 TIMESTAMP = "timestamp_ntz"
 
 
+class Split(NamedTuple):
+    """A partition ``column`` that writes compute by an SQL ``expression``. Its values are few, and number the parts."""
+
+    column: str
+    expression: str
+
+
+# A valid period is the part 202301 or the like. All other rows share one part, whatever they say.
+ODD_PERIODS = 0
+BY_PERIOD = Split(
+    "period_key",
+    f"if(year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND month BETWEEN 1 AND 12, year * 100 + month, {ODD_PERIODS})",
+)
+BY_WORKBOOK = Split("shelf", "int(pmod(workbook_id div 1000, 256))")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table. If it has a ``key``, loads check that this column is filled and unique."""
+    """A Parquet table, partitioned by some of its columns or else by a ``split``.
+
+    If it has a ``key``, loads check that this column is filled and unique.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     key: str | None = None
+    split: Split | None = None
+
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return (self.split.column,) if self.split else self.partition_by
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -65,11 +90,11 @@ _RAW_POSTING = {**SHEET_PLACE, **DELIVERY, **_SOURCE, **_sheet_columns(layouts.C
 _RAW_SPEND = {**SHEET_PLACE, **DELIVERY, **_SOURCE, **_sheet_columns(layouts.BRAND_SPEND)}
 
 # Nothing in the books crosses a month, so postings are stored by period and restated by period.
-# Staging is further divided by batch, which lets a repeated batch overwrite itself.
+# Staged rows carry their batch, which lets a repeated batch replace itself.
 STAGED_ACCOUNTS = Table("staging", "pl_struct", _RAW_ACCOUNT)
 STAGED_PRODUCTS = Table("staging", "prod", _RAW_PRODUCT)
-STAGED_SPEND = Table("staging", "stg_ap_brand", {**_RAW_SPEND, **BATCH}, (*PERIOD, "batch_id"))
-STAGED_POSTINGS = Table("staging", "stg_data", {**_RAW_POSTING, **BATCH}, (*PERIOD, "batch_id"))
+STAGED_SPEND = Table("staging", "stg_ap_brand", {**_RAW_SPEND, **BATCH}, split=BY_PERIOD)
+STAGED_POSTINGS = Table("staging", "stg_data", {**_RAW_POSTING, **BATCH}, split=BY_PERIOD)
 
 ODS_ACCOUNTS = Table(
     "ods",
@@ -78,14 +103,15 @@ ODS_ACCOUNTS = Table(
     key="gl_code_sap",
 )
 ODS_PRODUCTS = Table("ods", "prod", {**PRODUCT, **VALIDITY}, key="sku_code")
-ODS_LEDGER = Table("ods", "ods_data", {**ENTRY, **_SOURCE}, PERIOD)
+ODS_LEDGER = Table("ods", "ods_data", {**ENTRY, **_SOURCE}, split=BY_PERIOD)
 
 DIM_ACCOUNTS = Table("dds", "dim_pl", _sheet_columns(layouts.ACCOUNTS), key="gl_code_sap")
 DIM_PRODUCTS = Table("dds", "dim_prods", {**PRODUCT, **VALIDITY}, key="sku_code")
 DIM_CALENDAR = Table("dds", "dim_calendar", {"month": "int", "half_year": "int", "quarter": "int"}, key="month")
-FACT = Table("dds", "fact_tbl", {**ENTRY, **_SOURCE}, PERIOD)
+FACT = Table("dds", "fact_tbl", {**ENTRY, **_SOURCE}, split=BY_PERIOD)
 
-STAGING = (STAGED_ACCOUNTS, STAGED_PRODUCTS, STAGED_SPEND, STAGED_POSTINGS)
+STAGED_FEEDS = (STAGED_SPEND, STAGED_POSTINGS)
+STAGING = (STAGED_ACCOUNTS, STAGED_PRODUCTS, *STAGED_FEEDS)
 ODS = (ODS_ACCOUNTS, ODS_PRODUCTS, ODS_LEDGER)
 STAR = (DIM_ACCOUNTS, DIM_PRODUCTS, DIM_CALENDAR, FACT)
 
@@ -110,13 +136,14 @@ MART = View(
     {"fact": FACT, "products": DIM_PRODUCTS, "accounts": DIM_ACCOUNTS, "calendar": DIM_CALENDAR},
 )
 
-UNREADABLE_FILES = Table("quarantine", "files", {"workbook_id": "bigint", **_SOURCE, **_REASON})
+UNREADABLE_FILES = Table("quarantine", "files", {"workbook_id": "bigint", **_SOURCE, **_REASON}, split=BY_WORKBOOK)
 REJECTED_CELLS = Table(
     "quarantine",
     "cells",
     {"workbook_id": "bigint", "row_no": "int", "column_name": "string", **_SOURCE, "value": "string", **_REASON},
+    split=BY_WORKBOOK,
 )
 REJECTED_ACCOUNTS = Table("quarantine", "accounts", {**_RAW_ACCOUNT, **_REASON, **_KEPT})
 REJECTED_PRODUCTS = Table("quarantine", "products", {**_RAW_PRODUCT, **_REASON, **_KEPT})
 REJECTED_REVISIONS = Table("quarantine", "revisions", {**REVISION, **_REASON, **BATCH}, ("batch_id",))
-UNALLOCATED_SPEND = Table("quarantine", "unallocated_spend", {**_RAW_SPEND, **_REASON}, PERIOD)
+UNALLOCATED_SPEND = Table("quarantine", "unallocated_spend", {**_RAW_SPEND, **_REASON}, split=BY_PERIOD)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import PERIOD, Period
 from tallyhouse.operators.constraints import require_key
 from tallyhouse.storage import files
 from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.schema import Table, View
-from tallyhouse.storage.scratch import scratch_path
+from tallyhouse.storage.scratch import working_path
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_APPEND = "INSERT INTO {}"
+_REPLACE = "INSERT OVERWRITE {} WITH (partitionOverwriteMode = 'static')"
+_REPLACE_PARTITIONS = "INSERT OVERWRITE {} WITH (partitionOverwriteMode = 'dynamic')"
+
+# Values of a table's first partition column; None stands for the whole table.
+Parts = Collection[int] | None
 
 
 class Warehouse:
     """Reads and writes the tables at ``location``, creating layers and tables that are absent.
 
-    Every write overwrites a whole table or whole partitions, so repeating it never doubles rows.
+    Every write but :meth:`append` overwrites a table or whole partitions, so repeating it doubles no rows.
     There must be one writer at a time. ``prefix`` goes before the layer names, to let several
     warehouses share a catalog.
     """
@@ -30,7 +37,7 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.prefix = prefix
-        self._created: set[Table | str] = set()
+        self._created: set[str] = set()
 
     def name(self, relation: Table | View) -> str:
         """The qualified name in the catalog, for use in SQL."""
@@ -42,48 +49,89 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Make sure that the catalog has the tables, with any files that an earlier run stored."""
         for table in tables:
-            if table not in self._created:
+            if str(table) not in self._created:
                 self._create_layer(table.layer)
                 self._create_table(table)
-                self._created.add(table)
+                self._created.add(str(table))
 
-    def read(self, relation: Table | View) -> DataFrame:
+    def read(self, relation: Table | View, parts: Parts = None) -> DataFrame:
         """The stored rows, with columns in their declared order. A table never written is empty."""
         if isinstance(relation, View):
             return self.spark.table(self.name(relation))
         self.create(relation)
-        return self.spark.table(self.name(relation)).selectExpr(*relation.columns)
+        rows = self.spark.table(self.name(relation))
+        if parts is not None:
+            rows = rows.where(F.col(relation.partition_columns[0]).isin(sorted(parts)))
+        return rows.selectExpr(*relation.columns)
 
-    def partitions(self, table: Table) -> list[dict[str, int | None]]:
-        """The values of the partition columns, all of them integers, for each stored partition."""
+    def stored_parts(self, table: Table, among: Parts = None) -> set[int]:
+        """The parts that a table has. Asking only ``among`` some of them lists no others."""
         self.create(table)
+        if among is not None:
+            folder = f"{self.path(table)}/{table.partition_columns[0]}="
+            return {part for part in among if files.exists(self.spark, f"{folder}{part}")}
         specs = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        pairs = ([part.split("=") for part in spec.partition.split("/")] for spec in specs)
-        return [{name: None if value == _NULL_PARTITION else int(value) for name, value in spec} for spec in pairs]
+        return {int(spec.partition.split("/")[0].partition("=")[2]) for spec in specs}
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace all rows of the given tables. Nothing is written if any of them breaks its key."""
         keyed = [table for table in contents if table.key]
         side_by_side(self.spark, lambda table: require_key(contents[table], table.key), keyed)
-        self._write_all(contents, "static")
+        self._write_all(contents, _REPLACE)
 
     def replace_partitions(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace the partitions that the given rows fall into, and leave the others unwritten."""
-        self._write_all(contents, "dynamic")
-
-    def empty_periods(self, table: Table, periods: Collection[Period]) -> None:
-        """Replace the given periods by nothing, which :meth:`replace_partitions` can't express."""
-        if not periods:
+        self._write_all(contents, _REPLACE_PARTITIONS)
+
+    def append(self, contents: Mapping[Table, DataFrame], *, rebalance: bool = True) -> None:
+        """Add rows in new files. Without ``rebalance``, each partition of the rows gets files of its own."""
+        self._write_all(contents, _APPEND, rebalance)
+
+    def drop_parts(self, table: Table, parts: Collection[int]) -> None:
+        """Replace the given parts by nothing, which :meth:`replace_partitions` can't express."""
+        first, *others = table.partition_columns
+        nothing = ", ".join("NULL" for name in table.columns if name != first)
+        # Writes to one table share its folder for unfinished files, so they can't run side by side.
+        for part in self.stored_parts(table, parts):
+            partition = f"PARTITION ({', '.join([f'{first} = {part}', *others])})"
+            self.spark.sql(f"{_REPLACE.format(self.name(table))} {partition} SELECT {nothing} WHERE false")
+            if not others:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
+
+    def rewrite(
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        parts: Parts = None,
+        arrange: Callable[[Table], DataFrame] | None = None,
+    ) -> None:
+        """Replace some parts by a ``change`` of their own rows, in a way that no stop can lose any.
+
+        The new rows go to a draft first. A note then declares the draft whole, and it is copied into
+        the table; if that is cut short, the next write to the table copies it again before it begins.
+        ``arrange`` may read the draft into the partitions that are to become its files.
+        """
+        self.finish_rewrite(table)
+        if parts is not None and not parts:
             return
-        nothing = self.read(table).drop(*table.partition_by).limit(0)
-
-        def empty(partition: dict[str, int | None]) -> None:
-            folder = "/".join(_spelt(partition, null=_NULL_PARTITION))
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION ({', '.join(_spelt(partition, 'NULL'))})")
-
-        stale = [stored for stored in self.partitions(table) if (stored["year"], stored["month"]) in periods]
-        side_by_side(self.spark, empty, stale)
+        draft = _draft_of(table)
+        self.replace({draft: change(self.read(table, parts))})
+        files.write_note(self.spark, self._note(table), json.dumps(None if parts is None else sorted(parts)) + "\n")
+        self.finish_rewrite(table, arrange(draft) if arrange else None)
+
+    def finish_rewrite(self, table: Table, arranged: DataFrame | None = None) -> None:
+        """Complete a :meth:`rewrite` of the table whose draft is whole, if there is one."""
+        note = files.read_note(self.spark, self._note(table))
+        if not note.endswith("\n"):
+            return
+        draft, parts = _draft_of(table), json.loads(note)
+        self.create(table)
+        rows = self.read(draft) if arranged is None else arranged
+        self._write(table, rows, _REPLACE if parts is None else _REPLACE_PARTITIONS, rebalance=arranged is None)
+        if parts is not None:
+            self.drop_parts(table, set(parts) - self.stored_parts(draft, parts))
+        files.write_note(self.spark, self._note(table), "")
+        self._write(draft, self.read(table).limit(0), _REPLACE, rebalance=False)
 
     def publish(self, view: View) -> None:
         """Create or replace a view. It holds no rows, so it follows later loads of its tables."""
@@ -95,19 +143,23 @@ class Warehouse:
     def withdraw(self, view: View) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name(view)}")
 
-    def _write_all(self, contents: Mapping[Table, DataFrame], overwrite_mode: str) -> None:
+    def _note(self, table: Table) -> str:
+        return f"{self.path(_draft_of(table))}.pending"
+
+    def _write_all(self, contents: Mapping[Table, DataFrame], command: str, rebalance: bool = True) -> None:
         self.create(*contents)
-        side_by_side(self.spark, lambda table: self._write(table, contents[table], overwrite_mode), contents)
-
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        columns = [*(name for name in table.columns if name not in table.partition_by), *table.partition_by]
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        hint = "/*+ REBALANCE(year, month) */" if set(PERIOD) <= set(table.partition_by) else ""
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name(table)} WITH (partitionOverwriteMode = '{overwrite_mode}') "
-            f"SELECT {hint} {', '.join(columns)} FROM {{rows}}",
-            rows=rows,
-        )
+        for table in contents:
+            self.finish_rewrite(table)
+        side_by_side(self.spark, lambda table: self._write(table, contents[table], command, rebalance), contents)
+
+    def _write(self, table: Table, rows: DataFrame, command: str, rebalance: bool) -> None:
+        columns = [*(name for name in table.columns if name not in table.partition_by), *table.partition_columns]
+        if table.split:
+            rows = rows.withColumn(table.split.column, F.expr(table.split.expression))
+        # Rebalancing gathers a small part into one file and splits a large one over many tasks.
+        hint = f"/*+ REBALANCE({table.split.column}) */" if table.split and rebalance else ""
+        insert = command.format(self.name(table))
+        rows.sparkSession.sql(f"{insert} SELECT {hint} {', '.join(columns)} FROM {{rows}}", rows=rows)
         # The rows of a micro-batch belong to a session of their own, with its own file listings.
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -122,22 +174,28 @@ class Warehouse:
         self._created.add(layer)
 
     def _create_table(self, table: Table) -> None:
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in table.columns.items())
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        types = {**table.columns, **({table.split.column: "int"} if table.split else {})}
+        columns = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partition_columns else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} LOCATION :path",
             {"path": self.path(table)},
         )
-        if table.partition_by and files.exists(self.spark, self.path(table)):
+        if table.partition_columns and files.exists(self.spark, self.path(table)):
             self.spark.sql(f"REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
 
 
 def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:
-    """The given warehouse, the one at the given location, or else a new one in the shared folder."""
+    """The given warehouse, the one at the given location, or else one that lasts as long as the application."""
     if warehouse is None:
-        return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+        return Warehouse(spark, working_path(spark, "warehouse"), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
     return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, str(warehouse))
 
 
-def _spelt(partition: Mapping[str, int | None], null: str) -> list[str]:
-    return [f"{name}={null if value is None else value}" for name, value in partition.items()]
+def parts_of(table: Table, rows: DataFrame) -> dict[int, int]:
+    """The parts of a split table that ``rows`` would fall into, with their numbers of rows."""
+    return dict(rows.groupBy(F.expr(table.split.expression)).count().collect())
+
+
+def _draft_of(table: Table) -> Table:
+    return dataclasses.replace(table, layer="drafts", name=f"{table.layer}_{table.name}")

@@ -1,8 +1,8 @@
 """Alerts for sales postings that come in again on another sheet.
 
 A row may come out of order by any length of time, so no sighting can ever be forgotten. Sightings
-are therefore kept in a table rather than in streaming state, and each batch reads back only those
-that arrived within a week of its own.
+are therefore kept in a table rather than in streaming state, by week of arrival. Each batch reads back
+only its own weeks and their neighbours.
 """
 
 from __future__ import annotations
@@ -14,24 +14,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.functions.stamps import stamp
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ledger import SKU_MONTH, with_sku_numbers
 from tallyhouse.sources.layouts import SALES
 from tallyhouse.storage import schema
+from tallyhouse.storage.compaction import compact_now_and_then
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.schema import Table
+from tallyhouse.storage.schema import Split, Table
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, parts_of
 from tallyhouse.streaming.runner import StreamJob
 
 SUSPECT_WITHIN = timedelta(days=7)
 
 _POSTING = [*SKU_MONTH, "amount"]
 _SIGHTING = {**dict.fromkeys(SKU_MONTH, "int"), "amount": AMOUNT, **schema.DELIVERY}
+_BY_WEEK = Split("arrival_week", f"int(floor(unix_date(date(arrived_at)) / {SUSPECT_WITHIN.days}))")
 
-SIGHTINGS = Table("monitoring", "sales_sightings", {**_SIGHTING, **schema.BATCH}, ("batch_id",))
+SIGHTINGS = Table("monitoring", "sales_sightings", {**_SIGHTING, **schema.BATCH}, split=_BY_WEEK)
 ALERTS = KeyedTable(
     "monitoring", "duplicate_alerts", {**_SIGHTING, "earlier_delivery_id": "bigint"}, keys=list(_SIGHTING)
 )
@@ -48,17 +49,21 @@ def stream_duplicate_alerts(
 
 
 def merge_sightings(warehouse: Warehouse, sales: DataFrame, batch_id: int) -> None:
-    """Store a batch, and judge its sightings again along with the later ones that it may precede."""
-    warehouse.replace_partitions({SIGHTINGS: sales.withColumn("batch_id", F.lit(batch_id))})
-    stored, is_new, arrived_at = warehouse.read(SIGHTINGS), F.col("batch_id") == batch_id, F.col("arrived_at")
-    span = stored.where(is_new).agg(F.min(arrived_at), F.max(arrived_at)).first()
-    first, last = (stamp(moment) if moment else F.lit(None).cast(schema.TIMESTAMP) for moment in span)
+    """Store a batch, and judge its sightings again along with the later ones that it may precede.
 
-    nearby = stored.where(arrived_at.between(first - SUSPECT_WITHIN, last + SUSPECT_WITHIN))
+    A batch that is repeated is stored twice, which is harmless because equal sightings count as one.
+    """
+    weeks = parts_of(SIGHTINGS, sales)
+    warehouse.append({SIGHTINGS: sales.withColumn("batch_id", F.lit(batch_id))})
+    nearby = warehouse.read(SIGHTINGS, {week + step for week in weeks for step in (-1, 0, 1)})
+    is_new = F.col("batch_id") == batch_id
     on_several_sheets = F.min("delivery_id") < F.max("delivery_id")
     postings = nearby.groupBy(*_POSTING).agg((on_several_sheets & F.bool_or(is_new)).alias("is_candidate"))
     candidates = lookup(nearby, postings.where("is_candidate"), _POSTING, "left_semi")
-    ALERTS.update(warehouse, batch_id, suspect_sightings(candidates).where(arrived_at >= first))
+    # A week can be judged only if the one before it was read too.
+    judged = F.expr(_BY_WEEK.expression).isin([week + step for week in weeks for step in (0, 1)])
+    ALERTS.update(warehouse, batch_id, suspect_sightings(candidates).where(judged))
+    compact_now_and_then(warehouse, batch_id, SIGHTINGS)
 
 
 def suspect_sightings(sales: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def stream_line_totals(
         rows = with_posted_line(with_sku_numbers(postings), accounts)
         rows = rows.withColumns({"row_count": F.lit(1), "last_arrived_at": F.col("arrived_at")})
         branded = with_products(rows.groupBy(*SKU_MONTH, "line").agg(*sums), products)
-        FLASH_TOTALS.update(job.warehouse, batch_id, _add_to_stored(job, FLASH_TOTALS, batch_id, branded, sums))
+        FLASH_TOTALS.update(job.warehouse, batch_id, FLASH_TOTALS.combined(job.warehouse, batch_id, branded, sums))
 
     job.run(job.feeds(*LEDGER_FEEDS), add_batch)
     return FLASH_TOTALS.read(job.warehouse)
@@ -81,20 +81,13 @@ def stream_spend_wait(
     def add_batch(feeds: DataFrame, batch_id: int) -> None:
         totals = _by_side(with_sku_numbers(feeds)).groupBy("sku_code", *BRAND_MONTH).agg(*sums)
         branded = with_products(totals, products).withColumn("short_brand", F.coalesce("short_brand", "product_brand"))
-        merged = _add_to_stored(job, SPEND_STATUS, batch_id, branded.where(all_filled(*BRAND_MONTH)), sums)
+        merged = SPEND_STATUS.combined(job.warehouse, batch_id, branded.where(all_filled(*BRAND_MONTH)), sums)
         SPEND_STATUS.update(job.warehouse, batch_id, merged.withColumn("status", _spend_status()))
 
     job.run(job.feeds(SALES, BRAND_SPEND), add_batch)
     return SPEND_STATUS.read(job.warehouse).where(F.isnotnull("status"))
 
 
-def _add_to_stored(job: StreamJob, table: KeyedTable, batch_id: int, rows: DataFrame, sums: list[Column]) -> DataFrame:
-    """New totals for the batch's keys. They build on the batch before, so a repeat adds nothing twice."""
-    added = materialize(rows.groupBy(*table.keys).agg(*sums))
-    stored = table.read(job.warehouse, as_of=batch_id - 1, only=added)
-    return materialize(stack([stored, added]).groupBy(*table.keys).agg(*sums))
-
-
 def _by_side(feeds: DataFrame) -> DataFrame:
     amount, arrived_at = F.col("amount"), F.col("arrived_at")
     return feeds.withColumns(

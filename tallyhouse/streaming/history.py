@@ -13,13 +13,16 @@ from tallyhouse.plans.books import read_products
 from tallyhouse.plans.master_data import PRODUCT_HISTORY, quarantine_revisions
 from tallyhouse.sources.tables import REVISIONS
 from tallyhouse.storage import schema
+from tallyhouse.storage.compaction import compact_now_and_then
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.schema import Table
+from tallyhouse.storage.schema import Split, Table
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, parts_of
 from tallyhouse.streaming.runner import StreamJob
 
-REVISION_LOG = Table("staging", "product_revisions", {**schema.REVISION, "sku": "int", **schema.BATCH}, ("batch_id",))
+REVISION_LOG = Table(
+    "staging", "product_revisions", {**schema.REVISION, "sku": "int"}, split=Split("sku_group", "pmod(hash(sku), 32)")
+)
 LIVE_HISTORY = KeyedTable("dds", "dim_prods_history_live", PRODUCT_HISTORY.columns, keys=["sku_code"])
 
 
@@ -29,24 +32,26 @@ def stream_product_history(
     """Maintain the products' validity intervals from a stream of edits that can come late or twice.
 
     A late edit can split, join or renumber versions, so each edited SKU is worked out again from
-    all its edits. Other SKUs are not written.
+    all its edits, which are logged by groups of SKUs. Other groups are not read, and other SKUs not written.
     """
     job = StreamJob(spark, "product_history", data_dir, warehouse, follow)
     products = materialize(read_products(spark, data_dir))
-    if not job.warehouse.partitions(LIVE_HISTORY.table):
+    if not job.warehouse.stored_parts(LIVE_HISTORY.table):
         LIVE_HISTORY.update(job.warehouse, 0, first_versions(products))
 
     def merge(revisions: DataFrame, batch_id: int) -> None:
         quarantine_revisions(job.warehouse, revisions, batch_id)
-        logged = revisions.withColumns({"sku": sku_number(), "batch_id": F.lit(batch_id)})
-        job.warehouse.replace_partitions({REVISION_LOG: logged})
+        logged = revisions.withColumn("sku", sku_number()).where(F.isnotnull("sku"))
+        # A repeated batch is logged twice, and like any copy of an edit changes nothing.
+        job.warehouse.append({REVISION_LOG: logged})
 
-        log = job.warehouse.read(REVISION_LOG)
-        edited = log.where(F.col("batch_id") == batch_id).select("sku").distinct()
+        log = job.warehouse.read(REVISION_LOG, parts_of(REVISION_LOG, logged))
+        edited = logged.select("sku").distinct()
         versions = product_versions(
             products.join(edited.toDF("sku_code"), "sku_code", "left_semi"), lookup(log, edited, ["sku"], "left_semi")
         )
         LIVE_HISTORY.update(job.warehouse, batch_id + 1, versions)
+        compact_now_and_then(job.warehouse, batch_id, REVISION_LOG)
 
     job.run(job.table(REVISIONS), merge)
     return with_text_stamps(LIVE_HISTORY.read(job.warehouse))

@@ -1,6 +1,7 @@
-"""Monitors built on stateful aggregation.
+"""Monitors of arriving postings. Neither sets a watermark: a posting counts however late it comes.
 
-Neither sets a watermark: a posting counts however late it comes. State is one row per result row.
+Weekly arrivals are a row per feed and day, and live in streaming state. Product months grow with the
+business, so they are kept in a table instead, and each batch merges into it.
 """
 
 from __future__ import annotations
@@ -31,15 +32,22 @@ ARRIVALS = KeyedTable(
     },
     keys=["source", "window_start"],
 )
+
+_NEEDED_FOR_GROSS_PROFIT = (lines.GROSS_SALES, *lines.PRODUCT_COSTS)
+_NEEDED_COLUMNS = lines.columns(_NEEDED_FOR_GROSS_PROFIT)
+
+# Beside the status, each needed line has a column with the moment at which it first arrived.
 READINESS = KeyedTable(
     "monitoring",
     "close_readiness",
-    {**dict.fromkeys(SKU_MONTH, "int"), "first_arrived_at": TIMESTAMP, "waiting_for": "string", "ready_at": TIMESTAMP},
+    {
+        **dict.fromkeys(SKU_MONTH, "int"),
+        **{"first_arrived_at": TIMESTAMP, "waiting_for": "string", "ready_at": TIMESTAMP},
+        **dict.fromkeys(_NEEDED_COLUMNS, TIMESTAMP),
+    },
     keys=SKU_MONTH,
 )
 
-_NEEDED_FOR_GROSS_PROFIT = (lines.GROSS_SALES, *lines.PRODUCT_COSTS)
-
 
 def weekly_arrivals(feeds: DataFrame) -> DataFrame:
     """Volume, defects and lateness per feed over seven-day windows that start at every midnight."""
@@ -54,20 +62,18 @@ def weekly_arrivals(feeds: DataFrame) -> DataFrame:
     return weeks.withColumn("window_start", F.col("window.start"))
 
 
-def close_readiness(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per SKU-month, the lines that gross profit still waits for, and when the last of them came."""
-    needed = _NEEDED_FOR_GROSS_PROFIT
-    rows = with_posted_line(postings, accounts).where(all_filled(*SKU_MONTH) & F.col("line").isin(lines.labels(needed)))
-    first_arrivals = rows.groupBy(*SKU_MONTH).agg(
-        *(F.min(F.when(F.col("line") == label, F.col("arrived_at"))).alias(column) for label, column in needed)
-    )
-    columns = lines.columns(needed)
-    return first_arrivals.select(
-        *SKU_MONTH,
-        F.least(*columns).alias("first_arrived_at"),
-        missing_labels(needed).alias("waiting_for"),
-        F.when(all_filled(*columns), F.greatest(*columns)).alias("ready_at"),
-    )
+def merge_readiness(warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, batch_id: int) -> None:
+    """Update, for the SKU-months of a batch, the lines that gross profit waits for and when the last of them came."""
+    needed, line = _NEEDED_FOR_GROSS_PROFIT, F.col("line")
+    rows = with_posted_line(postings, accounts).where(all_filled(*SKU_MONTH) & line.isin(lines.labels(needed)))
+    rows = rows.withColumns({column: F.when(line == label, F.col("arrived_at")) for label, column in needed})
+    firsts = READINESS.combined(warehouse, batch_id, rows, [F.min(name).alias(name) for name in _NEEDED_COLUMNS])
+    status = {
+        "first_arrived_at": F.least(*_NEEDED_COLUMNS),
+        "waiting_for": missing_labels(needed),
+        "ready_at": F.when(all_filled(*_NEEDED_COLUMNS), F.greatest(*_NEEDED_COLUMNS)),
+    }
+    READINESS.update(warehouse, batch_id, firsts.withColumns(status))
 
 
 def stream_arrival_monitor(
@@ -75,7 +81,9 @@ def stream_arrival_monitor(
 ) -> DataFrame:
     """Watch each feed's volume, lateness and defects over sliding weeks as deliveries arrive."""
     job = StreamJob(spark, "arrival_monitor", data_dir, warehouse, follow)
-    return _keep_updated(job, ARRIVALS, weekly_arrivals(job.feeds(*FEEDS)))
+    weeks = weekly_arrivals(job.feeds(*FEEDS))
+    job.run(weeks, lambda changed, batch_id: ARRIVALS.update(job.warehouse, batch_id, changed), mode="update")
+    return ARRIVALS.read(job.warehouse)
 
 
 def stream_close_readiness(
@@ -84,9 +92,6 @@ def stream_close_readiness(
     """Track, as postings stream in, when each product's month has all the lines for gross profit."""
     job = StreamJob(spark, "close_readiness", data_dir, warehouse, follow)
     accounts = materialize(read_accounts(spark, data_dir))
-    return _keep_updated(job, READINESS, close_readiness(with_sku_numbers(job.feeds(*LEDGER_FEEDS)), accounts))
-
-
-def _keep_updated(job: StreamJob, table: KeyedTable, aggregate: DataFrame) -> DataFrame:
-    job.run(aggregate, lambda changed, batch_id: table.update(job.warehouse, batch_id, changed), mode="update")
-    return table.read(job.warehouse)
+    postings = with_sku_numbers(job.feeds(*LEDGER_FEEDS))
+    job.run(postings, lambda rows, batch_id: merge_readiness(job.warehouse, rows, accounts, batch_id))
+    return READINESS.read(job.warehouse).drop(*_NEEDED_COLUMNS)

@@ -15,6 +15,7 @@ from tallyhouse.plans.restatement import merge_batch
 from tallyhouse.sources.layouts import ACCOUNTS, BRAND_SPEND, FEEDS, PRODUCTS
 from tallyhouse.sources.tables import Extracts, read_sheet
 from tallyhouse.storage import schema
+from tallyhouse.storage.compaction import compact_now_and_then
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
@@ -43,6 +44,7 @@ def incremental_refresh(
         else:
             merge_batch(job.warehouse, postings, spend, batch_id, formulas)
             job.warehouse.publish(schema.MART)
+            compact_now_and_then(job.warehouse, batch_id, *schema.STAGED_FEEDS)
 
     job.run(job.feeds(*FEEDS), merge)
     return job.warehouse.read(schema.FACT)

@@ -14,13 +14,19 @@ from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.scratch import working_tables
 from tallyhouse.storage.warehouse import Warehouse, open_warehouse
 
-REFRESH_SECONDS = 60
+REFRESH_SECONDS_SETTING = "spark.tallyhouse.refreshSeconds"
+DEFAULT_REFRESH_SECONDS = 60
 
 BACKLOG_BATCHES_SETTING = "spark.tallyhouse.backlogBatches"
 DEFAULT_BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+def refresh_seconds(spark: SparkSession) -> int:
+    """How often a job that keeps running looks for new files."""
+    return int(spark.conf.get(REFRESH_SECONDS_SETTING, str(DEFAULT_REFRESH_SECONDS)))
+
+
 class StreamJob:
     """One streaming job over the tables in ``data_dir``, with its checkpoint in the warehouse.
 
@@ -52,7 +58,8 @@ class StreamJob:
 
     def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Call ``handle_batch`` with each batch and its id. It must be safe to repeat for an id."""
-        trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"} if self._follow else {"availableNow": True}
+        interval = f"{refresh_seconds(self.spark)} seconds"
+        trigger = {"processingTime": interval} if self._follow else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(working_tables()(handle_batch)).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
         try:

@@ -1,53 +1,48 @@
 """Keeping the whole warehouse current from a stream of saved workbooks.
 
-Each save is unpacked once, into a log. Staging is the part of that log which belongs to the saves
-that count, so it can be restated without opening a file again.
+Each save is unpacked once. Its rows take the place of the earlier save's in staging, and only the
+months of those two are restated. A table of the current saves remembers which months each one has.
 """
 
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Sequence
 from datetime import datetime
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import PERIOD, Period, in_periods
 from tallyhouse.functions.stamps import DEFAULT_LOAD_TIME
 from tallyhouse.lines import CONVENTIONAL, Formula, charted_lines
 from tallyhouse.operators.dimensions import MissingLineError, require_lines
-from tallyhouse.operators.ledger import periods_of
 from tallyhouse.plans import layers
 from tallyhouse.plans.books import Books
-from tallyhouse.plans.restatement import restate_periods
+from tallyhouse.plans.restatement import all_periods, apply_master_data, restate_periods
 from tallyhouse.sources import layouts, workbooks
-from tallyhouse.sources.inbox import FILE, collect_saves, has_inbox_table, is_expected, latest_id
-from tallyhouse.sources.tables import WORKBOOKS, Extracts
+from tallyhouse.sources.inbox import FILE, collect_saves, current_ids, has_inbox_table
+from tallyhouse.sources.tables import WORKBOOKS, stack
 from tallyhouse.storage import schema
+from tallyhouse.storage.keyed import KeyedTable
+from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.schema import Table
 from tallyhouse.storage.scratch import materialize, working_tables
-from tallyhouse.storage.warehouse import Warehouse, open_warehouse
-from tallyhouse.streaming.runner import REFRESH_SECONDS, StreamJob
+from tallyhouse.storage.warehouse import Parts, Warehouse, open_warehouse
+from tallyhouse.streaming.runner import StreamJob, refresh_seconds
 
 logger = logging.getLogger(__name__)
 
 _SAVE = {"workbook_id": "bigint", "folder": "string", "file_name": "string", "modified_at": schema.TIMESTAMP}
 
-SAVE_LOG = Table("inbox", "saves", {**_SAVE, **schema.BATCH}, ("batch_id",))
-ROW_LOG = Table(
-    "inbox",
-    "sheet_rows",
-    {
-        **schema.SHEET_PLACE,
-        **dict.fromkeys(("source", "role", "error"), "string"),
-        **layouts.COLUMN_TYPES,
-        "defects": "array<struct<column_name: string, value: string, reason: string>>",
-        **schema.BATCH,
-    },
-    ("batch_id",),
-)
+CURRENT_SAVES = KeyedTable("inbox", "current_saves", {**_SAVE, "periods": "array<int>", "flawed": "boolean"}, keys=FILE)
+
+_STAGED_IN = {
+    **dict.fromkeys(layouts.sources(layouts.LEDGER_FEEDS), schema.STAGED_POSTINGS),
+    layouts.BRAND_SPEND.source: schema.STAGED_SPEND,
+    layouts.PRODUCTS.source: schema.STAGED_PRODUCTS,
+    layouts.ACCOUNTS.source: schema.STAGED_ACCOUNTS,
+}
 
 
 def refresh_from_workbooks(
@@ -84,7 +79,7 @@ def refresh_from_workbooks(
     else:
         collect_and_drain()
         while follow:
-            time.sleep(REFRESH_SECONDS)
+            sleep(refresh_seconds(spark))
             with working_tables():
                 collect_and_drain()
 
@@ -100,44 +95,60 @@ def merge_saves(
     load_time: datetime = DEFAULT_LOAD_TIME,
     formulas: Sequence[Formula] = CONVENTIONAL,
 ) -> None:
-    """Take in one batch of saves. Repeating the latest batch changes nothing.
+    """Take in one batch of saves. Repeating the latest batch changes nothing, and the first begins afresh.
 
-    A changed feed restates the months of its old and new rows; changed master data restates all.
+    A changed feed restates the months of its old and new rows. A product or account sheet restates
+    those in which something it changes is used, and so none if it is saved again as it was.
     """
-    current, changed = _log_saves(warehouse, saves, batch_id)
-    scope = workbooks.accepted_rows(changed).select("source", *PERIOD).distinct().collect()
-    if any(row.source not in layouts.sources(layouts.FEEDS) for row in scope):
-        layers.stage_typed_rows(warehouse, current)
-        layers.store_ods(warehouse, load_time)
-        layers.store_star(warehouse, formulas)
-        warehouse.publish(schema.MART)
+    typed, changed = _take_in(warehouse, saves, batch_id)
+    if batch_id == layers.FULL_LOAD:
+        layers.stage_typed_rows(warehouse, typed)
+        apply_master_data(warehouse, all_periods(warehouse), load_time, formulas)
     else:
-        warehouse.replace(layers.workbook_quarantine(current))
-        _restate(warehouse, workbooks.as_extracts(current), {Period(row.year, row.month) for row in scope}, formulas)
-
-
-def _log_saves(warehouse: Warehouse, saves: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Log the batch; return the rows of all current saves, and of those that began or ceased to be."""
-    batch = F.lit(batch_id)
-    warehouse.replace_partitions({SAVE_LOG: saves.withColumn("batch_id", batch)})
-    files = warehouse.read(SAVE_LOG).where(is_expected()).groupBy(*FILE)
-    files = materialize(files.agg(latest_id().alias("now"), latest_id(F.col("batch_id") < batch).alias("before")))
-    current = files.select(F.col("now").alias("workbook_id"))
-    resaved = files.where(~F.col("now").eqNullSafe(F.col("before")))
-    changed = resaved.select(F.explode(F.array("now", "before")).alias("workbook_id"))
-
-    unpacked = workbooks.typed_rows(saves.join(current, "workbook_id", "left_semi"))
-    warehouse.replace_partitions({ROW_LOG: unpacked.withColumn("batch_id", batch)})
-    rows = warehouse.read(ROW_LOG)
-    return rows.join(current, "workbook_id", "left_semi"), rows.join(changed, "workbook_id", "left_semi")
-
-
-def _restate(warehouse: Warehouse, extracts: Extracts, periods: set[Period], formulas: Sequence[Formula]) -> None:
-    """Replace ``periods`` in every layer. Unlike a late delivery, a new save can leave one empty."""
-    touched = extracts.where(in_periods(periods))
-    warehouse.replace_partitions(layers.staged_feeds(touched.postings, touched.spend))
-    warehouse.empty_periods(schema.STAGED_SPEND, periods - periods_of(touched.spend))
-    without_postings = periods - periods_of(touched.postings)
-    for table in (schema.STAGED_POSTINGS, schema.ODS_LEDGER, schema.FACT):
-        warehouse.empty_periods(table, without_postings)
-    restate_periods(warehouse, periods, formulas)
+        parts = _restage(warehouse, typed, changed)
+        periods = {period for table in schema.STAGED_FEEDS for period in parts.get(table, ())}
+        if schema.STAGED_PRODUCTS in parts or schema.STAGED_ACCOUNTS in parts:
+            apply_master_data(warehouse, periods, load_time, formulas)
+        else:
+            restate_periods(warehouse, periods, formulas)
+    warehouse.publish(schema.MART)
+
+
+def _take_in(warehouse: Warehouse, saves: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Unpack the saves that now count. Returns their rows, and these saves together with those they replace."""
+    arrived = saves.select(*_SAVE)
+    known = CURRENT_SAVES.read(warehouse, as_of=batch_id - 1, only=arrived)
+    winners = materialize(arrived.join(current_ids(stack([known, arrived])), "workbook_id", "left_semi"))
+    typed = materialize(workbooks.typed_rows(saves.join(winners, "workbook_id", "left_semi")))
+
+    is_flawed = (F.col("role") == "unreadable") | ((F.col("role") == "data") & ~workbooks.is_accepted())
+    contents = typed.groupBy("workbook_id").agg(
+        F.collect_set(F.when(workbooks.is_accepted(), F.expr(schema.BY_PERIOD.expression))).alias("periods"),
+        F.bool_or(is_flawed).alias("flawed"),
+    )
+    current = winners.join(contents, "workbook_id").withColumn("is_current", F.lit(True))
+    changed = materialize(stack([current, known.join(winners, list(FILE), "left_semi")]))
+    CURRENT_SAVES.update(warehouse, batch_id, changed.where("is_current"))
+    return typed, changed
+
+
+def _restage(warehouse: Warehouse, typed: DataFrame, changed: DataFrame) -> dict[Table, Parts]:
+    """Swap the rows of the changed saves in staging and quarantine. Returns the parts that held or hold any."""
+    shelf = F.when(F.col("flawed"), F.expr(schema.BY_WORKBOOK.expression))
+    kinds = changed.select("file_name", shelf.alias("shelf"), F.explode_outer("periods").alias("period"))
+    parts: dict[Table, Parts] = {}
+    for source, periods, shelves in kinds.groupBy("file_name").agg(*map(F.collect_set, ("period", "shelf"))).collect():
+        places = {_STAGED_IN[source]: periods, schema.REJECTED_CELLS: shelves, schema.UNREADABLE_FILES: shelves}
+        for table, some in places.items():
+            parts[table] = {*parts.get(table, ()), *some} if table.split else None
+
+    new_rows = layers.staging_layer(workbooks.as_extracts(typed)) | layers.workbook_quarantine(typed)
+
+    def swap(table: Table) -> None:
+        def swapped(stored: DataFrame) -> DataFrame:
+            return stack([stored.join(changed.select("workbook_id"), "workbook_id", "left_anti"), new_rows[table]])
+
+        warehouse.rewrite(table, swapped, parts[table])
+
+    side_by_side(warehouse.spark, swap, parts)
+    return parts

@@ -2,26 +2,32 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.dimensions import MissingLineError
+from tallyhouse.plans import restatement
 from tallyhouse.plans.loads import build_warehouse
 from tallyhouse.sources.layouts import ACCOUNTS, COGS, FEEDS, PRODUCTS, SALES
-from tallyhouse.sources.tables import REVISIONS
-from tallyhouse.storage import schema
+from tallyhouse.sources.tables import REVISIONS, WORKBOOKS, read_table
+from tallyhouse.storage import compaction, schema
 from tallyhouse.storage.files import exists
 from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.streaming.runner import BACKLOG_BATCHES_SETTING, StreamJob
-from tallyhouse.streaming.saves import SAVE_LOG, refresh_from_workbooks
+from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.alerts import SIGHTINGS
+from tallyhouse.streaming.runner import BACKLOG_BATCHES_SETTING, REFRESH_SECONDS_SETTING, StreamJob
+from tallyhouse.streaming.saves import refresh_from_workbooks
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, defined_result, rows_of
-from tests.support.example import SAVED_AT, example_saves, save
+from tests.support.example import SAVED_AT, SHEETS, example_saves, save
 from tests.support.tables import CHART, add_files, sale, write_tables
 from tests.support.xlsx import filled_in
 
@@ -128,9 +134,98 @@ def test_a_file_rewritten_in_its_folder_replaces_its_rows(spark, tmp_path, wareh
         (unit / SALES.source).write_bytes(filled_in(SALES, [(amount, 2023, 1, "1")]))
         os.utime(unit / SALES.source, (saved_at, saved_at))
         assert rows_of(refresh_from_workbooks(spark, str(tmp_path / "units"), warehouse), "amount") == {(amount,): 1}
-    saves = warehouse.read(SAVE_LOG).where("file_name = 'Sales.xlsx'")
+    saves = read_table(spark, f"{warehouse.location}/inbox", WORKBOOKS).where("file_name = 'Sales.xlsx'")
     assert rows_of(saves, "modified_at") == Counter((datetime(2023, 11, 5, hour, 30),) for hour in (5, 6))
 
+    (unit / SALES.source).write_bytes(b"")
+    assert refresh_from_workbooks(spark, str(tmp_path / "units"), warehouse).isEmpty()
+
+
+def test_master_data_restates_only_the_months_that_it_changes(spark, tmp_path, warehouse, configure):
+    configure({BACKLOG_BATCHES_SETTING: 1})
+    later_sales = save(10, SALES, [(9, 2023, 2, 201), (9, 2023, 3, 101)], "b")
+    later_costs = save(11, COGS, [(9999, 1, 2023, 4, 101)], "b")
+    data_dir = write_tables(tmp_path, workbooks=[*example_saves(), later_sales, later_costs])
+
+    def periods_written_for(saved: tuple) -> set[str]:
+        before = set(warehouse.read(schema.FACT).inputFiles())
+        refresh_from_workbooks(spark, add_files(tmp_path, workbooks=[saved]), warehouse)
+        return {Path(path).parent.name[-6:] for path in set(warehouse.read(schema.FACT).inputFiles()) ^ before}
+
+    refresh_from_workbooks(spark, data_dir, warehouse)
+    assert periods_written_for(save(12, PRODUCTS, SHEETS[PRODUCTS])) == set()
+    assert periods_written_for(save(13, PRODUCTS, [(201, "Alpha", None), *SHEETS[PRODUCTS]])) == {"202301", "202302"}
+    assert periods_written_for(save(14, ACCOUNTS, [("9999", "COGS", None, None), *CHART])) == {"202301", "202304"}
+    assert_same_rows(warehouse.read(schema.MART), build_warehouse(spark, data_dir))
+
+
+def test_many_batches_leave_few_folders_and_files_in_staging(spark, tmp_path, warehouse, configure, monkeypatch):
+    batches = 2 * compaction.BATCHES_BETWEEN_COMPACTIONS + 1
+    configure({BACKLOG_BATCHES_SETTING: batches})
+    monkeypatch.setattr(restatement, "restate_periods", lambda *_: None)
+    data_dir = write_tables(tmp_path)
+    for batch in range(1, batches):
+        add_files(tmp_path, sales_feed=[sale(batch), sale(batch, year=batch)])
+    JOBS["incremental_refresh"](spark, data_dir, warehouse)
+    staged = warehouse.read(schema.STAGED_POSTINGS)
+    assert rows_of(staged, "amount", "year") == Counter((n, year) for n in range(1, batches) for year in (n, 2023))
+    assert warehouse.stored_parts(schema.STAGED_POSTINGS) == {202301, schema.ODD_PERIODS}
+    assert len(staged.inputFiles()) == 4
+
+
+def test_a_very_late_sighting_reads_only_the_weeks_around_it(spark, tmp_path, warehouse, configure, monkeypatch):
+    configure({BACKLOG_BATCHES_SETTING: 1})
+    days = [datetime(2023, 1, 5) + timedelta(weeks=week) for week in range(20)]
+    data_dir = write_tables(tmp_path, sales_feed=[sale(n, delivery=n, arrived_at=day) for n, day in enumerate(days)])
+    JOBS["stream_duplicate_alerts"](spark, data_dir, warehouse)
+    add_files(tmp_path, sales_feed=[sale(n, delivery=99, arrived_at=days[n] - timedelta(days=7)) for n in (2, 19)])
+    read, rows_read = Warehouse.read, []
+
+    def counting(self, relation, *parts):
+        if relation is SIGHTINGS:
+            rows_read.append(read(self, relation, *parts).count())
+        return read(self, relation, *parts)
+
+    monkeypatch.setattr(Warehouse, "read", counting)
+    alerts = JOBS["stream_duplicate_alerts"](spark, data_dir, warehouse)
+    assert rows_of(alerts, "delivery_id", "earlier_delivery_id") == Counter([(2, 99), (19, 99)])
+    assert rows_read == [8]
+
+
+def test_a_following_refresh_takes_in_files_that_arrive_while_it_runs(spark, tmp_path, warehouse, configure):
+    configure({REFRESH_SECONDS_SETTING: 1})
+    data_dir = write_tables(tmp_path / "data", sales_feed=[sale(1)])
+    (arriving,) = Path(add_files(tmp_path / "later", sales_feed=[sale(2, month=2)])).glob("*/*.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["incremental_refresh"], spark, data_dir, warehouse, follow=True)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arriving.rename(tmp_path / "data" / arriving.parent.name / "later.parquet")
+            while not job.done() and sum(progress.numInputRows > 0 for progress in query.recentProgress) < 2:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+        assert rows_of(job.result(), "month", "amount") == Counter([(1, 1), (2, 2)])
+
+
+def test_a_followed_folder_tree_is_read_again_after_each_wait(spark, tmp_path, warehouse, configure, monkeypatch):
+    configure({BACKLOG_BATCHES_SETTING: 1})
+    (unit := tmp_path / "unit").mkdir()
+    (unit / ACCOUNTS.source).write_bytes(filled_in(ACCOUNTS, CHART))
+
+    def save_or_stop(seconds: int) -> None:
+        if (unit / SALES.source).exists():
+            raise InterruptedError(seconds)
+        (unit / SALES.source).write_bytes(filled_in(SALES, [(5, 2023, 1, "1")]))
+
+    monkeypatch.setattr("tallyhouse.streaming.saves.sleep", save_or_stop)
+    with pytest.raises(InterruptedError, match="60"):
+        refresh_from_workbooks(spark, str(unit), warehouse, follow=True)
+    assert rows_of(warehouse.read(schema.MART), "amount") == {(5,): 1}
+
 
 def test_a_batch_has_adaptive_execution_and_leaves_no_working_tables(spark, small_dir, warehouse):
     adaptive, files = [], []

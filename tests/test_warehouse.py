@@ -5,18 +5,21 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.operators.dimensions import MissingLineError, calendar_dimension
 from tallyhouse.plans import layers
 from tallyhouse.plans.loads import load_dds, load_ods, publish_data_mart
+from tallyhouse.plans.maintenance import compact_staging
 from tallyhouse.plans.master_data import REVISED_PRODUCTS, merge_revisions, upsert_products
 from tallyhouse.plans.recovery import BuildStopped, StoppingWarehouse, control_totals
 from tallyhouse.plans.restatement import merge_batch, merge_late_deliveries
 from tallyhouse.plans.validation import validate_load
 from tallyhouse.sources.tables import REVISIONS, read_extracts, read_table
 from tallyhouse.storage import schema
+from tallyhouse.storage.compaction import compact, data_files
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.scratch import materialize, shared_folder
 from tallyhouse.storage.warehouse import Warehouse
@@ -95,13 +98,13 @@ def test_a_merge_restates_only_touched_months_and_can_be_repeated(spark, data_di
     extracts, is_late = read_extracts(spark, data_dir), F.month("arrived_at") == LATE.month
     layers.build(warehouse, extracts.where(~is_late))
     assert rows_of(warehouse.read(schema.UNALLOCATED_SPEND), "month") == {(3,): 1}
-    january = stored_files(warehouse, "*/*/year=2023/month=1")
+    january = stored_files(warehouse, "*/*/period_key=202301")
 
     late = extracts.where(is_late)
     for opened in (warehouse, reopened()):
-        assert merge_batch(opened, late.postings, late.spend, batch_id=1) == {(2023, 2), (2023, 3), (None, 1)}
+        assert merge_batch(opened, late.postings, late.spend, batch_id=1) == {202302, 202303, schema.ODD_PERIODS}
         assert_same_rows(opened.read(schema.FACT), defined_result("fact_table", data_dir))
-    assert january and stored_files(warehouse, "*/*/year=2023/month=1") == january
+    assert january and stored_files(warehouse, "*/*/period_key=202301") == january
     assert reopened().read(schema.UNALLOCATED_SPEND).isEmpty()
 
 
@@ -134,6 +137,54 @@ def test_a_build_resumes_wherever_it_stopped(spark, awkward_dir, warehouse, reop
     assert_same_rows(control_totals(again), defined_result("control_totals", awkward_dir))
 
 
+def test_a_build_resumes_after_a_task_of_the_fact_has_failed(spark, data_dir, warehouse, reopened, monkeypatch):
+    extracts, derive = read_extracts(spark, data_dir), layers.with_derived_entries
+
+    def failing_in_march(*arguments):
+        amount = F.when(F.col("month") == 3, F.raise_error("the disk is gone")).otherwise(F.col("amount"))
+        return derive(*arguments).withColumn("amount", amount)
+
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="the disk is gone"):
+        patch.setattr(layers, "with_derived_entries", failing_in_march)
+        layers.build(warehouse, extracts, run_id="nightly")
+    layers.build(resumed := reopened(), extracts, run_id="nightly")
+    assert_same_rows(resumed.read(schema.MART), defined_result("data_mart", data_dir))
+
+
+def test_compaction_survives_a_stop_and_then_rewrites_nothing(spark, data_dir, warehouse, reopened, monkeypatch):
+    extracts, table = read_extracts(spark, data_dir), schema.STAGED_POSTINGS
+    for batch_id in range(3):
+        warehouse.append(layers.staged_feeds(extracts.postings, extracts.spend.limit(3 * (not batch_id)), batch_id))
+    rows, spend_files = rows_of(warehouse.read(table)), stored_files(warehouse, "*/stg_ap_brand/*")
+    write = Warehouse._write
+
+    def lose_a_month(self, written, *arguments, **options):
+        if written is table:
+            self.drop_parts(table, [202302])
+            raise BuildStopped
+        write(self, written, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(BuildStopped):
+        patch.setattr(Warehouse, "_write", lose_a_month)
+        compact(warehouse, table)
+    report = compact_staging(spark, reopened()).where("table_name = 'stg_data'")
+    expected = [(2023, 1, 3, 30, 1, 1), (2023, 2, 6, 120, 2, 1), (2023, 3, 3, 15, 1, 1), (None, None, 3, 3, 1, 1)]
+    assert rows_of(report.drop("table_name", "files_before", "bytes_after")) == Counter(expected)
+
+    compacted = stored_files(warehouse)
+    compact(reopened(), table)
+    assert stored_files(warehouse) == compacted and spend_files < compacted and len(compacted) == 7
+    assert rows_of(reopened().read(table)) == rows
+
+
+def test_compaction_aims_at_the_target_size(spark, warehouse):
+    table = schema.Table("staging", "noise", {"value": "bigint"}, split=schema.Split("part", "1"))
+    warehouse.append({table: spark.range(0, 50_000, 1, 40).select(F.xxhash64("id").alias("value"))}, rebalance=False)
+    compact(warehouse, table, target_bytes=90_000)
+    assert rows_of(data_files(warehouse, table), "files") == {(4,): 1}
+    assert warehouse.read(table).distinct().count() == warehouse.read(table).count() == 50_000
+
+
 def test_merging_revisions_again_changes_nothing(spark, awkward_dir, warehouse):
     upsert_products(spark, awkward_dir, warehouse)
     merged = rows_of(warehouse.read(REVISED_PRODUCTS))
@@ -155,6 +206,7 @@ def test_a_keyed_table_replaces_rows_by_key_across_snapshots(spark, warehouse, r
         for _ in range(2):
             table.update(warehouse, update_no, rows, cleared)
         assert rows_of(table.read(reopened())) == Counter(expected)
+    assert {path.parent.name for path in stored_files(warehouse)} == {"update_no=2", "update_no=3"}
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
