@@ -52,6 +52,7 @@ _OPTIONS = {
     "places": {"type": int, "help": "how many products to list on each side"},
     "retention": {"type": float, "help": "the share of pressure that lasts into the next month"},
     "segments": {"type": int, "help": "how many segments to form"},
+    "target_bytes": {"type": int, "help": "the size that files should have"},
 }
 
 

@@ -17,6 +17,7 @@ _RESULTS = {
     "load_dds": "fact_table",
     "incremental_refresh": "fact_table",
     "publish_data_mart": "data_mart",
+    "publish_mart_in_database": "data_mart",
     "resume_interrupted_build": "control_totals",
     "stamp_validity": "dim_products",
     "stream_product_history": "product_history",

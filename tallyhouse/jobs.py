@@ -1,9 +1,20 @@
 """Every job by name. A job takes a session and a data folder, and returns a DataFrame."""
 
 from tallyhouse.models import advertising, baseline, classification, costs, demand
-from tallyhouse.plans import exports, loads, master_data, profit, recovery, restatement, spend, steps, validation
+from tallyhouse.plans import (
+    exports,
+    loads,
+    maintenance,
+    master_data,
+    profit,
+    recovery,
+    restatement,
+    spend,
+    steps,
+    validation,
+)
 from tallyhouse.quality import duplicates, keys, lateness, profiles, reconciliation, review, workbooks
-from tallyhouse.reports import brands, growth, lifecycle, rankings, rollups, statements
+from tallyhouse.reports import brands, growth, lifecycle, rankings, rollups, statements, variances
 from tallyhouse.streaming import alerts, brand_totals, history, monitors, refresh, saves
 
 JOBS = {
@@ -17,7 +28,9 @@ JOBS = {
         validation.validate_load,
         restatement.merge_late_deliveries,
         recovery.resume_interrupted_build,
+        maintenance.compact_staging,
         exports.export_star_to_database,
+        exports.publish_mart_in_database,
         exports.export_monthly_report,
         master_data.dim_products,
         master_data.dim_accounts,
@@ -62,6 +75,8 @@ JOBS = {
         rollups.approx_active_skus,
         growth.year_over_year_growth,
         growth.contribution_bridge,
+        variances.budget_variance,
+        variances.price_volume_mix,
         rankings.top_skus_by_contribution,
         rankings.sku_abc_classes,
         rankings.margin_distribution,

@@ -15,6 +15,8 @@ from tallyhouse.sources.layouts import COLUMN_TYPES, Layout
 
 REVISIONS = "product_revisions"
 WORKBOOKS = "workbooks"
+QUANTITIES = "sales_quantities"
+BUDGET = "brand_budget"
 
 
 def _schema(leading: str, layout: Layout) -> str:
@@ -27,6 +29,8 @@ SCHEMAS = {
     layouts.ACCOUNTS.table: _schema("row_no bigint", layouts.ACCOUNTS),
     REVISIONS: _schema("revision_id bigint, changed_at timestamp_ntz", layouts.PRODUCTS),
     WORKBOOKS: "workbook_id bigint, folder string, file_name string, modified_at timestamp_ntz, content binary",
+    QUANTITIES: "shipment_id bigint, sku_code string, year int, month int, quantity bigint",
+    BUDGET: "budget_id bigint, short_brand string, year int, month int, line string, amount decimal(18,2)",
 }
 
 

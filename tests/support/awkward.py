@@ -97,7 +97,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (revision_id, chance.choice(moments), sku(), either(["Alpha", "Beta"], BRANDS), either(["Core"], _PORTFOLIOS))
         for revision_id in chance.sample(range(100), 60)
     ]
+    shipments = [(n, *posting(sku())[1:4], either([1, 2, 7, 30], [None, 0, -3, 10**9])) for n in range(400)]
+    planned = [posting(either(["Alpha", "Beta", None], BRANDS))[:4] for _ in range(300)]
+    labels = sorted({line for _, line, *_ in CHART})
     return tables | {
+        "sales_quantities": shipments,
+        "brand_budget": [
+            (n, *key, either(labels, [None, "", "COGS "]), sale(amount)[2]) for n, (amount, *key) in enumerate(planned)
+        ],
         "product_master": numbered(products),
         "product_revisions": revisions + revisions[:5],
         "pl_structure": numbered(CHART + _ODD_ACCOUNTS),

@@ -6,12 +6,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators.dimensions import calendar_dimension
-from tallyhouse.plans.exports import export_star_to_database
+from tallyhouse.plans.exports import DATABASE_MART, export_star_to_database, publish_mart_in_database
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.jdbc import Database, open_database
 from tallyhouse.storage import schema
 from tests.support.awkward import BRANDS
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, defined_result
+from tests.support.tables import cost, write_tables
 
 TEXTS = [*BRANDS, " ", '"', '""', "\\", '\\"', "#comment", "\r", "\r\n", "\n\n"]
 TEXTS += ["\t", "\\N", ",", "\N{BOM}a", "a\0b"]
@@ -37,6 +38,15 @@ def test_a_second_database_export_leaves_the_same_rows(spark, awkward_dir, wareh
         warehouse.read(schema.DIM_PRODUCTS).write.jdbc(database.url, schema.DIM_PRODUCTS.name, "append")
 
 
+def test_the_mart_in_the_database_follows_later_exports(spark, awkward_dir, tmp_path):
+    database = open_database(spark, None)
+    other_dir = write_tables(tmp_path, cogs_feed=[cost("6000", 1), cost("6000  ", 2), cost("06000", 3)])
+    assert_same_rows(publish_mart_in_database(spark, other_dir, database), defined_result("data_mart", other_dir))
+    database.publish(spark, DATABASE_MART)
+    export_star_to_database(spark, awkward_dir, database)
+    assert_same_rows(database.read(spark, DATABASE_MART), defined_result("data_mart", awkward_dir))
+
+
 def test_rows_doubled_by_a_repeated_task_are_written_afresh(spark, monkeypatch):
     database, rows = open_database(spark, None), calendar_dimension(spark)
     table = schema.Table("dds", "months", schema.DIM_CALENDAR.columns)

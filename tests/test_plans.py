@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans import books
 from tallyhouse.plans.spend import allocate_brand_spend
 from tests.support.compare import assert_same_rows, defined_result
 from tests.support.tables import add_files, cost, numbered, sale, write_tables
@@ -13,11 +14,13 @@ LAZY_JOBS = [
     "allocate_brand_spend",
     "allocation_reconciliation",
     "brand_pnl_statement",
+    "budget_variance",
     "data_mart",
     "duplicate_postings",
     "feed_profile",
     "ledger_reconciliation",
     "orphan_keys",
+    "price_volume_mix",
     "restatement_since_close",
     "sales_by_portfolio_as_of",
     "sales_share",
@@ -49,6 +52,18 @@ def test_line_totals_need_no_outer_join_and_read_only_their_columns(spark, small
     assert "PushedFilters: [IsNotNull(year), IsNotNull(month)]" in plan
 
 
+def test_the_fact_allocates_spend_once(spark, small_dir, plan_of, monkeypatch):
+    plans, materialize = [], books.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(books, "materialize", recording)
+    plans.append(plan_of(JOBS["fact_table"](spark, small_dir)))
+    assert [sum(plan.count(feed) for plan in plans) for feed in ("brand_spend_feed", "cogs_feed")] == [1, 1]
+
+
 @pytest.mark.parametrize("job", ["top_skus_by_contribution", "staging_preview"])
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir, plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[job](spark, small_dir)))
