@@ -45,7 +45,8 @@ def extract_main_text(
     """
     spark = pages.sparkSession
     inputs = host_of(url), utf8(html)
-    profiles = pages.select(fingerprint(*inputs).alias("page"), per_row(spark, _profile, _PROFILE, *inputs).alias("found"))
+    profile = per_row(spark, _profile, _PROFILE, *inputs)
+    profiles = pages.select(fingerprint(*inputs).alias("page"), profile.alias("found"))
 
     # Reading a page twice is cheaper than storing its text, and verdicts are shared by all pages of a layout.
     name = spare_name(pages, "_outline")

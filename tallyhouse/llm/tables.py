@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextvars import copy_context
-from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize, working_tables
+from tallyhouse.storage import scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,21 +37,14 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return scratch.materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make ``step`` store its result, and then remove the working tables that it made on the way."""
-
-    @wraps(step)
-    def run(*arguments, **options) -> DataFrame:
-        outside = copy_context()
-        with working_tables():
-            return outside.run(store, step(*arguments, **options))
-
-    return run
+    """Make ``step`` :func:`store` its result, and then remove the working tables that it made on the way."""
+    return scratch.stored(step, store)
 
 
 def extend(docs: DataFrame, result: Column, outputs: Outputs | None = None) -> DataFrame:

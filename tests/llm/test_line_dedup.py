@@ -1,8 +1,8 @@
 import random
 from collections import Counter
 
-from tallyhouse.llm import tables
 from tallyhouse.llm.line_dedup import LineMatching, drop_repeated_lines
+from tallyhouse.storage import scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, collect, components, documents, jaccard, prose, reworded
 
 
@@ -38,13 +38,13 @@ def test_pairs_just_at_the_limit_are_found_and_those_below_are_not(spark):
 
 
 def test_odd_rows_and_no_python_in_any_plan(spark, monkeypatch):
-    plans, materialize = [], tables.materialize
+    plans, materialize = [], scratch.materialize
 
     def recording(rows):
         plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
         return materialize(rows)
 
-    monkeypatch.setattr(tables, "materialize", recording)
+    monkeypatch.setattr(scratch, "materialize", recording)
     long = prose(30_000, "long")
     rows = [*enumerate(ODD_TEXTS), (None, "x\nno id"), (20, "a\n\na\n"), (20, "a\n\na\n"), (30, f"{long}\n{long}.")]
     result = collect(drop_repeated_lines(documents(spark, rows)))

@@ -12,6 +12,8 @@ from tallyhouse.llm.queries import main_texts
 from tallyhouse.llm.style_tree import extract_main_text
 from tests.llm.corpus import by_id, collect, prose, sample_rows, table, with_clashing_columns
 
+FRAGMENTS = [*"<>/\"'= x&", "<p>", "</p>", "<li>", "<td>", "<a href>", "<main>", "</div>", "<!--"]
+
 
 def extracted(spark, rows):
     schema = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
@@ -39,7 +41,7 @@ def test_blocks(html, blocks):
     assert [text for _, text in Outline("host", html).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= x&", "<p>", "</p>", "<li>", "<td>", "<a href>", "<main>", "</div>", "<!--"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_has_an_outline(parts):
     outline = Outline("host", "".join(parts))
     assert all(node.parent < index for index, node in enumerate(outline.nodes) if index)
@@ -60,7 +62,7 @@ def test_markup_decides_where_pages_cannot(spark):
             <span class="ad">Buy {number}</span> ends.<p hidden>No</p><div id="comments"><article>{prose(80, number)}
             </article></div></article><div>Today is {number}</div><aside>More</aside></div></form>"""
 
-    rows = [(0, "http://lone.test", page(0)), *((number, "http://mirror.test", page(number)) for number in range(1, 30))]
+    rows = [(0, "http://lone.test", page(0)), *((n, "http://mirror.test", page(n)) for n in range(1, 30))]
     assert {row["text"] for row in collect(extracted(spark, rows))} == {"Title A linked story ends."}
 
 
