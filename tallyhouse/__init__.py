@@ -1,3 +1,3 @@
 """A monthly profit-and-loss warehouse by product, built on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

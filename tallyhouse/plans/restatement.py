@@ -70,7 +70,9 @@ def all_periods(warehouse: Warehouse) -> set[int]:
     return set().union(*map(warehouse.stored_parts, (*schema.STAGED_FEEDS, *_RESTATED)))
 
 
-def apply_master_data(warehouse: Warehouse, periods: set[int], load_time: datetime, formulas: Sequence[Formula]) -> None:
+def apply_master_data(
+    warehouse: Warehouse, periods: set[int], load_time: datetime, formulas: Sequence[Formula]
+) -> None:
     """Take in the staged products and accounts. Restates ``periods``, and those that a change affects.
 
     The ODS dimensions are written last, so that a repeat after a stop finds the same changes. An
