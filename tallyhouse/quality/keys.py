@@ -10,7 +10,7 @@ from tallyhouse.functions.money import count_and_total
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.books import read_books
-from tallyhouse.sources.layouts import ACCOUNTS, LEDGER_FEEDS, PRODUCTS, SALES
+from tallyhouse.sources.layouts import ACCOUNTS, FEEDS, LEDGER_FEEDS, PRODUCTS
 from tallyhouse.sources.tables import read_feeds, read_sheet, stack
 from tallyhouse.storage.scratch import materialize
 
@@ -48,21 +48,25 @@ def sku_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes, accounts, brands and months that no dimension knows, with the money behind them."""
     books = read_books(spark, data_dir)
-    postings, spend = books.extracts.postings, books.extracts.spend
-    return stack(
-        [
-            _orphans(postings, "sku_code", books.products),
-            _orphans(stack([postings.where(F.col("source") != SALES.source), spend]), "gl_code_sap", books.accounts),
-            _orphans(spend, "short_brand", books.products),
-            _orphans(stack([postings, spend]), "month", dimensions.calendar_dimension(spark)),
-        ]
-    )
+    known = {
+        "sku_code": books.products,
+        "gl_code_sap": books.accounts,
+        "short_brand": books.products,
+        "month": dimensions.calendar_dimension(spark),
+    }
+    # One pass totals the values of all four columns, so each is looked up once however often it is posted.
+    cells = stack(_cells(read_feeds(spark, data_dir, feed), known.keys() & feed.columns) for feed in FEEDS)
+    values = materialize(cells.groupBy("source", "column_name", "value").agg(*count_and_total()))
+    return stack(_orphans(values, dimension.select(column)) for column, dimension in known.items())
+
+
+def _cells(feed: DataFrame, columns: set[str]) -> DataFrame:
+    texts = [F.col(name).cast("string").alias(name) for name in sorted(columns)]
+    return feed.unpivot(["source", "amount"], texts, "column_name", "value")
 
 
-def _orphans(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Values are totalled first, so each is looked up once however often it is posted."""
-    values = rows.groupBy("source", column).agg(*count_and_total()).withColumn("value", F.col(column).cast("string"))
-    if column == "sku_code":
-        values = values.withColumn(column, sku_number())
-    unknown = lookup(values, dimension.select(column).distinct(), [column], "left_anti")
-    return unknown.select("source", F.lit(column).alias("column_name"), "value", "row_count", "amount")
+def _orphans(values: DataFrame, known: DataFrame) -> DataFrame:
+    (key,) = known.schema
+    typed = sku_number("value") if key.name == "sku_code" else F.col("value").try_cast(key.dataType)
+    posted = values.where(F.col("column_name") == key.name).withColumn(key.name, typed)
+    return lookup(posted, known.distinct(), [key.name], "left_anti").drop(key.name)

@@ -17,7 +17,6 @@ from tallyhouse.operators.profit import with_posted_line
 from tallyhouse.operators.star import with_products
 from tallyhouse.plans.books import read_accounts, read_products
 from tallyhouse.sources.layouts import BRAND_SPEND, LEDGER_FEEDS, SALES
-from tallyhouse.sources.tables import stack
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.schema import TIMESTAMP
 from tallyhouse.storage.scratch import materialize
