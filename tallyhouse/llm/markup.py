@@ -51,11 +51,16 @@ _CHROME_WORDS = frozenset(
 
 @dataclass(slots=True)
 class Node:
-    """All elements of a page that have the same path of labels. Equal paths on one host have equal ids."""
+    """All elements of a page that have the same path. Equal paths on one host have equal ids.
+
+    Nodes whose paths differ only in positions, like the sections of an article, are of one ``kind``.
+    """
 
     id: int
     parent: int | None
     role: int
+    tag: str = ""
+    kind: int = 0
     child_labels: list[str] = field(default_factory=list)
     link_chars_by_text: dict[str, int] = field(default_factory=dict)
 
@@ -64,7 +69,7 @@ class Outline:
     """``nodes``, parents first, and the ``blocks`` of text in page order, each with the index of its node."""
 
     def __init__(self, host: str, html: str):
-        self.nodes = [Node(xxh3_64_intdigest(host.encode()) >> 1, None, PLAIN)]
+        self.nodes = [Node(hash_text(host), None, PLAIN)]
         self.blocks: list[tuple[int, str]] = []
         self._indexes: dict[tuple[int, str], int] = {}
         self._open: list[tuple[str, int, dict]] = [("", 0, {})]
@@ -113,14 +118,15 @@ class Outline:
 
     def _enter(self, tag: str, label: str, role: int) -> None:
         _, parent, siblings = self._open[-1]
-        self.nodes[parent].child_labels.append(label)
+        above, step = self.nodes[parent], label
+        above.child_labels.append(label)
         # Paragraphs and their like share a node; other elements are told apart by their position.
         if tag not in _RUNNING_TEXT:
             siblings[label] = siblings.get(label, 0) + 1
-            label = f"{label} {siblings[label]}"
-        index = self._indexes.setdefault((parent, label), len(self.nodes))
+            step = f"{label} {siblings[label]}"
+        index = self._indexes.setdefault((parent, step), len(self.nodes))
         if index == len(self.nodes):
-            self.nodes.append(Node(xxh3_64_intdigest(label.encode(), self.nodes[parent].id) >> 1, parent, role))
+            self.nodes.append(Node(hash_text(step, above.id), parent, role, tag, hash_text(label, above.kind)))
         self._open.append((tag, index, {}))
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         if not self._content_found and (tag == "main" or tag == "h1" and self._open_tags.get("article")):
@@ -152,6 +158,10 @@ class Outline:
         return tag
 
 
+def hash_text(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
 def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, int]:
     """An element's label, from its tag and the letters of its names, and its role."""
     words, hidden = [], False

@@ -8,26 +8,21 @@ tree is a table with a row per node, built by aggregation, so no host is ever ga
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.batches import per_row
-from tallyhouse.llm.markup import CHROME, MAIN, PLAIN, Outline
+from tallyhouse.llm.markup import Outline, hash_text
+from tallyhouse.llm.pruning import prune
 from tallyhouse.llm.tables import attach, fingerprint, spare_name, store, stored, utf8
 from tallyhouse.llm.urls import host_of
 from tallyhouse.operators.joins import lookup
 
 MIN_IMPORTANCE = 0.25
 
-_CONTENT_WEIGHT = 0.8
-_MAIN_WEIGHT = 3
-_MIN_MAIN_SHARE = 0.25
-
-_PROFILE = """key binary, nodes array<struct<node: bigint, parent: int, role: int, has_text: boolean>>,
+_PROFILE = """key binary,
+    nodes array<struct<node: bigint, parent: int, role: int, tag: string, kind: bigint, has_text: boolean>>,
     features array<struct<node: bigint, value: bigint, chars: int, link_chars: int>>"""
 
 
@@ -88,49 +83,15 @@ def _layout_verdicts(profiles: DataFrame, min_importance: float) -> DataFrame:
     layouts = profiles.select("key", "nodes").dropDuplicates(["key"]).select("key", F.posexplode("nodes"))
     nodes = lookup(layouts.select("key", "pos", "col.*"), _merge_outlines(profiles), ["node"])
     layouts = nodes.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*nodes.columns[1:]))).alias("nodes"))
-    kept = per_row(profiles.sparkSession, partial(_prune, min_importance), "kept array<boolean>", F.col("nodes"))
+    spark = profiles.sparkSession
+    kept = per_row(spark, lambda layout: [prune(layout, min_importance)], "kept array<boolean>", F.col("nodes"))
     return layouts.select("key", kept["kept"].alias("kept"))
 
 
-def _prune(bar: float, nodes: Sequence[Mapping]) -> list[list[bool]]:
-    """Keep the text of a node if it is important and no branch around it is unimportant as a whole.
-
-    The way to the node with the most important text is never cut. If the markup calls that node
-    content, the bar is lowered along with it, so an article that a site repeats everywhere remains.
-    """
-    parents = [node["parent"] or 0 for node in nodes]
-    roles = [PLAIN]
-    for node, parent in zip(nodes[1:], parents[1:]):
-        roles.append(CHROME if CHROME in (node["role"], roles[parent]) else max(node["role"], roles[parent]))
-
-    sizes, importance = [0.0] * len(nodes), [0.0] * len(nodes)
-    for index, node in enumerate(nodes):
-        if node["has_text"] and roles[index] != CHROME:
-            variety = _CONTENT_WEIGHT * node["content"] + (1 - _CONTENT_WEIGHT) * nodes[parents[index]]["presentation"]
-            sizes[index], importance[index] = node["mean_chars"], variety * (1 - node["link_share"])
-
-    # Markup that names the content is believed, unless far more original text stands outside it.
-    in_main = sum(size for size, role in zip(sizes, roles) if role == MAIN)
-    trusted = in_main > _MIN_MAIN_SHARE * sum(size * value for size, value in zip(sizes, importance))
-    if trusted:
-        importance = [value * (_MAIN_WEIGHT if role == MAIN else 0) for value, role in zip(importance, roles)]
-    worth = [size * value for size, value in zip(sizes, importance)]
-    best = worth.index(max(worth))
-    if trusted:
-        bar *= min(importance[best], 1)
-
-    on_way = [index == best for index in range(len(nodes))]
-    for index in range(len(nodes) - 1, 0, -1):
-        for totals in (sizes, worth, on_way):
-            totals[parents[index]] += totals[index]
-    alive = [True]
-    for index in range(1, len(nodes)):
-        alive.append(alive[parents[index]] and bool(on_way[index] or worth[index] >= bar * sizes[index]))
-    return [[branch and value >= bar for branch, value in zip(alive, importance)]]
-
-
 def _layout(outline: Outline) -> tuple[bytes, list[tuple]]:
-    nodes = [(node.id, node.parent, node.role, bool(node.link_chars_by_text)) for node in outline.nodes]
+    nodes = [
+        (node.id, node.parent, node.role, node.tag, node.kind, bool(node.link_chars_by_text)) for node in outline.nodes
+    ]
     return xxh3_128_digest(repr(nodes).encode()), nodes
 
 
@@ -138,15 +99,11 @@ def _profile(host: str, html: bytes) -> tuple:
     outline = Outline(host, html.decode(errors="replace"))
     features = []
     for node in outline.nodes:
-        features.append((node.id, _hash("/".join(node.child_labels)), None, None))
-        features += [(node.id, _hash(text), len(text), links) for text, links in node.link_chars_by_text.items()]
+        features.append((node.id, hash_text("/".join(node.child_labels)), None, None))
+        features += [(node.id, hash_text(text), len(text), links) for text, links in node.link_chars_by_text.items()]
     return *_layout(outline), features
 
 
 def _blocks(host: str, html: bytes) -> tuple:
     outline = Outline(host, html.decode(errors="replace"))
     return _layout(outline)[0], outline.blocks
-
-
-def _hash(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) >> 1

@@ -66,6 +66,19 @@ def test_markup_decides_where_pages_cannot(spark):
     assert {row["text"] for row in collect(extracted(spark, rows))} == {"Title A linked story ends."}
 
 
+def test_text_that_varies_outside_the_article_goes_too(spark):
+    def parts(number: int) -> list[str]:
+        return [prose(words, (number, words)) for words in (4, 15, 40, 30, 20)]
+
+    def page(number: int) -> str:
+        remarks = "".join(f"<div class=k><p>{prose(35, (number, n))}</div>" for n in range(4))
+        story = "<h1>{}</h1><div class=b>{}</div><div class=c><p>{}<p>{}</div><div class=c><p>{}</div>"
+        return f"<div class=a>{prose(9, number)}</div><div>{story.format(*parts(number))}<div>{remarks}</div></div>"
+
+    result = collect(extracted(spark, [(number, "http://site.test", page(number)) for number in range(5)]))
+    assert all(row["text"] == " ".join(parts(row["page_id"])) for row in result)
+
+
 def test_odd_rows(spark):
     long = prose(50_000, 0)
     cases = [(None, None, ""), ("", "", ""), (None, "plain", "plain"), ("u", "<nav>only</nav>", "")]
