@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import Tokenizer, encode_texts
+from tallyhouse.llm.bpe import Tokenizer, decoded_text, encode_texts
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -40,9 +40,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row. Null and empty texts have no tokens."""
-    encoded = encode_texts(docs, Tokenizer.from_file(vocabulary_path(BYTE_BPE_FILE)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add ``token_ids``, ``n_tokens``, and whether the ids decode to the text. Null and empty texts have no tokens."""
+    tokenizer = Tokenizer.from_file(vocabulary_path(BYTE_BPE_FILE))
+    lossless = decoded_text(spark, tokenizer) == F.coalesce("text", F.lit(""))
+    counted = encode_texts(docs, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return counted.withColumn("lossless", lossless)
 
 
 STAGES = [
