@@ -11,7 +11,7 @@ def run(spark, folder, rows):
     items = table(spark, {"item_id": pa.int64(), "text": pa.string()}, [(1, prose(20, "question"))])
     items.write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder))
-    assert result.columns == [*docs.columns, "token_ids", "n_tokens"]
+    assert result.columns == [*docs.columns, "token_ids", "n_tokens", "lossless"]
     return collect(result)
 
 
@@ -27,7 +27,7 @@ def test_every_stage_takes_effect(spark, tmp_path, library_tokenizer):
     assert {row["doc_id"]: row["text"] for row in result} == clean | {201: prose(60, "own")}
     for row in result:
         assert row["token_ids"] == library_tokenizer.encode(row["text"]).ids
-        assert (row["n_chars"], row["kept"]) == (len(row["text"]), "mine")
+        assert (row["n_chars"], row["kept"], row["lossless"]) == (len(row["text"]), "mine", True)
 
 
 def test_no_documents(spark, tmp_path):
