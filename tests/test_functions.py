@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import sku_number
 from tallyhouse.functions.money import from_cents, prorate, whole_multiples
-from tallyhouse.functions.periods import Period, in_periods, is_after_close
-from tests.support.compare import rows_of
+from tallyhouse.functions.periods import is_after_close
+from tallyhouse.storage import schema
+from tallyhouse.storage.warehouse import parts_of
 
 CENTS = st.integers(-(10**18) + 1, 10**18 - 1) | st.integers(-(10**7), 10**7) | st.integers(-8, 8)
 
@@ -54,8 +54,6 @@ def test_a_period_closes_on_the_fifteenth_of_the_next_month(spark):
     assert evaluate(spark, late, at=list(map(str, arrivals)), **december) == [False, False, True, True]
 
 
-def test_periods_with_nulls_can_be_selected(spark):
+def test_odd_periods_share_one_part(spark):
     rows = spark.createDataFrame(pa.table({"year": [2023, 2023, None, None, 1], "month": [1, None, 1, None, 2023]}))
-    wanted = [Period(2023, 1), Period(None, 1), Period(None, None)]
-    assert rows_of(rows.where(in_periods(wanted))) == Counter(wanted)
-    assert rows.where(in_periods([])).isEmpty()
+    assert parts_of(schema.FACT, rows) == {202301: 1, schema.ODD_PERIODS: 4}
