@@ -13,18 +13,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.layouts import FEEDS
-from tallyhouse.sources.tables import SCHEMAS, table_path
 
 
 def connect(data_dir: str, feed_filter: str = "true") -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table; the feeds keep the rows that meet ``feed_filter``."""
     connection = duckdb.connect()
     feeds = {feed.table for feed in FEEDS}
-    for table in SCHEMAS:
-        path = Path(table_path(data_dir, table))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS FROM '{files}' WHERE {feed_filter if table in feeds else 'true'}")
+    for path in Path(data_dir).glob("*.parquet"):
+        table, files = path.stem, path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {table} AS FROM '{files}' WHERE {feed_filter if table in feeds else 'true'}")
     return connection
 
 
