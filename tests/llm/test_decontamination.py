@@ -1,16 +1,14 @@
 import random
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.definitions import sql_definition
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, collect, documents, prose, table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, defined_result
 
 QUESTION = prose(30, "question").split()
 ITEMS = [(10, " ".join(QUESTION)), (9, "Two words?"), (9, "Two words?"), (None, "nameless"), (1, None), (2, "...")]
@@ -21,10 +19,7 @@ def benchmark(spark, items=ITEMS):
 
 
 def assert_report_equals_its_definition(spark, folder) -> None:
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    expected = connection.sql(sql_definition("benchmark_contamination")).to_arrow_table()
+    expected = defined_result("benchmark_contamination", str(folder))
     assert any(expected["n_hit"].to_pylist())
     assert_same_rows(benchmark_contamination(spark, str(folder)), expected)
 
