@@ -3,14 +3,16 @@
 No index can hold the corpus, so equal windows are first brought into one shard. A window's *anchor*
 is its substring of a certain length with the least hash, and a *passage* is a stretch of windows with
 one anchor. Passages are sharded by anchor; those whose anchor is unique can repeat nothing and are not
-fetched. The passages of an anchor too frequent for one shard are treated as a corpus of their own,
-with longer anchors. Hashes thus only route: every match is found in an index, on the bytes themselves.
+fetched. An anchor too frequent for one shard is dealt over several. Each of these passes on one of
+every distinct window that it has, and those meet again in a further pass with longer anchors.
+Hashes thus only route: every match is found in an index, on the bytes themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import merge_spans, per_row
+from tallyhouse.llm.batches import merge_spans, per_row, ranges
 from tallyhouse.llm.run_index import RunIndex
 from tallyhouse.llm.tables import attach, fingerprint, once, store, stored, utf8
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.tables import stack
 
 MAX_ANCHOR_BYTES = 128 << 10
 
@@ -31,18 +34,20 @@ _MAX_PASSAGE_WINDOWS = 512
 # An odd base for polynomial hashes modulo 2**64.
 _HASH_BASE = 0x9E3779B97F4A7C15
 
-_NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_PASSAGES = "passages array<struct<anchor: bigint, start: int, length: int, recurs: boolean>>"
+_MARKS = "key binary, start bigint, end bigint, text binary"
 
 
 class _Cutter:
     """Cuts texts into passages. An anchor is ``slack`` bytes shorter than a window."""
 
-    def __init__(self, window: int, slack: int):
-        self._window, self._slack = window, slack
+    def __init__(self, window: int, slack: int, seed: int):
+        self._window, self._slack, self._base = window, slack, _HASH_BASE + 2 * seed
 
     @cached_property
     def _powers(self) -> np.ndarray:
-        return np.cumprod(np.full(_WINDOWS_AT_ONCE + self._window, _HASH_BASE, np.uint64))
+        return np.cumprod(np.full(_WINDOWS_AT_ONCE + self._window, self._base, np.uint64))
 
     def __call__(self, text: bytes) -> list[list[tuple]]:
         """Each passage's anchor, start and length, and whether the anchor recurs in it, as in periodic text."""
@@ -81,78 +86,95 @@ def remove_repeats(
 
     The passages of one anchor are indexed together up to ``max_anchor_bytes``; the result doesn't depend on it.
     """
-    texts = docs.select(fingerprint(text).alias("key"), utf8(text).alias("text"), F.lit(1).alias("copies"))
-    slacks = [2 * min_bytes // 3, min_bytes // 25, 0, 0]
+    texts = docs.select(fingerprint(text).alias("key"), F.lit(0).alias("offset"), utf8(text).alias("text"))
 
     def outputs(found: Column) -> dict[str, Column]:
-        spans = F.coalesce(found["spans"], F.expr(_NO_SPANS))
+        spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
         return {"removed_spans": spans, "kept_bytes": once(utf8(text), lambda data: _outside(data, spans))}
 
-    return attach(docs, fingerprint(text), stored(_spans)(texts, min_bytes, slacks, max_anchor_bytes), outputs)
+    return attach(docs, fingerprint(text), _spans(texts, min_bytes, max(max_anchor_bytes, 4 * min_bytes)), outputs)
 
 
-def _spans(texts: DataFrame, window: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
+@stored
+def _spans(texts: DataFrame, window: int, max_anchor_bytes: int) -> DataFrame:
     """The repeated ``spans`` of each distinct text that has any.
 
-    Without slack an anchor is its whole window, so its passages are mostly equal and the last step has few.
+    Without slack an anchor is its whole window, so each further pass leaves one occurrence of a shardful.
     """
-    passages = _shared_passages(texts, _Cutter(window, slacks[0]))
-    crowded = (F.col("anchor_bytes") > max_anchor_bytes) & F.lit(len(slacks) > 1)
-    shards = passages.where(~crowded).drop("anchor_bytes").repartition("anchor").sortWithinPartitions("anchor")
-    spans = shards.mapInArrow(partial(_mark_matches, window), "key binary, start bigint, end bigint")
-
-    frequent = passages.where(crowded).withColumn("passage", fingerprint("text"))
-    if not frequent.isEmpty():
-        distinct = frequent.groupBy(F.col("passage").alias("key")).agg(F.first("text").alias("text"), _copies())
-        inner = _spans(store(distinct), window, slacks[1:], max_anchor_bytes).toDF("passage", "spans")
-        inner = lookup(frequent, inner, ["passage"], "inner").select("key", "start", F.explode("spans").alias("span"))
-        spans = spans.union(inner.selectExpr("key", "start + span.start", "start + span.end"))
-
-    parts = spans.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("parts"))
-    merged = per_row(texts.sparkSession, _merged, "spans array<struct<start: bigint, end: bigint>>", F.col("parts"))
+    found = []
+    for pass_no, slack in enumerate(chain([2 * window // 3, window // 25], repeat(0))):
+        hands = F.ceil(F.col("anchor_bytes") / max_anchor_bytes)
+        hand = F.xxhash64("anchor", F.pmod(F.xxhash64(F.lit(pass_no), "key", "start"), hands))
+        passages = _shared_passages(texts, _Cutter(window, slack, pass_no))
+        passages = passages.select("key", "start", "text", "copies", hand.alias("hand"), (hands > 1).alias("dealt"))
+        shards = passages.repartition("hand").sortWithinPartitions("hand")
+        marks = store(shards.mapInArrow(partial(_mark_matches, window), _MARKS))
+        found.append(marks.where(F.isnull("text")))
+        texts = marks.where(F.isnotnull("text")).select("key", F.col("start").alias("offset"), "text")
+        if texts.isEmpty():
+            break
+
+    parts = stack(found).groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("parts"))
+    merged = per_row(texts.sparkSession, _merged, f"spans {_SPANS}", F.col("parts"))
     return parts.select("key", merged["spans"].alias("spans"))
 
 
-def _copies() -> Column:
-    """Equal texts are cut once and indexed twice, which is enough for them to match each other."""
-    return F.least(F.sum("copies"), F.lit(2)).alias("copies")
-
-
 def _shared_passages(texts: DataFrame, cutter: _Cutter) -> DataFrame:
-    """The passages whose anchor occurs more than once. Anchors are counted before any text is moved."""
-    schema = "passages array<struct<anchor: bigint, start: int, length: int, recurs: boolean>>"
-    cuts = texts.withColumn("passages", per_row(texts.sparkSession, cutter, schema, F.col("text"))["passages"])
-    cuts = store(cuts.groupBy("key").agg(F.first("passages").alias("passages"), _copies()))
-    cuts = cuts.select("key", "copies", F.inline("passages"))
+    """The passages whose anchor occurs more than once. Anchors are counted before any text is moved.
+
+    Equal texts are cut once and indexed twice, which is enough for them to match each other.
+    """
+    place, copies = ["key", "offset"], F.least(F.count("*"), F.lit(2)).alias("copies")
+    cuts = texts.withColumn("passages", per_row(texts.sparkSession, cutter, _PASSAGES, F.col("text"))["passages"])
+    cuts = store(cuts.groupBy(*place).agg(F.first("passages").alias("passages"), copies))
+    cuts = cuts.select(*place, "copies", F.inline("passages"))
 
     uses, size = F.expr("sum(copies + int(recurs)) AS uses"), F.expr("sum(copies * length) AS anchor_bytes")
     anchors = cuts.groupBy("anchor").agg(uses, size)
-    wanted = lookup(cuts, anchors.where("uses > 1").drop("uses"), ["anchor"], "inner").groupBy("key")
+    wanted = lookup(cuts, anchors.where("uses > 1").drop("uses"), ["anchor"], "inner").groupBy(*place)
     wanted = wanted.agg(F.collect_list(F.struct("copies", "anchor", "anchor_bytes", "start", "length")).alias("wanted"))
-    touched = store(texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key"))
-    passages = touched.select("key", "text", F.inline("wanted"))
-    return passages.withColumn("text", F.substring("text", F.col("start") + 1, F.col("length"))).drop("length")
+    touched = store(texts.dropDuplicates(place).join(wanted, place))
+    return touched.select(*place, "text", F.inline("wanted")).withColumns(
+        {"text": F.expr("substring(text, start + 1, length)"), "start": F.col("offset") + F.col("start")}
+    )
 
 
 def _mark_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _whole_anchors(batches):
+    """The repeated spans without their text, and with it those that other shards must still see."""
+    for shard in _whole_hands(batches):
         texts = shard["text"]
         index = RunIndex(pa.concat_arrays([texts, texts.filter(pc.greater(shard["copies"], 1))]))
-        lengths = index.matching_statistics()[: index.starts[len(texts)]]
-        long = np.flatnonzero(lengths >= window)
-        starts, ends = merge_spans(long, long + lengths[long])
-        owners = index.starts.searchsorted(starts, "right") - 1
-        shift = shard["start"].to_numpy()[owners] - index.starts[owners]
-        yield pa.record_batch({"key": shard["key"].take(owners), "start": starts + shift, "end": ends + shift})
-
-
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup passages that are sorted by anchor into shards that end between two anchors."""
+        borders = index.starts[: len(texts) + 1]
+        above, below = (lengths[: borders[-1]] >= window for lengths in index.matching_statistics())
+        yield _stretches(shard, borders, np.flatnonzero(above | below), window, with_text=False)
+
+        dealt = np.flatnonzero(shard["dealt"].to_numpy(zero_copy_only=False))
+        windows = ranges(borders[dealt], np.diff(borders)[dealt] - window)
+        yield _stretches(shard, borders, windows[~above[windows]], window, with_text=True)
+
+
+def _stretches(
+    shard: pa.RecordBatch, borders: np.ndarray, windows: np.ndarray, window: int, *, with_text: bool
+) -> pa.RecordBatch:
+    """Where in their documents the runs of consecutive ``windows`` of an index lie."""
+    starts, ends = merge_spans(windows, windows + 1)
+    owners = borders.searchsorted(starts, "right") - 1
+    starts, ends = starts - borders[owners], ends - borders[owners] + window - 1
+    passages = shard.take(owners)
+    cuts = zip(passages["text"].to_pylist(), starts, ends)
+    texts = [text[start:end] if with_text else None for text, start, end in cuts]
+    shift = passages["start"].to_numpy()
+    places = {"key": passages["key"], "start": starts + shift, "end": ends + shift}
+    return pa.record_batch(places | {"text": pa.array(texts, pa.binary())})
+
+
+def _whole_hands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted passages into shards, without parting those that were dealt into one ``hand``."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
-        anchors = batch["anchor"].to_numpy()
-        borders = np.flatnonzero(anchors[1:] != anchors[:-1])
+        hands = batch["hand"].to_numpy()
+        borders = np.flatnonzero(hands[1:] != hands[:-1])
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy())[borders] // _SHARD_BYTES
         cuts = [0, *(borders[np.diff(filled, prepend=0) > 0] + 1).tolist()]
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))

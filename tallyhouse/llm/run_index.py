@@ -32,10 +32,10 @@ class RunIndex:
         padded = symbols.astype(np.uint8).tobytes() + bytes(_WORD_BYTES)
         self._words = np.ndarray(len(symbols), "<u8", padded, strides=1)
 
-    def matching_statistics(self) -> np.ndarray:
-        """For each position, the length of the longest string that starts there and somewhere else too.
+    def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the length of its longest match with a suffix above it in order, and with one below.
 
-        That other place is the neighbour above or below in suffix order. Going backwards through a text,
+        Those suffixes are its two neighbours in that order. Going backwards through a text,
         a match with a neighbour grows by one as long as both stay in one run. At the end of a run the
         neighbour becomes the sampled end of the nearest run of the same symbol, and only then are texts
         compared. So matches are measured once a run, and streamed from there to all other positions.
@@ -45,12 +45,12 @@ class RunIndex:
         text_ends = np.repeat(self.starts[1:] - 1, np.diff(self.starts))
         across = np.pad(self._common_lengths(tails[:-1], heads[1:], text_ends), 1)
 
-        def match_ends(samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        def streamed(samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             ends = text_ends.copy()
             ends[samples] = samples + lengths
-            return np.minimum.accumulate(ends[::-1])[::-1]
+            return np.minimum.accumulate(ends[::-1])[::-1] - np.arange(len(ends))
 
-        return np.maximum(match_ends(heads, across[:-1]), match_ends(tails, across[1:])) - np.arange(len(text_ends))
+        return streamed(heads, across[:-1]), streamed(tails, across[1:])
 
     def _common_lengths(self, left: np.ndarray, right: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
         limits = np.minimum(text_ends[left] - left, text_ends[right] - right)

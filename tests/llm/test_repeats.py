@@ -47,7 +47,7 @@ def test_matching_statistics(texts):
         max((len(os.path.commonprefix([tail, other])) for other in tails[:number] + tails[number + 1 :]), default=0)
         for number, tail in enumerate(tails)
     ]
-    assert RunIndex(pa.array(texts)).matching_statistics().tolist() == expected
+    assert np.maximum(*RunIndex(pa.array(texts)).matching_statistics()).tolist() == expected
 
 
 def test_copies_add_no_runs():
