@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = ord(" ")
+_SHARED: WeakKeyDictionary[object, dict[str, Broadcast]] = WeakKeyDictionary()
 
 
 class _WithCode:
@@ -34,6 +36,14 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def share_once(spark: SparkSession, value: object) -> Broadcast:
+    """The same broadcast for every use of an object, since a worker drops those that its current task doesn't name."""
+    broadcasts, application = _SHARED.setdefault(value, {}), spark.sparkContext.applicationId
+    if application not in broadcasts:
+        broadcasts[application] = share(spark, value)
+    return broadcasts[application]
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send Python 4 MB at a time, unless the session names a size; indexes take many times that."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

@@ -31,18 +31,19 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 ID_BYTES = 4
 
 _MEMO_ENTRIES = 250_000
+_COUNT_MEMO_ENTRIES = 1_000_000
 _MEMO_KEY_LENGTH = 32
 
 
 class _Memo(dict):
     """The results of a function for short keys. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, entries: int = _MEMO_ENTRIES):
+        self._compute, self._entries = compute, entries
 
     def __missing__(self, key):
         result = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= self._entries:
             self.clear()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = result
@@ -72,20 +73,25 @@ class Tokenizer:
         self._ids = [vocabulary[symbols] for symbols in ranks]
         self.added_tokens = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
+    def __getstate__(self) -> dict:
+        """What has been cached so far doesn't travel."""
+        return {name: value for name, value in vars(self).items() if name not in vars(Tokenizer)}
+
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. The strings of added tokens become their ids."""
-        parts = self._added_pattern.split(text) if any(token in text for token in self.added_tokens) else [text]
-        encoded = self._encoded_pre_tokens.__getitem__
+        parts, encoded = self._around_added_tokens(text), self._encoded_pre_tokens.__getitem__
         parts[::2] = [b"".join(map(encoded, PRE_TOKEN.findall(part))) for part in parts[::2]]
         parts[1::2] = [struct.pack("<I", self.added_tokens[part]) for part in parts[1::2]]
         return b"".join(parts)
 
     def count(self, text: str) -> int:
-        return len(self.encode(text)) // ID_BYTES
+        """How many ids :meth:`encode` would give."""
+        parts, counted = self._around_added_tokens(text), self._counted_pre_tokens.__getitem__
+        return len(parts) // 2 + sum(sum(map(counted, PRE_TOKEN.findall(part))) for part in parts[::2])
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The texts of lists of ids. Null and unknown ids stand for nothing, and broken UTF-8 becomes U+FFFD."""
@@ -134,6 +140,14 @@ class Tokenizer:
     def _encoded_pre_tokens(self) -> _Memo:
         return _Memo(self._backtrack)
 
+    @cached_property
+    def _counted_pre_tokens(self) -> _Memo:
+        return _Memo(lambda pre_token: len(self._backtrack(pre_token)) // ID_BYTES, _COUNT_MEMO_ENTRIES)
+
+    def _around_added_tokens(self, text: str) -> list[str]:
+        """Ordinary text and added tokens by turns."""
+        return self._added_pattern.split(text) if any(token in text for token in self.added_tokens) else [text]
+
     def _stay_apart(self, pair: tuple[int, int], until: float = math.inf) -> bool:
         """Whether no merge of a rank below ``until`` crosses the border between two tokens.
 

@@ -7,13 +7,15 @@ those again, and updates the sums above them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import per_row, share
+from tallyhouse.llm.batches import per_batch, share_once
 from tallyhouse.llm.bpe import Tokenizer
 from tallyhouse.llm.segment_tree import SegmentTree
 from tallyhouse.llm.tables import extend, utf8
@@ -55,13 +57,12 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", *, l
 
     A leaf ends at the first sure border of pre-tokens after ``leaf_chars`` characters.
     """
-    counter = share(docs.sparkSession, EditCounter(tokenizer, leaf_chars))
 
-    def build(data: bytes) -> tuple[int, bytes]:
-        tree = counter.value.build(data.decode(errors="replace"))
+    def build(counter: EditCounter, data: bytes) -> tuple[int, bytes]:
+        tree = counter.build(data.decode(errors="replace"))
         return tree.total_tokens, tree.to_bytes()
 
-    return extend(docs, per_row(docs.sparkSession, build, "n_tokens bigint, token_tree binary", utf8(text)))
+    return _with_counter(docs, tokenizer, leaf_chars, build, "n_tokens bigint, token_tree binary", utf8(text))
 
 
 def apply_edits(
@@ -74,17 +75,28 @@ def apply_edits(
     to the text. A null list, edit or start changes nothing; a null length is 0; a null replacement or
     text is empty; a null tree is built anew. ``n_recounted`` tells how many characters were encoded.
     """
-    counter = share(docs.sparkSession, EditCounter(tokenizer, leaf_chars))
 
-    def update(data: bytes, packed: bytes | None, changes: Sequence[Mapping | None] | None) -> tuple:
+    def update(counter: EditCounter, data: bytes, packed: bytes | None, changes: Sequence[Mapping] | None) -> tuple:
         current = data.decode(errors="replace")
-        tree, work = (SegmentTree.from_bytes(packed), 0) if packed else (counter.value.build(current), len(current))
+        tree, work = (SegmentTree.from_bytes(packed), 0) if packed else (counter.build(current), len(current))
         for change in changes or ():
             if change and change["start"] is not None:
                 span = change["start"], change["length"] or 0
-                current, encoded = counter.value.edit(current, tree, *span, change["replacement"] or "")
+                current, encoded = counter.edit(current, tree, *span, change["replacement"] or "")
                 work += encoded
         return current, tree.total_tokens, tree.to_bytes(), work
 
     schema = f"`{text}` string, n_tokens bigint, token_tree binary, n_recounted bigint"
-    return extend(docs, per_row(docs.sparkSession, update, schema, utf8(text), F.col("token_tree"), F.col(edits)))
+    return _with_counter(docs, tokenizer, leaf_chars, update, schema, utf8(text), F.col("token_tree"), F.col(edits))
+
+
+def _with_counter(
+    docs: DataFrame, tokenizer: Tokenizer, leaf_chars: int, compute: Callable, schema: str, *inputs: Column
+) -> DataFrame:
+    shared = share_once(docs.sparkSession, tokenizer)
+
+    def each_row(*columns: pa.Array) -> list[tuple]:
+        with_counter = partial(compute, EditCounter(shared.value, leaf_chars))
+        return list(zip(*map(with_counter, *(column.to_pylist() for column in columns))))
+
+    return extend(docs, per_batch(docs.sparkSession, each_row, schema, *inputs))
