@@ -20,7 +20,8 @@ from tallyhouse.operators.joins import lookup
 
 TILE_MEMBERS = 256
 
-_PARITY_WORDS = 32
+# A bitmap is held in columns, since the code that compares two arrays of this size is too long to be compiled.
+_PARITY = [f"parity_{word}" for word in range(32)]
 _ROUNDING = 1e-9
 
 
@@ -42,7 +43,9 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     members = sketches.select("node", F.explode("buckets").alias("bucket"))
     sizes = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     buckets = F.collect_list(F.struct("bucket", "size")).alias("buckets")
-    return store(members.join(sizes, "bucket").groupBy("node").agg(buckets, F.sum("size").alias("standing")))
+    # Few buckets are shared, so looking the members up is cheaper than sorting them.
+    members = members.join(sizes.hint("shuffle_hash"), "bucket")
+    return store(members.groupBy("node").agg(buckets, F.sum("size").alias("standing")))
 
 
 def group_alike(shared: DataFrame, texts: DataFrame, likeness: Likeness, tile_members: int = TILE_MEMBERS) -> DataFrame:
@@ -103,23 +106,24 @@ def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness, ti
 
 def _parities(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """A bitmap per member in which each shingle flips one bit; two differ in no more bits than they do in shingles."""
-    bit = F.pmod(F.xxhash64("shingle"), 64 * _PARITY_WORDS).cast("int").alias("bit")
-    words = [f"bit_xor(if(shiftright(bit, 6) = {word}, shiftleft(1L, bit), 0L))" for word in range(_PARITY_WORDS)]
+    bit = F.pmod(F.xxhash64("shingle"), 64 * len(_PARITY)).cast("int").alias("bit")
+    flips = (f"if(shiftright(bit, 6) = {word}, shiftleft(1L, bit), 0L)" for word in range(len(_PARITY)))
+    words = [F.bit_xor(F.expr(flip)).alias(name) for flip, name in zip(flips, _PARITY)]
     bits = _shingle_rows(members, texts, likeness).select("node", "total", bit)
-    return store(bits.groupBy("node", "total").agg(F.expr(f"array({', '.join(words)})").alias("parity")))
+    return store(bits.groupBy("node", "total").agg(*words))
 
 
 def _plausible_pairs(members: DataFrame, parities: DataFrame, min_overlap: float, tile_members: int) -> DataFrame:
     """Pair each stray with the members of other groups in its bucket whose bitmaps are close enough to its own."""
     blocks = F.ceil(F.col("size") / tile_members)
     own_block, every_block = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    members = members.join(parities, "node")
-    fields = ["node", "root", "stray", "total", "parity"]
+    members = members.join(parities.fillna(0, _PARITY), "node")
+    fields = ["node", "root", "stray", "total", *_PARITY]
     strays = members.where("stray").select("bucket", own_block.alias("row"), every_block.alias("column"), *fields)
     others = members.select("bucket", every_block.alias("row"), own_block.alias("column"), *fields)
     others = others.withColumnsRenamed({name: f"other_{name}" for name in fields})
 
-    differing = F.expr(" + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS)))
+    differing = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _PARITY))
     allowed = F.expr("total + other_total") * ((1 - min_overlap) / (1 + min_overlap) + _ROUNDING)
     once = F.expr("root <> other_root AND (NOT other_stray OR node < other_node)")
     pairs = strays.join(others, ["bucket", "row", "column"]).where(once & (differing <= allowed))
