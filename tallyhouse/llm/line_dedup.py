@@ -12,7 +12,6 @@ from tallyhouse.llm.tables import attach, fingerprint, store, stored, without_li
 from tallyhouse.llm.union_find import with_root
 from tallyhouse.operators.joins import lookup
 
-_BLANKS = " \t\r\x0b\x0c"
 _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 16
 # 2**64 over the golden ratio; its multiples spread evenly over the 64-bit integers.
@@ -34,14 +33,15 @@ class LineMatching:
     tile_members: int = TILE_MEMBERS
 
     def shingles(self, line: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}})).")))
+        pattern = f"(?s)(?=(.{{{self.shingle_chars}}}|^.+))."
+        return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(pattern)))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         # Sets that come out of a generator are built once, however often the filter names them.
         sets = F.struct(*(self.shingles(F.col(f"{side}_text")).alias(f"{side}_set") for side in ("left", "right")))
-        common = F.size(F.array_intersect("left_set", "right_set"))
-        needed = (F.size("left_set") + F.size("right_set")) * (self.min_overlap / (1 + self.min_overlap))
-        return pairs.select("left", "right", F.inline(F.array(sets))).where(common >= F.round(needed, 6))
+        union = F.size(F.array_distinct(F.concat("left_set", "right_set")))
+        largest_union = (F.size("left_set") + F.size("right_set")) / (1 + self.min_overlap)
+        return pairs.select("left", "right", F.inline(F.array(sets))).where(union <= F.round(largest_union, 6))
 
 
 def drop_repeated_lines(
@@ -49,10 +49,10 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Keep one line of each group of matching lines, and add ``n_lines_removed``. No row is dropped.
 
-    Lines are compared in lower case and without outer white space, and groups are joined through
-    chains of matches. The line that stays is the first in the document with the least id, null ids
-    coming last. Lines shorter than a shingle match only equal ones, and blank lines always stay. A
-    null text stays null. Rows that are equal in id and text are one document, and get the same result.
+    Lines are compared in lower case and without outer spaces, tabs and carriage returns, and groups are
+    joined through chains of matches. The line that stays is the first in the document with the least id,
+    null ids coming last. Lines shorter than a shingle match only equal ones, and blank lines always stay.
+    A null text stays null. Rows that are equal in id and text are one document, and get the same result.
     Equal lines are recognised by a 64-bit hash.
     """
     key = fingerprint(doc_id, text)
@@ -67,13 +67,15 @@ def drop_repeated_lines(
 
 @stored
 def _removed_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    trimmed = F.btrim("line", F.lit(_BLANKS))
+    # Trimming a set of characters decodes the whole line, so it is kept for the lines that may need it.
+    line = F.col("line")
+    trimmed = F.when(line.contains("\t") | line.contains("\r"), F.btrim(line, F.lit(" \t\r"))).otherwise(F.trim(line))
     lines = texts.select("key", "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(trimmed != "").withColumn("text", F.lower(trimmed)).drop("line")
+    lines = lines.select("key", "doc_id", "number", F.explode(F.array(trimmed)).alias("text")).where("text <> ''")
     lines = lines.withColumn("node", F.xxhash64("text"))
 
     suspects = _suspects(lines, matching)
-    lines = store(lines.join(suspects.select("node"), "node", "left_semi"))
+    lines = store(lines.join(suspects.select("node").hint("shuffle_hash"), "node", "left_semi"))
     shared = suspects.where(F.isnotnull("standing"))
     shared_texts = store(lines.select("node", "text").dropDuplicates(["node"]).join(shared, "node", "left_semi"))
     likeness = Likeness(matching.verify, matching.shingles, matching.min_overlap)
@@ -97,16 +99,17 @@ def _suspects(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _sketches(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``buckets``: a hash per band of its MinHash signature.
 
-    Lines are already partitioned by ``node``, so their shingles are never shuffled. Characters of one
-    width make a shingle a slice, and a row holds several shingles to spare the aggregation its updates.
-    Each row of a band orders the shingles by another rotation of their hashes, and each band by another mask.
+    Lines are already partitioned by ``node``, so their shingles are never shuffled, and they are taken
+    several at a time to spare the aggregation its updates. Each row of a band orders the shingles by
+    another rotation of their hashes, and each band by another mask.
     """
     width, slots = matching.shingle_chars * _CHAR_BYTES, range(_SHINGLES_PER_ROW)
     keys = ["node", "repeated"]
     last = f"greatest(length(chars) - {width - 1}, 1)"
     starts = f"explode_outer(sequence(1, {last}, {_CHAR_BYTES * len(slots)})) AS start"
     hashes = [f"xxhash64(substring(chars, least(start + {_CHAR_BYTES * n}, {last}), {width})) AS h{n}" for n in slots]
-    hashed = lines.select(*keys, F.encode(F.make_valid_utf8("text"), "UTF-32").alias("chars"))
+    # Characters of one width make a shingle a slice.
+    hashed = lines.select(*keys, F.encode(F.lower("text"), "UTF-32").alias("chars"))
     hashed = hashed.selectExpr(*keys, "chars", starts).selectExpr(*keys, *hashes)
 
     def minimum(band: int, row: int) -> str:
