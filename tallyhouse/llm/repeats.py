@@ -86,7 +86,9 @@ def remove_repeats(
 
     The passages of one anchor are indexed together up to ``max_anchor_bytes``; the result doesn't depend on it.
     """
-    texts = docs.select(fingerprint(text).alias("key"), F.lit(0).alias("offset"), utf8(text).alias("text"))
+    # A plain constant would be folded out of the join keys, and the texts then shuffled a second time.
+    offset = F.explode(F.array(F.lit(0))).alias("offset")
+    texts = docs.select(fingerprint(text).alias("key"), offset, utf8(text).alias("text"))
 
     def outputs(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
