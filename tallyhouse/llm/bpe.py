@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import struct
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -26,7 +27,8 @@ from tallyhouse.llm.batches import offsets_of, per_batch, share
 from tallyhouse.llm.tables import extend, utf8
 
 # How byte-level vocabularies cut a text into pre-tokens, which no token crosses.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_ANY_PLANE_PATTERN = regex.compile(_PRE_TOKEN.format(L=r"\p{L}", N=r"\p{N}", S=r"\s"))
 
 ID_BYTES = 4
 
@@ -84,14 +86,14 @@ class Tokenizer:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. The strings of added tokens become their ids."""
         parts, encoded = self._around_added_tokens(text), self._encoded_pre_tokens.__getitem__
-        parts[::2] = [b"".join(map(encoded, PRE_TOKEN.findall(part))) for part in parts[::2]]
+        parts[::2] = [b"".join(map(encoded, self._pre_tokens(part))) for part in parts[::2]]
         parts[1::2] = [struct.pack("<I", self.added_tokens[part]) for part in parts[1::2]]
         return b"".join(parts)
 
     def count(self, text: str) -> int:
         """How many ids :meth:`encode` would give."""
         parts, counted = self._around_added_tokens(text), self._counted_pre_tokens.__getitem__
-        return len(parts) // 2 + sum(sum(map(counted, PRE_TOKEN.findall(part))) for part in parts[::2])
+        return len(parts) // 2 + sum(sum(map(counted, self._pre_tokens(part))) for part in parts[::2])
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The texts of lists of ids. Null and unknown ids stand for nothing, and broken UTF-8 becomes U+FFFD."""
@@ -144,6 +146,20 @@ class Tokenizer:
     def _counted_pre_tokens(self) -> _Memo:
         return _Memo(lambda pre_token: len(self._backtrack(pre_token)) // ID_BYTES, _COUNT_MEMO_ENTRIES)
 
+    @cached_property
+    def _basic_plane_pattern(self) -> re.Pattern:
+        """The pattern of pre-tokens for the faster standard library, with its classes spelt out up to U+FFFF."""
+        plane = "".join(map(chr, range(0x10000)))
+        letters, digits, spaces = (
+            "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{name}+", plane))
+            for name in (r"\p{L}", r"\p{N}", r"\s")
+        )
+        return re.compile(_PRE_TOKEN.format(L=letters, N=digits, S=spaces))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        in_basic_plane = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._basic_plane_pattern if in_basic_plane else _ANY_PLANE_PATTERN).findall(text)
+
     def _around_added_tokens(self, text: str) -> list[str]:
         """Ordinary text and added tokens by turns."""
         return self._added_pattern.split(text) if any(token in text for token in self.added_tokens) else [text]
@@ -170,21 +186,22 @@ class Tokenizer:
             longest[last + 1 - size] = rank
 
         # Only one chain of compatible tokens leads to any position, so a dead end is never tried twice.
+        spellings, compatible, next_shorter = self._spellings, self._compatible_pairs, self._next_shorter
         chosen, dead_ends = [], set()
         start, token = 0, longest[0]
         while True:
-            end = start + len(self._spellings[token])
-            if end not in dead_ends and (not chosen or self._compatible_pairs[chosen[-1], token]):
+            end = start + len(spellings[token])
+            if end not in dead_ends and (not chosen or compatible[chosen[-1], token]):
                 chosen.append(token)
                 if end == len(data):
                     return struct.pack(f"<{len(chosen)}I", *map(self._ids.__getitem__, chosen))
                 start, token = end, longest[end]
-            elif self._next_shorter[token] is not None:
-                token = self._next_shorter[token]
+            elif next_shorter[token] is not None:
+                token = next_shorter[token]
             else:
                 dead_ends.add(start)
                 token = chosen.pop()
-                start -= len(self._spellings[token])
+                start -= len(spellings[token])
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
