@@ -27,7 +27,7 @@ from tallyhouse.storage import schema
 from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.schema import Table
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse, open_warehouse, parts_of
+from tallyhouse.storage.warehouse import Warehouse, open_warehouse, parts_of, unshuffled
 
 DEFAULT_CUT_OFF = datetime(2023, 10, 1)
 
@@ -54,9 +54,10 @@ def restate_periods(
         warehouse.drop_parts(table, without_rows)
 
     def restate_entries() -> None:
-        replace(schema.ODS_LEDGER, books.ledger, emptied)
+        replace(schema.ODS_LEDGER, unshuffled(schema.ODS_LEDGER, books.ledger, books.extracts.postings), emptied)
         ledger = warehouse.read(schema.ODS_LEDGER, periods)
-        replace(schema.FACT, with_derived_entries(ledger, books.accounts, formulas, books.codes), emptied)
+        fact = with_derived_entries(ledger, books.accounts, formulas, books.codes)
+        replace(schema.FACT, unshuffled(schema.FACT, fact, ledger), emptied)
 
     def restate_unallocated() -> None:
         waiting = materialize(books.unallocated)

@@ -16,6 +16,7 @@ from tallyhouse.storage import files
 from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.schema import Table, View
 from tallyhouse.storage.scratch import working_path
+from tallyhouse.storage.writers import unsorted_writes, worth_gathering
 
 _APPEND = "INSERT INTO {}"
 _REPLACE = "INSERT OVERWRITE {} WITH (partitionOverwriteMode = 'static')"
@@ -155,11 +156,13 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, command: str, rebalance: bool) -> None:
         columns = [*(name for name in table.columns if name not in table.partition_by), *table.partition_columns]
         if table.split:
-            rows = rows.withColumn(table.split.column, F.expr(table.split.expression))
+            rebalance = rebalance and table.split.column not in rows.columns
+            rows = _with_part(table, rows)
         # Rebalancing gathers a small part into one file and splits a large one over many tasks.
         hint = f"/*+ REBALANCE({table.split.column}) */" if table.split and rebalance else ""
         insert = command.format(self.name(table))
-        rows.sparkSession.sql(f"{insert} SELECT {hint} {', '.join(columns)} FROM {{rows}}", rows=rows)
+        with unsorted_writes(rows.sparkSession):
+            rows.sparkSession.sql(f"{insert} SELECT {hint} {', '.join(columns)} FROM {{rows}}", rows=rows)
         # The rows of a micro-batch belong to a session of their own, with its own file listings.
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -178,7 +181,8 @@ class Warehouse:
         columns = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partition_columns else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet OPTIONS (compression 'zstd') "
+            f"{partitioning} LOCATION :path",
             {"path": self.path(table)},
         )
         if table.partition_columns and files.exists(self.spark, self.path(table)):
@@ -197,5 +201,18 @@ def parts_of(table: Table, rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy(F.expr(table.split.expression)).count().collect())
 
 
+def unshuffled(table: Table, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Have many ``rows`` written to a split table by the tasks that hold them, each with a file per part.
+
+    They get their part as a column, and rows that bring it along are not rebalanced. Few rows are left
+    as they are. Where ``rows`` are costly to count, pass the stored ``source`` that they grow with.
+    """
+    return rows if worth_gathering(rows if source is None else source) else _with_part(table, rows)
+
+
+def _with_part(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(table.split.column, F.expr(table.split.expression))
+
+
 def _draft_of(table: Table) -> Table:
     return dataclasses.replace(table, layer="drafts", name=f"{table.layer}_{table.name}")

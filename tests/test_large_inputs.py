@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.jobs import JOBS
 from tests.support.compare import assert_same_rows, defined_result
-from tests.support.plans import executed_plans, shuffle_keys
+from tests.support.plans import executed_plans, shuffle_keys, writes_to
 from tests.support.tables import cost, numbered, sale, write_tables
 
 LATE = datetime(2023, 10, 1)
@@ -45,3 +45,11 @@ def plans_of(spark, job: str, data_dir: str, definition: str | None = None) -> l
 def test_the_cube_shuffles_no_cells_of_products_or_brands(spark, data_dir):
     shuffles = shuffle_keys(plans_of(spark, "portfolio_period_cube", data_dir))
     assert shuffles and not any({"short_brand", "quarter"} <= keys for keys in shuffles)
+
+
+def test_a_refresh_restates_months_without_shuffling_them(spark, data_dir):
+    plans = plans_of(spark, "incremental_refresh", data_dir, "fact_table")
+    for table in ("ods/ods_data", "dds/fact_tbl"):
+        _, *restatements = writes_to(plans, table)
+        assert restatements and {"period_key"} not in shuffle_keys(restatements)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
