@@ -19,7 +19,7 @@ from tallyhouse.sources.tables import Extracts
 from tallyhouse.storage import schema
 from tallyhouse.storage.schema import Table
 from tallyhouse.storage.scratch import materialize, working_tables
-from tallyhouse.storage.warehouse import Parts, Warehouse
+from tallyhouse.storage.warehouse import Parts, Warehouse, unshuffled
 
 # The batch under which a full load is staged.
 FULL_LOAD = 0
@@ -39,7 +39,8 @@ def staged_feeds(postings: DataFrame, spend: DataFrame, batch_id: int = FULL_LOA
 def staging_layer(extracts: Extracts) -> Contents:
     """The four extracts as they were delivered."""
     sheets = {schema.STAGED_PRODUCTS: extracts.products, schema.STAGED_ACCOUNTS: extracts.accounts}
-    return staged_feeds(extracts.postings, extracts.spend) | sheets
+    feeds = staged_feeds(extracts.postings, extracts.spend)
+    return {table: unshuffled(table, rows) for table, rows in feeds.items()} | sheets
 
 
 def workbook_quarantine(typed: DataFrame) -> Contents:

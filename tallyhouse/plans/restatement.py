@@ -107,7 +107,7 @@ def merge_batch(
 
     def stage_once(table: Table) -> dict[int, int]:
         periods = parts_of(table, feeds[table])
-        warehouse.append({table: feeds[table]})
+        warehouse.append({table: unshuffled(table, feeds[table])})
         # Surplus rows are what an earlier attempt at this batch left behind.
         if warehouse.read(table, periods).where(is_own).count() != sum(periods.values()):
             warehouse.rewrite(table, lambda stored: stack([stored.where(~is_own), feeds[table]]), periods)

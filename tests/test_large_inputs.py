@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.storage import schema
 from tests.support.compare import assert_same_rows, defined_result
 from tests.support.plans import executed_plans, shuffle_keys, writes_to
 from tests.support.tables import cost, numbered, sale, write_tables
@@ -53,3 +54,10 @@ def test_a_refresh_restates_months_without_shuffling_them(spark, data_dir):
         _, *restatements = writes_to(plans, table)
         assert restatements and {"period_key"} not in shuffle_keys(restatements)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_merge_stages_deliveries_without_shuffling_them(spark, data_dir, warehouse):
+    with executed_plans(spark) as plans:
+        JOBS["merge_late_deliveries"](spark, data_dir, warehouse)
+    assert not shuffle_keys(writes_to(plans, "staging/stg_data"))
+    assert_same_rows(warehouse.read(schema.FACT), defined_result("fact_table", data_dir))
