@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.storage.writers import unsorted_writes
+
 # A sheet holds 1,048,576 rows.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -21,10 +23,14 @@ _FORMAT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, folder_by: str) -> None:
-    """Replace the export at ``path``, with one folder for each value of the column ``folder_by``."""
-    writer = rows.hint("rebalance", folder_by).write.mode("overwrite").partitionBy(folder_by)
-    writer.options(**_FORMAT, partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, folder_by: str, gather: bool = True) -> None:
+    """Replace the export at ``path``, with one folder for each value of the column ``folder_by``.
+
+    Without ``gather`` the rows are not shuffled, and each task writes its own files into every folder.
+    """
+    writer = (rows.hint("rebalance", folder_by) if gather else rows).write.mode("overwrite").partitionBy(folder_by)
+    with unsorted_writes(rows.sparkSession):
+        writer.options(**_FORMAT, partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -39,3 +39,8 @@ def writes_to(plans: list[str], folder: str) -> list[str]:
     writes = [plan for plan in plans if re.search(rf"Arguments: file:[^,]*/{folder},", plan)]
     assert writes, f"Nothing was written to {folder}"
     return writes
+
+
+def sort_keys(plans: list[str]) -> set[str]:
+    """The columns that any sort of the plans orders by."""
+    return set(re.findall(r"(\w+)#\d+L? (?:ASC|DESC)", "\n".join(plans)))

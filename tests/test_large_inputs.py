@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.jobs import JOBS
 from tallyhouse.storage import schema
 from tests.support.compare import assert_same_rows, defined_result
-from tests.support.plans import executed_plans, shuffle_keys, writes_to
+from tests.support.plans import executed_plans, shuffle_keys, sort_keys, writes_to
 from tests.support.tables import cost, numbered, sale, write_tables
 
 LATE = datetime(2023, 10, 1)
@@ -61,3 +61,9 @@ def test_a_merge_stages_deliveries_without_shuffling_them(spark, data_dir, wareh
         JOBS["merge_late_deliveries"](spark, data_dir, warehouse)
     assert not shuffle_keys(writes_to(plans, "staging/stg_data"))
     assert_same_rows(warehouse.read(schema.FACT), defined_result("fact_table", data_dir))
+
+
+def test_the_monthly_report_is_pivoted_in_place_and_not_sorted(spark, data_dir):
+    writes = writes_to(plans_of(spark, "export_monthly_report", data_dir), "monthly_report")
+    assert not any("line" in keys or keys == {"year"} for keys in shuffle_keys(writes))
+    assert "year" not in sort_keys(writes)
