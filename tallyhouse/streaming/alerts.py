@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.groups import Groups, per_group
+from tallyhouse.operators.groups import Groups, per_group, tasks_for
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ledger import SKU_MONTH, with_sku_numbers
 from tallyhouse.sources.layouts import SALES
@@ -58,8 +58,11 @@ def merge_sightings(warehouse: Warehouse, sales: DataFrame, batch_id: int) -> No
     nearby = warehouse.read(SIGHTINGS, {week + step for week in weeks for step in (-1, 0, 1)})
     is_new = F.col("batch_id") == batch_id
     on_several_sheets = F.min("delivery_id") < F.max("delivery_id")
-    postings = nearby.groupBy(*_POSTING).agg((on_several_sheets & F.bool_or(is_new)).alias("is_candidate"))
-    candidates = lookup(nearby, postings.where("is_candidate"), _POSTING, "left_semi")
+    # Nearly all postings differ, so totalling them where they are read would hold whole files in memory.
+    by_posting = nearby.repartition(tasks_for(nearby), *_POSTING).groupBy(*_POSTING)
+    postings = by_posting.agg((on_several_sheets & F.bool_or(is_new)).alias("is_candidate"))
+    # Few are candidates, so looking the sightings up is cheaper than sorting them.
+    candidates = lookup(nearby, postings.where("is_candidate").hint("shuffle_hash"), _POSTING, "left_semi")
     # A week can be judged only if the one before it was read too.
     judged = F.expr(_BY_WEEK.expression).isin([week + step for week in weeks for step in (0, 1)])
     ALERTS.update(warehouse, batch_id, suspect_sightings(candidates).where(judged))

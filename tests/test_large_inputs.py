@@ -1,5 +1,6 @@
 """Inputs of many tasks give the same rows as small ones, without needless shuffles and sorts."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -67,3 +68,9 @@ def test_the_monthly_report_is_pivoted_in_place_and_not_sorted(spark, data_dir):
     writes = writes_to(plans_of(spark, "export_monthly_report", data_dir), "monthly_report")
     assert not any("line" in keys or keys == {"year"} for keys in shuffle_keys(writes))
     assert "year" not in sort_keys(writes)
+
+
+def test_alerts_give_more_sightings_more_tasks(spark, data_dir, configure):
+    configure({"spark.tallyhouse.backlogBatches": 1, "spark.tallyhouse.rowsPerTask": 3})
+    plans = "\n".join(plans_of(spark, "stream_duplicate_alerts", data_dir))
+    assert set(re.findall(r"amount#\d+, (\d+)\), REPARTITION_BY_NUM", plans)) == {"3"}
