@@ -35,7 +35,8 @@ def match_spend(sales: DataFrame, spend: DataFrame, products: DataFrame) -> Data
     """Every spend row beside each sale of its brand-month, with ``sales`` and ``brand_total``."""
     branded = with_brand(sales.select(*SKU_MONTH, "amount"), products).where(all_filled(*BRAND_MONTH))
     pools = lookup(spend.select(*BRAND_MONTH, "gl_code_sap", "amount"), brand_totals(branded), BRAND_MONTH, "inner")
-    return lookup(branded.withColumnRenamed("amount", "sales"), pools, BRAND_MONTH, "inner")
+    # Spend rows are few beside sales, which can stream past them instead of being held for a sort.
+    return lookup(branded.withColumnRenamed("amount", "sales"), pools.hint("shuffle_hash"), BRAND_MONTH, "inner")
 
 
 def allocate(sales: DataFrame, spend: DataFrame, products: DataFrame) -> DataFrame:

@@ -74,3 +74,8 @@ def test_alerts_give_more_sightings_more_tasks(spark, data_dir, configure):
     configure({"spark.tallyhouse.backlogBatches": 1, "spark.tallyhouse.rowsPerTask": 3})
     plans = "\n".join(plans_of(spark, "stream_duplicate_alerts", data_dir))
     assert set(re.findall(r"amount#\d+, (\d+)\), REPARTITION_BY_NUM", plans)) == {"3"}
+
+
+def test_reallocation_sorts_neither_sales_nor_allocations(spark, data_dir):
+    for write in writes_to(plans_of(spark, "reallocate_after_product_changes", data_dir), "ods/allocations"):
+        assert "ShuffledHashJoin" in write and "update_no" not in sort_keys([write])
