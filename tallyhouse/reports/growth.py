@@ -19,7 +19,8 @@ from tallyhouse.storage.scratch import materialize
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's lines against the same quarter a year earlier, in total and for SKUs in both."""
     cell = ["short_brand", "line", "year", "quarter"]
-    balances = read_books(spark, data_dir).balances.withColumnRenamed(LINE_LEVEL, "line").where(all_filled(*cell))
+    balances = read_books(spark, data_dir).balances_by("short_brand", LINE_LEVEL, "quarter")
+    balances = balances.withColumnRenamed(LINE_LEVEL, "line").where(all_filled(*cell))
     skus = beside_prior_year(balances, ["short_brand", "line", "quarter", "sku_code"], ["amount"])
 
     in_both = all_filled("amount", "prior_amount")

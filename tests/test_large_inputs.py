@@ -79,3 +79,8 @@ def test_alerts_give_more_sightings_more_tasks(spark, data_dir, configure):
 def test_reallocation_sorts_neither_sales_nor_allocations(spark, data_dir):
     for write in writes_to(plans_of(spark, "reallocate_after_product_changes", data_dir), "ods/allocations"):
         assert "ShuffledHashJoin" in write and "update_no" not in sort_keys([write])
+
+
+def test_growth_compares_years_within_one_shuffle(spark, data_dir):
+    shuffles = shuffle_keys(plans_of(spark, "year_over_year_growth", data_dir))
+    assert len({frozenset(keys) for keys in shuffles if "quarter" in keys}) == 1
