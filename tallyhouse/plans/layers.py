@@ -70,7 +70,8 @@ def ods_accounts(sheet: DataFrame) -> Contents:
 def ods_layer(extracts: Extracts, load_time: datetime) -> Contents:
     """The clean ledger, the spend that is missing from it, and the master data."""
     books = Books(extracts)
-    entries = {schema.ODS_LEDGER: books.ledger, schema.UNALLOCATED_SPEND: _with_origin(books.unallocated)}
+    ledger = unshuffled(schema.ODS_LEDGER, books.ledger, extracts.postings)
+    entries = {schema.ODS_LEDGER: ledger, schema.UNALLOCATED_SPEND: _with_origin(books.unallocated)}
     return entries | ods_products(extracts.products, load_time) | ods_accounts(extracts.accounts)
 
 
@@ -118,7 +119,7 @@ def store_star(warehouse: Warehouse, formulas: Sequence[Formula]) -> None:
     accounts, products, ledger = map(warehouse.read, schema.ODS)
     fact = with_derived_entries(ledger, accounts, formulas, dimensions.line_accounts(accounts))
     warehouse.withdraw(schema.MART)
-    warehouse.replace(star_layer(fact, products, accounts))
+    warehouse.replace(star_layer(unshuffled(schema.FACT, fact, ledger), products, accounts))
 
 
 def build(

@@ -84,3 +84,8 @@ def test_reallocation_sorts_neither_sales_nor_allocations(spark, data_dir):
 def test_growth_compares_years_within_one_shuffle(spark, data_dir):
     shuffles = shuffle_keys(plans_of(spark, "year_over_year_growth", data_dir))
     assert len({frozenset(keys) for keys in shuffles if "quarter" in keys}) == 1
+
+
+def test_a_resumed_build_shuffles_neither_ledger_nor_fact(spark, data_dir):
+    plans = plans_of(spark, "resume_interrupted_build", data_dir, "control_totals")
+    assert {"period_key"} not in shuffle_keys(writes_to(plans, "ods/ods_data") + writes_to(plans, "dds/fact_tbl"))
