@@ -89,3 +89,8 @@ def test_growth_compares_years_within_one_shuffle(spark, data_dir):
 def test_a_resumed_build_shuffles_neither_ledger_nor_fact(spark, data_dir):
     plans = plans_of(spark, "resume_interrupted_build", data_dir, "control_totals")
     assert {"period_key"} not in shuffle_keys(writes_to(plans, "ods/ods_data") + writes_to(plans, "dds/fact_tbl"))
+
+
+def test_publishing_neither_shuffles_nor_sorts_the_fact(spark, data_dir):
+    writes = writes_to(plans_of(spark, "publish_data_mart", data_dir), "dds/fact_tbl")
+    assert {"period_key"} not in shuffle_keys(writes) and "period_key" not in sort_keys(writes)
