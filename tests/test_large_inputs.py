@@ -94,3 +94,8 @@ def test_a_resumed_build_shuffles_neither_ledger_nor_fact(spark, data_dir):
 def test_publishing_neither_shuffles_nor_sorts_the_fact(spark, data_dir):
     writes = writes_to(plans_of(spark, "publish_data_mart", data_dir), "dds/fact_tbl")
     assert {"period_key"} not in shuffle_keys(writes) and "period_key" not in sort_keys(writes)
+
+
+def test_the_account_hierarchy_is_rolled_up_within_one_shuffle(spark, data_dir):
+    shuffles = shuffle_keys(plans_of(spark, "account_hierarchy_rollup", data_dir))
+    assert len({frozenset(keys) for keys in shuffles if "year" in keys and "month" not in keys}) == 1
