@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.storage import files
 from tallyhouse.storage.parallel import side_by_side
 from tallyhouse.storage.schema import Table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, unshuffled
 
 TARGET_FILE_BYTES = 128 << 20
 BATCHES_BETWEEN_COMPACTIONS = 10
 
+# From this size on, a file's overhead is slight beside its rows.
+_SOLID_FILE_BYTES = 64 << 10
+
 
 def data_files(warehouse: Warehouse, table: Table) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each ``part`` of a table. No file is opened."""
@@ -29,7 +32,11 @@ def data_files(warehouse: Warehouse, table: Table) -> DataFrame:
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the parts whose files are, but for one, under half the target on average. No row changes."""
     warehouse.finish_rewrite(table)
-    scattered = data_files(warehouse, table).where(F.col("files") > 1 + 2 * F.col("bytes") / target_bytes)
+    scattered = data_files(warehouse, table).where(F.col("files") > 1 + 2 * F.col("bytes") / target_bytes).collect()
+
+    def drafted(rows: DataFrame) -> DataFrame:
+        is_inflated = any(target_bytes <= row.bytes < row.files * _SOLID_FILE_BYTES for row in scattered)
+        return rows if is_inflated else unshuffled(table, rows)
 
     def one_partition_per_file(draft: Table) -> DataFrame:
         # Small files are mostly overhead, so it is the draft that tells how many files a part deserves.
@@ -41,7 +48,7 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
         file_no = (first + F.col("_metadata.row_index") % count).cast("int")
         return warehouse.read(draft).withColumn("file_no", file_no).repartitionById(sum(counts.values()), "file_no")
 
-    warehouse.rewrite(table, lambda rows: rows, [row.part for row in scattered.collect()], one_partition_per_file)
+    warehouse.rewrite(table, drafted, [row.part for row in scattered], one_partition_per_file)
 
 
 def compact_now_and_then(warehouse: Warehouse, batch_id: int, *tables: Table) -> None:

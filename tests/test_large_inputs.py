@@ -7,7 +7,8 @@ import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.storage import schema
-from tests.support.compare import assert_same_rows, defined_result
+from tallyhouse.storage.compaction import compact, data_files
+from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.plans import executed_plans, shuffle_keys, sort_keys, writes_to
 from tests.support.tables import cost, numbered, sale, write_tables
 
@@ -99,3 +100,13 @@ def test_publishing_neither_shuffles_nor_sorts_the_fact(spark, data_dir):
 def test_the_account_hierarchy_is_rolled_up_within_one_shuffle(spark, data_dir):
     shuffles = shuffle_keys(plans_of(spark, "account_hierarchy_rollup", data_dir))
     assert len({frozenset(keys) for keys in shuffles if "year" in keys and "month" not in keys}) == 1
+
+
+def test_compaction_drafts_without_a_shuffle(spark, warehouse):
+    table = schema.Table("staging", "numbers", {"id": "bigint"}, split=schema.Split("part", "int(id % 2)"))
+    warehouse.append({table: spark.range(0, 40, 1, 4)}, rebalance=False)
+    with executed_plans(spark) as plans:
+        compact(warehouse, table)
+    assert not shuffle_keys(writes_to(plans, "drafts/staging_numbers"))
+    assert rows_of(data_files(warehouse, table), "files") == {(1,): 2}
+    assert_same_rows(warehouse.read(table), spark.range(40))
