@@ -10,7 +10,7 @@ from tallyhouse.storage import schema
 from tallyhouse.storage.compaction import compact, data_files
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.plans import executed_plans, shuffle_keys, sort_keys, writes_to
-from tests.support.tables import cost, numbered, sale, write_tables
+from tests.support.tables import add_files, cost, numbered, sale, write_tables
 
 LATE = datetime(2023, 10, 1)
 
@@ -51,6 +51,7 @@ def test_the_cube_shuffles_no_cells_of_products_or_brands(spark, data_dir):
 
 
 def test_a_refresh_restates_months_without_shuffling_them(spark, data_dir):
+    add_files(data_dir, sales_feed=[sale(60, "2", arrived_at=LATE)])
     plans = plans_of(spark, "incremental_refresh", data_dir, "fact_table")
     for table in ("ods/ods_data", "dds/fact_tbl"):
         _, *restatements = writes_to(plans, table)
