@@ -1,9 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.line_dedup import LineMatching, drop_repeated_lines
 from tallyhouse.storage import scratch
-from tests.llm.corpus import ODD_TEXTS, by_id, collect, components, documents, jaccard, prose, reworded
+from tests.llm.corpus import ODD_TEXTS, by_id, collect, components, documents, jaccard, prose, reworded, table
 
 
 def shingles(line: str) -> set:
@@ -37,6 +41,21 @@ def test_pairs_just_at_the_limit_are_found_and_those_below_are_not(spark):
     assert removed[0] >= 297 and removed[1] == 0
 
 
+def test_pairs_are_verified_without_a_string_per_shingle(spark):
+    original, matching = prose(40, "original"), LineMatching()
+    lines = ["x", "X", "seven77", "eight888", "eight8888", "ab" * 6, "AB" * 300, "東京🙂" * 9, "東京🙂" * 4 + "é"]
+    lines += [original, original * 3, *(reworded(original, changes, changes) for changes in range(1, 6))]
+    rows = [(left, right, lines[left], lines[right]) for left, right in combinations(range(len(lines)), 2)]
+    columns = {"left": pa.int64(), "right": pa.int64(), "left_text": pa.string(), "right_text": pa.string()}
+    pairs = table(spark, columns, rows)
+
+    expected = [(left, right) for left, right, *texts in rows if jaccard(*map(shingles, texts)) >= 0.8]
+    assert sorted(matching.verify(pairs).select("left", "right").collect()) == expected
+    sets = pairs.select("left_text", matching.shingles(F.col("left_text")).alias("shingles"))
+    assert all(len(found) == len(shingles(line)) for line, found in sets.collect())
+    assert dict(sets.dtypes)["shingles"] == "array<bigint>"
+
+
 def test_odd_rows_and_no_python_in_any_plan(spark, monkeypatch):
     plans, materialize = [], scratch.materialize
 
